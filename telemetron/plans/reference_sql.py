@@ -1,0 +1,7 @@
+"""Plain SQL statements of what some queries return, over the tables as views.
+
+They state the expected rows independently of the Spark plans (they run on any
+SQL engine with the tables registered under their names) and serve as checks.
+"""
+
+QUERIES: dict[str, str] = {}
