@@ -33,6 +33,8 @@ DATA_NOT_OBJECT = "data_not_object"
 HEARTBEAT = "heartbeat"
 OK = "ok"
 
+ALL_STATUSES = [NULL_VALUE, MALFORMED, MISSING_DATA, DATA_NOT_OBJECT, HEARTBEAT, OK]
+
 # Statuses each storage job rejects to quarantine.
 REJECTED = {
     BLE_TOPIC: [NULL_VALUE, MALFORMED, MISSING_DATA, DATA_NOT_OBJECT],

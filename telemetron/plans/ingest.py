@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.operators.ids import assign_row_ids
@@ -22,7 +21,8 @@ from telemetron.operators.ingest import (
     plc_rows_legacy_from_parsed,
 )
 from telemetron.operators.offsets import pending_records, resume_offsets
-from telemetron.operators.records import parse_records, quarantine_rows
+from telemetron.operators.records import ALL_STATUSES, REJECTED, parse_records
+from telemetron.session import checkpoint_frame
 from telemetron.schemas import BLE_TOPIC, PLC_TOPIC, RECORD_KEY
 from telemetron.sinks import AppendTable
 
@@ -74,37 +74,56 @@ def ingest_batch(
     * with ``only_new_keys`` rows whose lineage is already in the target are
       skipped, which makes a re-run of the job append nothing.
 
-    Target and quarantine are each committed as one folder per batch, so a
-    replayed batch replaces its earlier output. Failures propagate.
+    Two passes over the records: one writes the quarantine and counts statuses
+    (an observation on the same pass), one builds the target rows. The rows are
+    checkpointed once, so numbering them does not parse the records again.
+    Target and quarantine are committed as one folder per batch, so a replayed
+    batch replaces its earlier output. Failures propagate.
     """
-    parsed = parse_records(records.where(F.col("topic") == topic)).persist(
-        StorageLevel.MEMORY_AND_DISK
+    records = records.where(F.col("topic") == topic)
+    parsed = parse_records(records)
+
+    rejected = F.col("status").isin(*REJECTED[topic])
+    outcomes = parsed.select(
+        *RECORD_KEY,
+        "status",
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        "timestamp",
+        "timestampType",
+    ).distinct()
+    seen = Observation(f"statuses-{topic}-{batch_id}")
+    observed = outcomes.observe(
+        seen, *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ALL_STATUSES]
     )
-    try:
-        statuses = {
-            r["status"]: r["n"]
-            for r in parsed.select(*RECORD_KEY, "status")
-            .distinct()
-            .groupBy("status")
-            .agg(F.count("*").alias("n"))
-            .collect()
-        }
-        rows = ROW_BUILDERS[(topic, legacy)](parsed).distinct()
-        order = row_order(topic)
-        if only_new_keys:
-            existing = target.read(spark)
-            if existing is not None and all(c in existing.columns for c in order):
-                rows = rows.join(existing.select(*order).where(F.col("offset").isNotNull()), order, "left_anti")
-        base = target.id_base(spark, batch_id)
-        with_ids = assign_row_ids(rows, base, order)
-        target.write_batch(spark, with_ids, batch_id)
-        quarantine.write_batch(spark, quarantine_rows(parsed).distinct(), batch_id)
-    finally:
-        parsed.unpersist()
-    written = target.read_batch(spark, batch_id).agg(
-        F.count("*").alias("n"), F.min("mbr_no").alias("lo")
-    ).collect()[0]
-    return IngestReport(batch_id, topic, statuses, int(written["n"]), written["lo"])
+    quarantine.write_batch(
+        spark,
+        observed.where(rejected).select(
+            "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "status"
+        ),
+        batch_id,
+    )
+    statuses = {k: int(v) for k, v in seen.get.items() if v}
+
+    rows = ROW_BUILDERS[(topic, legacy)](parsed).distinct()
+    order = row_order(topic)
+    if only_new_keys:
+        existing = target.read(spark)
+        if existing is not None and all(c in existing.columns for c in order):
+            rows = rows.join(
+                existing.select(*order).where(F.col("offset").isNotNull()), order, "left_anti"
+            )
+    rows = checkpoint_frame(rows)
+    base = target.id_base(spark, batch_id)
+    written = Observation(f"written-{topic}-{batch_id}")
+    with_ids = assign_row_ids(rows, base, order).observe(
+        written, F.count("*").alias("n"), F.max("mbr_no").alias("last")
+    )
+    target.write_batch(spark, with_ids, batch_id)
+    n = int(written.get["n"])
+    last = written.get["last"]
+    target.mark_last_id(spark, batch_id, int(last) if last is not None else base)
+    return IngestReport(batch_id, topic, statuses, n, base + 1 if n else None)
 
 
 def ingest_restart(

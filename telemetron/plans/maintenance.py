@@ -42,9 +42,8 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     staging = f"{root}/_staging/{version}"
     df.write.parquet(staging)
     commit_folder(spark, staging, f"{root}/v={version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-        f"{root}/{CURRENT}-{version}"
-    )
+    fs, marker = _fs(spark, f"{root}/{CURRENT}-{version}")
+    fs.create(marker, True).close()
     return read_current(spark, root)
 
 

@@ -87,22 +87,48 @@ class AppendTable:
             return F.lit(0).cast("bigint")
         return F.coalesce(current.agg(F.max(id_column)).scalar(), F.lit(0).cast("bigint"))
 
+    def _id_marks(self, spark: SparkSession) -> dict[str, dict[int, int]]:
+        """Id markers by kind: ``base`` (first id - 1) and ``next`` (last id) per batch."""
+        marks: dict[str, dict[int, int]] = {"base": {}, "next": {}}
+        log = f"{self.path}/_ids"
+        if not path_exists(spark, log):
+            return marks
+        fs, p = _fs(spark, log)
+        for status in fs.listStatus(p):
+            kind, batch, value = status.getPath().getName().split("-")
+            marks[kind][int(batch)] = int(value)
+        return marks
+
+    def _mark(self, spark: SparkSession, kind: str, batch_id: int, value: int) -> None:
+        fs, p = _fs(spark, f"{self.path}/_ids/{kind}-{batch_id}-{value}")
+        fs.create(p, True).close()
+
     def id_base(self, spark: SparkSession, batch_id: int, id_column: str = "mbr_no") -> int:
-        """Largest id before batch ``batch_id``; recorded so a replay reuses it.
+        """Largest id before batch ``batch_id``, like a database sequence's position.
 
-        The first run of a batch stores its base in ``<path>/_ids/batch=<id>``;
-        a replay of the batch reads it back and so gives every row the same id.
+        The first run of a batch records its base as an empty marker file in
+        ``<path>/_ids``; a replay reads it back, so every row gets the same id
+        again. A new batch starts after the last id of the batch before it, so
+        the table is scanned for its largest id only once.
         """
-        log = f"{self.path}/_ids/batch={batch_id}"
-        if path_exists(spark, log):
-            return int(spark.read.json(log).first()["base"])
-        current = self.read(spark)
-        base = 0
-        if current is not None and id_column in current.columns:
-            base = current.agg(F.max(id_column)).first()[0] or 0
-        spark.createDataFrame([(batch_id, int(base))], "batch_id long, base long").coalesce(1).write.json(log)
+        marks = self._id_marks(spark)
+        if batch_id in marks["base"]:
+            return marks["base"][batch_id]
+        earlier = [b for b in marks["next"] if b < batch_id]
+        if earlier:
+            base = marks["next"][max(earlier)]
+        else:
+            current = self.read(spark)
+            base = 0
+            if current is not None and id_column in current.columns:
+                base = current.agg(F.max(id_column)).first()[0] or 0
+        self._mark(spark, "base", batch_id, int(base))
         return int(base)
 
+    def mark_last_id(self, spark: SparkSession, batch_id: int, last_id: int) -> None:
+        """Record the last id a committed batch used; the next batch starts after it."""
+        self._mark(spark, "next", batch_id, int(last_id))
+
     def write_batch(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> str:
         """Write ``rows`` as batch ``batch_id`` in one commit."""
         staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"

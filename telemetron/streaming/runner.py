@@ -35,7 +35,7 @@ def dedup_records(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> Da
 
 
 def spool_for_replay(
-    spark: SparkSession, records: DataFrame, path: str, target_batches: int = 12,
+    spark: SparkSession, records: DataFrame, path: str, target_batches: int = 4,
     min_records_per_file: int = 1000,
 ) -> str:
     """Write ``records`` as a replay spool of about ``target_batches`` files.
