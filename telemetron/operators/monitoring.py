@@ -358,3 +358,59 @@ def redelivery_dedup(records: DataFrame) -> DataFrame:
     a hash aggregate that keeps them whole and counts them.
     """
     return records.groupBy(*ENVELOPE_COLUMNS).agg(F.count("*").cast("int").alias("copies"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# above whose result plain SQL states directly.
+
+REDELIVERY_DEDUP_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
+       CAST(count(*) AS INTEGER) AS copies
+FROM telemetry_records
+GROUP BY key, value, topic, "partition", "offset", "timestamp", timestampType
+"""
+
+LATEST_MESSAGE_SQL = """
+SELECT DISTINCT t.topic, t."partition", t."offset", t."timestamp", t.key, t.value
+FROM telemetry_records t
+JOIN (SELECT topic, "partition", max("offset") AS last_offset
+      FROM telemetry_records GROUP BY topic, "partition") l
+  ON t.topic = l.topic AND t."partition" = l."partition" AND t."offset" = l.last_offset
+"""
+
+FIRST_PER_INTERVAL_SQL = """
+WITH w AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         (epoch_us("timestamp") // 120000) * 120000 AS ws
+  FROM telemetry_records
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, ws
+                               ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM w
+)
+SELECT topic, make_timestamp(ws) AS window_start, "partition", "offset", "timestamp"
+FROM ranked WHERE rn = 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM telemetry_records),
+l AS (
+  SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+  FROM o
+)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM telemetry_records),
+p AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM o
+)
+SELECT topic, "partition", "offset", "timestamp", prior_max,
+       (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM p WHERE (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 > 60
+"""

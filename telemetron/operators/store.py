@@ -174,3 +174,25 @@ def preflight_row(table_name: str, table: DataFrame, required: dict[str, str]) -
         "min_mbr_no",
         "max_mbr_no",
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+STORE_DUPLICATE_GROUPS_SQL = """
+SELECT 'ble_store' AS table_name, mac, value, receivedtime, count(*) AS copies,
+       min(mbr_no) AS min_mbr_no, max(mbr_no) AS max_mbr_no
+FROM ble_store GROUP BY mac, value, receivedtime HAVING count(*) >= 2
+UNION ALL
+SELECT 'plc_store', NULL, value, receivedtime, count(*), min(mbr_no), max(mbr_no)
+FROM plc_store GROUP BY value, receivedtime HAVING count(*) >= 2
+"""
+
+BLE_STORE_DEDUP_SQL = """
+SELECT min(mbr_no) AS mbr_no, mac, value, receivedtime
+FROM ble_store GROUP BY mac, value, receivedtime
+"""
+
+PLC_STORE_DEDUP_SQL = """
+SELECT min(mbr_no) AS mbr_no, value, receivedtime
+FROM plc_store GROUP BY value, receivedtime
+"""
