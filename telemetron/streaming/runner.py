@@ -14,29 +14,38 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetron.schemas import RECORD_KEY
 from telemetron.sources.broker import spool_records, spool_source
 
 # Processing-time trigger of the storage queries.
 DEFAULT_TRIGGER = "120 milliseconds"
-# How long a copy of a record may arrive after it, in record time: copies are
-# redelivered up to two days later, so three days of keys are kept.
+# How long after a record's delivery a copy of it may still arrive: copies are
+# redelivered up to two days later, so keys are kept for three days.
 DEFAULT_DEDUP_HORIZON = "3 days"
 
 
 def dedup_records(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
     """Drop redelivered copies: one row per (topic, partition, offset).
 
-    The state holds each key until the watermark passes its record time plus
-    ``horizon``; it is bounded by the keys of that span, not by all history.
+    Keys are aged out by arrival time (the micro-batch's processing time), not
+    by record time: redelivery is a matter of delivery, and a watermark on
+    record time would drop records whose time runs behind as late. Arrival time
+    only grows, so no record is ever late, and the state holds the keys that
+    arrived within ``horizon``, not all history.
     """
-    return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+    arrived = stream.withColumn("_arrival", F.current_timestamp())
+    return (
+        arrived.withWatermark("_arrival", horizon)
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
+        .drop("_arrival")
+    )
 
 
 def spool_for_replay(
     spark: SparkSession, records: DataFrame, path: str, target_batches: int = 4,
-    min_records_per_file: int = 1000,
+    min_records_per_file: int = 1,
 ) -> str:
     """Write ``records`` as a replay spool of about ``target_batches`` files.
 
