@@ -20,14 +20,19 @@ from telemetron.functions.time import (
 )
 from telemetron.operators.formats import unified_readings
 from telemetron.schemas import BLE_TOPIC, RECORD_KEY
+from telemetron.session import checkpoint_frame
 
 HOUR = 3600 * MICROS_PER_SECOND
 
 
-def device_readings(records: DataFrame) -> DataFrame:
-    """Readings with a mac, plus ``device``: the address normalised, else the key."""
+def device_readings(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Readings with a mac and the named fields, plus ``device``.
+
+    ``device`` is the address normalised to upper case with ':', else the key
+    as sent. Only the key and ``columns`` are shuffled when copies are removed.
+    """
     return (
-        unified_readings(records)
+        unified_readings(records, ["mac", *columns])
         .where(F.col("mac").isNotNull())
         .withColumn("device", normalize_device(F.col("mac")))
     )
@@ -39,7 +44,7 @@ def device_last_seen(records: DataFrame) -> DataFrame:
     The last reading has the largest (timestamp, partition, offset, source, pos);
     ``max`` over a struct led by those fields picks it in one partial aggregation.
     """
-    return last_seen_of(device_readings(records))
+    return last_seen_of(device_readings(records, ["timestamp", "rssi", "received_time"]))
 
 
 def last_seen_of(readings: DataFrame) -> DataFrame:
@@ -73,7 +78,9 @@ def device_hourly_counts(records: DataFrame) -> DataFrame:
     Two algebraic stages: per (device, hour, record) then per (device, hour), so
     counting distinct messages needs no extra expand step.
     """
-    r = device_readings(records).withColumn("hour", floor_time(F.col("timestamp"), HOUR))
+    r = device_readings(records, ["timestamp", "rssi"]).withColumn(
+        "hour", floor_time(F.col("timestamp"), HOUR)
+    )
     per_record = r.groupBy("device", "hour", *RECORD_KEY).agg(
         F.count("*").alias("n"),
         F.count("rssi").alias("n_rssi"),
@@ -96,9 +103,15 @@ def distinct_devices_hourly_approx(records: DataFrame, exact_below: int = 1000)
     Devices are counted with a HyperLogLog sketch (1% relative error). Hours
     whose estimate is below ``exact_below`` are counted exactly instead, from the
     distinct (hour, device) pairs of those hours only, so small counts are exact
-    and large ones never move whole device lists through a shuffle.
+    and large ones never move whole device lists through a shuffle. The narrow
+    (hour, device) readings feed both passes, so they are checkpointed once
+    rather than parsed twice.
     """
-    r = device_readings(records).withColumn("hour", floor_time(F.col("timestamp"), HOUR))
+    r = checkpoint_frame(
+        device_readings(records, ["timestamp"]).select(
+            floor_time(F.col("timestamp"), HOUR).alias("hour"), "device"
+        )
+    )
     approx = r.groupBy("hour").agg(
         F.count("*").alias("readings"),
         F.approx_count_distinct("device", 0.01).alias("approx_devices"),
@@ -124,7 +137,7 @@ def rssi_quantiles_approx(records: DataFrame, accuracy: int = 10_000) -> DataFra
     ``percentile_approx`` keeps a mergeable sketch per device with rank error at
     most 1/accuracy, combined map-side like any other aggregate.
     """
-    r = device_readings(records).where(F.col("rssi").isNotNull())
+    r = device_readings(records, ["rssi"]).where(F.col("rssi").isNotNull())
     q = F.percentile_approx("rssi", [0.05, 0.5, 0.95], accuracy)
     return r.groupBy("device").agg(
         F.count("*").alias("readings"),
@@ -154,7 +167,7 @@ def device_activity_sessions(records: DataFrame, gap_seconds: int = 600) -> Data
     gap = gap_seconds * MICROS_PER_SECOND
     micros = F.unix_micros("timestamp")
     buckets = (
-        device_readings(records)
+        device_readings(records, ["timestamp"])
         .select("device", micros.alias("t"))
         .withColumn("bucket", F.floor(F.col("t") / gap))
         .groupBy("device", "bucket")
@@ -179,7 +192,9 @@ def device_activity_sessions(records: DataFrame, gap_seconds: int = 600) -> Data
 
 def device_clock_skew(records: DataFrame) -> DataFrame:
     """How far each device's clock runs from the record time, in seconds."""
-    r = device_readings(records).where(F.col("device_time").isNotNull())
+    r = device_readings(records, ["timestamp", "device_time"]).where(
+        F.col("device_time").isNotNull()
+    )
     skew = seconds_between(F.col("timestamp"), F.col("device_time"))
     r = r.withColumn("skew", skew)
     return r.groupBy("device").agg(
@@ -198,7 +213,7 @@ def top_devices_daily(records: DataFrame, k: int = 10) -> DataFrame:
     (day, device), never over raw readings.
     """
     counts = (
-        device_readings(records)
+        device_readings(records, ["timestamp"])
         .withColumn("day", utc_date(F.col("timestamp")))
         .groupBy("day", "device")
         .agg(F.count("*").alias("readings"))
@@ -212,7 +227,10 @@ def top_devices_daily(records: DataFrame, k: int = 10) -> DataFrame:
 
 
 def mac_key_audit(ble_rows: DataFrame) -> DataFrame:
-    """Stored device keys by kind: canonical address, address variant, or other."""
+    """Stored device keys by kind: canonical address, address variant, or other.
+
+    ``ble_rows`` needs only the row key (topic, partition, offset, mac).
+    """
     kind = mac_kind(F.col("mac"))
     return ble_rows.groupBy("mac").agg(F.count("*").alias("rows")).select(
         "mac",
@@ -224,7 +242,7 @@ def mac_key_audit(ble_rows: DataFrame) -> DataFrame:
 
 def payload_vector_explode(records: DataFrame) -> DataFrame:
     """One row per element of each reading's sensor vector."""
-    r = unified_readings(records).where(F.col("payload").isNotNull())
+    r = unified_readings(records, ["mac", "payload"]).where(F.col("payload").isNotNull())
     return r.select(
         *RECORD_KEY,
         "source",

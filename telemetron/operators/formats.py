@@ -201,14 +201,22 @@ def readings_from_parsed(parsed: DataFrame) -> DataFrame:
     return readable.select(*RECORD_KEY, "timestamp", F.inline(items))
 
 
-def unified_readings(records: DataFrame) -> DataFrame:
+READING_KEY = [*RECORD_KEY, "source", "pos"]
+
+
+def unified_readings(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """All-format BLE readings with the record timestamp, copies removed.
 
-    The timestamp is kept for analytics; it is identical across copies, so the
-    ``distinct()`` still collapses redelivered records to one reading each.
+    ``columns`` narrows the readings to the key and the named fields *before*
+    copies are removed, so a job that needs only times and signal strength does
+    not shuffle sensor vectors. A reading is identified by (topic, partition,
+    offset, source, pos) and copies are identical, so the result is the same.
     """
     parsed = parse_records(records_of(records, BLE_TOPIC))
-    return readings_from_parsed(parsed).distinct()
+    readings = readings_from_parsed(parsed)
+    if columns is not None:
+        readings = readings.select(*READING_KEY, *[c for c in columns if c not in READING_KEY])
+    return readings.distinct()
 
 
 def unified_readings_ingest(records: DataFrame) -> DataFrame:

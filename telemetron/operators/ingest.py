@@ -87,6 +87,12 @@ def ble_rows(records: DataFrame) -> DataFrame:
     return ble_rows_from_parsed(parsed).distinct()
 
 
+def ble_row_keys(records: DataFrame) -> DataFrame:
+    """(topic, partition, offset, mac) of every BLE storage row, without values."""
+    parsed = parse_records(records_of(records, BLE_TOPIC))
+    return ble_members(parsed).select(*RECORD_KEY, "mac").distinct()
+
+
 def ble_rows_from_parsed(parsed: DataFrame) -> DataFrame:
     return ble_members(parsed).select(
         *RECORD_KEY, "mac", F.to_json("member").alias("value"), "receivedtime"

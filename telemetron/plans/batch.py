@@ -134,7 +134,7 @@ def top_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mac_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dev.mac_key_audit(ing.ble_rows(_records(spark, data_dir)))
+    return dev.mac_key_audit(ing.ble_row_keys(_records(spark, data_dir)))
 
 
 def payload_vector_explode(spark: SparkSession, data_dir: str) -> DataFrame:

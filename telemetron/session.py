@@ -31,13 +31,16 @@ def session_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_frame(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def checkpoint_frame(df: DataFrame, name: str = "frame") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Used where a result feeds more than one branch of a plan that Spark would
-    otherwise compute twice. The files survive the loss of an executor.
+    otherwise compute twice. Unlike ``DataFrame.checkpoint()``, which saves the
+    data in a second job that recomputes it unless it is cached, this computes
+    the frame once. The files are on the shared folder, so they survive the loss
+    of an executor, and the plan that reads them has no lineage to replay.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/frames")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
