@@ -65,10 +65,14 @@ def _readable(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("status").isin(NULL_VALUE, MALFORMED))
 
 
-def packets_from_parsed(parsed: DataFrame) -> DataFrame:
-    """One row per packet element with a non-null ``packet`` member."""
+def packets_from_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per packet element with a non-null ``packet`` member.
+
+    ``carry`` names further columns of ``parsed`` to pass through unchanged.
+    """
     with_list = _readable(parsed).select(
         *RECORD_KEY,
+        *carry,
         "timestamp",
         F.posexplode(packets_array(parsed)).alias("pos", "element"),
         variant_string(F.try_variant_get("doc", "$.status.code", "variant")).alias("status_code"),
@@ -83,6 +87,7 @@ def packets_from_parsed(parsed: DataFrame) -> DataFrame:
     data = _member(F.col("packet"), "data")
     return with_packet.select(
         *RECORD_KEY,
+        *carry,
         "timestamp",
         F.col("pos").cast("int").alias("pos"),
         *reading_fields(data),

@@ -25,11 +25,13 @@ from telemetron.functions.time import (
     seconds_between,
     utc_date,
 )
+from telemetron.operators.formats import packets_from_parsed
 from telemetron.operators.records import (
     HEARTBEAT,
     MALFORMED,
     NULL_VALUE,
     OK,
+    REJECTED,
     parse_records,
     records_of,
     rows_written,
@@ -157,37 +159,42 @@ def latest_message(records: DataFrame) -> DataFrame:
     return picked.select("topic", "partition", "offset", "timestamp", "key", "value").distinct()
 
 
-def offset_gaps(records: DataFrame, bucket_offsets: int = BUCKET_OFFSETS) -> DataFrame:
-    """Runs of missing offsets strictly inside each partition's offset range.
+def sequence_gaps(
+    df: DataFrame, keys: list[str], column: str, bucket_size: int = BUCKET_OFFSETS
+) -> DataFrame:
+    """Runs of integers missing from ``column`` strictly inside its range, per ``keys``.
 
-    Gaps inside a bucket come from ``lag`` over the bucket's offsets; gaps that
-    span buckets come from the per-bucket minimum and maximum. Copies of an
-    offset give a difference of zero and never count as a gap.
+    Gaps inside a bucket of ``bucket_size`` consecutive values come from ``lag``
+    over the bucket's values; gaps that span buckets come from the per-bucket
+    minimum and maximum. A bucket holds at most ``bucket_size`` distinct values,
+    which bounds every window task. Repeated values give a difference of zero
+    and never count as a gap.
     """
-    b = records.select("topic", "partition", "offset").withColumn(
-        "bucket", F.floor(F.col("offset") / bucket_offsets)
-    )
-    w = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
+    b = df.select(*keys, column).withColumn("_bucket", F.floor(F.col(column) / bucket_size))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(column)
     inner = (
-        b.withColumn("prev", F.lag("offset").over(w))
-        .where(F.col("offset") - F.col("prev") > 1)
-        .select("topic", "partition", (F.col("prev") + 1).alias("gap_start"),
-                (F.col("offset") - 1).alias("gap_end"))
+        b.withColumn("_prev", F.lag(column).over(w))
+        .where(F.col(column) - F.col("_prev") > 1)
+        .select(*keys, (F.col("_prev") + 1).alias("gap_start"),
+                (F.col(column) - 1).alias("gap_end"))
     )
-    spans = b.groupBy("topic", "partition", "bucket").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi")
-    )
-    w2 = Window.partitionBy("topic", "partition").orderBy("bucket")
+    spans = b.groupBy(*keys, "_bucket").agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
+    w2 = Window.partitionBy(*keys).orderBy("_bucket")
     across = (
-        spans.withColumn("prev_hi", F.lag("hi").over(w2))
-        .where(F.col("lo") - F.col("prev_hi") > 1)
-        .select("topic", "partition", (F.col("prev_hi") + 1).alias("gap_start"),
-                (F.col("lo") - 1).alias("gap_end"))
+        spans.withColumn("_prev_hi", F.lag("_hi").over(w2))
+        .where(F.col("_lo") - F.col("_prev_hi") > 1)
+        .select(*keys, (F.col("_prev_hi") + 1).alias("gap_start"),
+                (F.col("_lo") - 1).alias("gap_end"))
     )
     gaps = inner.unionByName(across)
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
+def offset_gaps(records: DataFrame, bucket_offsets: int = BUCKET_OFFSETS) -> DataFrame:
+    """Runs of missing offsets strictly inside each broker partition's offset range."""
+    return sequence_gaps(records, ["topic", "partition"], "offset", bucket_offsets)
+
+
 def late_records(
     records: DataFrame, threshold_seconds: float = 60.0, bucket_offsets: int = BUCKET_OFFSETS
 ) -> DataFrame:
@@ -351,6 +358,54 @@ def packet_status_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_reason_trend(records: DataFrame) -> DataFrame:
+    """Rejected records per topic, reason and UTC day, with their share of the day.
+
+    Shows which fault a fleet develops over time (truncated messages, missing
+    data, bad bytes) before it becomes a storage problem.
+    """
+    parsed = parse_records(records)
+    per_record = parsed.select(
+        *RECORD_KEY, utc_date(F.col("timestamp")).alias("day"), "status"
+    ).distinct()
+    per_day = per_record.groupBy("topic", "day", "status").agg(F.count("*").alias("records"))
+    total = F.sum("records").over(Window.partitionBy("topic", "day"))
+    rejected = F.lit(False)
+    for topic, statuses in REJECTED.items():
+        rejected = rejected | ((F.col("topic") == topic) & F.col("status").isin(*statuses))
+    return (
+        per_day.withColumn("share", F.col("records") / total)
+        .where(rejected)
+        .select("topic", "day", "status", "records", "share")
+    )
+
+
+def packet_receive_delay(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Gateway receive time minus device time of packet readings, per gateway and day.
+
+    Exact count and maximum, approximate median and 90th percentile (rank error
+    at most 1/accuracy). Long delays point at gateways that buffer packets.
+    """
+    parsed = parse_records(records).withColumn("producer", decode_utf8(F.col("key")))
+    packets = packets_from_parsed(parsed, carry=("producer",))
+    received = parse_local_iso_utc(F.col("received_time"))
+    delays = (
+        packets.select(
+            *RECORD_KEY, "pos", "producer", utc_date(F.col("timestamp")).alias("day"),
+            seconds_between(received, F.col("device_time")).alias("delay"),
+        )
+        .where(F.col("delay").isNotNull())
+        .distinct()
+    )
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return delays.groupBy("producer", "day").agg(
+        F.count("*").alias("readings"), q.alias("q"), F.max("delay").alias("max_delay")
+    ).select(
+        "producer", "day", "readings",
+        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), "max_delay",
+    )
+
+
 def redelivery_dedup(records: DataFrame) -> DataFrame:
     """One row per record with the number of times it was delivered.
 

@@ -10,6 +10,7 @@ from telemetron.functions.devices import normalize_device
 from telemetron.functions.json import json_kind_of_text, parse_document
 from telemetron.functions.text import strip_enclosing_quotes
 from telemetron.functions.time import parse_local_iso_utc, utc_date
+from telemetron.operators.monitoring import sequence_gaps
 from telemetron.schemas import RECORD_KEY
 
 
@@ -105,6 +106,19 @@ def plc_store_dedup(store: DataFrame) -> DataFrame:
     return dedup_store(store, ["value", "receivedtime"])
 
 
+def store_id_gaps(ble_store: DataFrame, plc_store: DataFrame) -> DataFrame:
+    """Runs of row ids missing inside each stored table's id range.
+
+    The database sequence hands out ids without reuse, so gaps mark inserts that
+    were rolled back or rows deleted later; comparing them with the ingestion
+    history tells the two apart.
+    """
+    tables = ble_store.select(F.lit("ble_store").alias("table_name"), "mbr_no").unionByName(
+        plc_store.select(F.lit("plc_store").alias("table_name"), "mbr_no")
+    )
+    return sequence_gaps(tables.where(F.col("mbr_no").isNotNull()), ["table_name"], "mbr_no")
+
+
 HISTORY_COLUMNS = [
     "origin", "mbr_no", *RECORD_KEY, "mac", "device", "value", "received_at",
 ]

@@ -270,3 +270,19 @@ def dump_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return dmp.dump_stream_merge(_records(spark, data_dir), read_table(spark, data_dir, "record_dumps"))
+
+
+# Further views of the ingestion data.
+
+def quarantine_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.quarantine_reason_trend(_records(spark, data_dir))
+
+
+def packet_receive_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.packet_receive_delay(_records(spark, data_dir))
+
+
+def store_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sto.store_id_gaps(
+        read_table(spark, data_dir, "ble_store"), read_table(spark, data_dir, "plc_store")
+    )

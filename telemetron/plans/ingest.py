@@ -65,6 +65,7 @@ def ingest_batch(
     batch_id: int,
     legacy: bool = False,
     only_new_keys: bool = False,
+    records_unique: bool = False,
 ) -> IngestReport:
     """Store one batch of ``topic`` records in ``target``.
 
@@ -72,7 +73,9 @@ def ingest_batch(
     * rejected records go to ``quarantine`` with their status;
     * heartbeats and other statuses are counted in the report;
     * with ``only_new_keys`` rows whose lineage is already in the target are
-      skipped, which makes a re-run of the job append nothing.
+      skipped, which makes a re-run of the job append nothing;
+    * ``records_unique`` says the batch holds no copies (a stream removed them
+      already), which saves the shuffles that would remove them here.
 
     Two passes over the records: one writes the quarantine and counts statuses
     (an observation on the same pass), one builds the target rows. The rows are
@@ -91,7 +94,9 @@ def ingest_batch(
         F.when(rejected, F.col("value")).alias("value"),
         "timestamp",
         "timestampType",
-    ).distinct()
+    )
+    if not records_unique:
+        outcomes = outcomes.distinct()
     seen = Observation(f"statuses-{topic}-{batch_id}")
     observed = outcomes.observe(
         seen, *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ALL_STATUSES]
@@ -105,7 +110,9 @@ def ingest_batch(
     )
     statuses = {k: int(v) for k, v in seen.get.items() if v}
 
-    rows = ROW_BUILDERS[(topic, legacy)](parsed).distinct()
+    rows = ROW_BUILDERS[(topic, legacy)](parsed)
+    if not records_unique:
+        rows = rows.distinct()
     order = row_order(topic)
     if only_new_keys:
         existing = target.read(spark)

@@ -98,7 +98,10 @@ def storage_batch_function(
         try:
             reports = []
             for topic in topics:
-                report = ingest_batch(spark, batch, topic, targets[topic], quarantines[topic], batch_id)
+                report = ingest_batch(
+                    spark, batch, topic, targets[topic], quarantines[topic], batch_id,
+                    records_unique=True,
+                )
                 reports.append(_report_row(spark, report))
             out = reports[0]
             for r in reports[1:]:

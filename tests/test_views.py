@@ -262,3 +262,69 @@ def test_register_rows(spark, tables, raw):
             boolean = v if isinstance(v, bool) else None
             expected[(r.offset, k)] = (num, boolean, ip)
     assert got == expected
+
+
+def test_store_id_gaps(spark, tables):
+    got = {(r["table_name"], r["gap_start"], r["gap_end"]) for r in
+           store.store_id_gaps(read_table(spark, tables, "ble_store"),
+                               read_table(spark, tables, "plc_store")).collect()}
+    expected = set()
+    for name in ("ble_store", "plc_store"):
+        ids = sorted(set(pd.read_parquet(os.path.join(tables, f"{name}.parquet")).mbr_no.dropna()))
+        for a, b in zip(ids, ids[1:]):
+            if b - a > 1:
+                expected.add((name, a + 1, b - 1))
+    assert got == expected
+
+
+def test_quarantine_reason_trend(spark, tables, raw):
+    got = {(r["topic"], r["day"], r["status"]): (r["records"], r["share"]) for r in
+           monitoring.quarantine_reason_trend(read_records(spark, tables)).collect()}
+    per_day = Counter()
+    rejected = Counter()
+    stored_as = {"sensor-ble": {"heartbeat", "ok"}, "sensor-plc": {"heartbeat", "ok", "data_not_object"}}
+    for r in raw.itertuples():
+        day = r.timestamp.tz_convert("UTC").date()
+        per_day[(r.topic, day)] += 1
+        status = bf.classify(r.value)[0]
+        if status not in stored_as[r.topic]:
+            rejected[(r.topic, day, status)] += 1
+    assert got.keys() == rejected.keys()
+    for k, n in rejected.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(n / per_day[k[:2]])
+
+
+def test_packet_receive_delay(spark, tables, raw):
+    got = {(r["producer"], r["day"]): r for r in
+           monitoring.packet_receive_delay(read_records(spark, tables)).collect()}
+    delays = defaultdict(list)
+    for r in raw.itertuples():
+        doc = _readable(r.value)
+        body = doc.get("body") if isinstance(doc, dict) else None
+        packets = body.get("packets") if isinstance(body, dict) else None
+        if not isinstance(packets, list):
+            continue
+        producer = None if r.key is None else r.key.decode("utf-8", "replace")
+        for e in packets:
+            p = e.get("packet") if isinstance(e, dict) else None
+            if not isinstance(p, dict) or not isinstance(p.get("data"), dict):
+                continue
+            rt, dtime = p.get("received.time"), p["data"].get("time")
+            m1 = re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)\.(\d{1,9})", rt or "") if isinstance(rt, str) else None
+            m2 = re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d{1,9}))?Z", dtime or "") if isinstance(dtime, str) else None
+            if not (m1 and m2):
+                continue
+
+            def t(m):
+                return dt.datetime.strptime(m.group(1), "%Y-%m-%dT%H:%M:%S") + dt.timedelta(
+                    microseconds=int((m.group(2) or "")[:6].ljust(6, "0")))
+            delays[(producer, r.timestamp.tz_convert("UTC").date())].append((t(m1) - t(m2)).total_seconds())
+    assert got.keys() == delays.keys()
+    for k, v in delays.items():
+        v.sort()
+        row = got[k]
+        assert row["readings"] == len(v) and row["max_delay"] == pytest.approx(v[-1])
+        for q, name in ((0.5, "p50"), (0.9, "p90")):
+            lo = v[max(0, int((q - 0.01) * len(v)) - 1)]
+            hi = v[min(len(v) - 1, int((q + 0.01) * len(v)))]
+            assert lo - 1e-6 <= row[name] <= hi + 1e-6
