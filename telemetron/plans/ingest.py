@@ -120,13 +120,20 @@ def ingest_batch(
             rows = rows.join(
                 existing.select(*order).where(F.col("offset").isNotNull()), order, "left_anti"
             )
-    rows = checkpoint_frame(rows)
+    # Numbering reads the rows twice (bucket counts, then row numbers). A
+    # micro-batch's rows are small and are kept in memory; a whole table's rows
+    # are written once to the shared checkpoint folder instead.
+    rows = rows.persist() if records_unique else checkpoint_frame(rows)
     base = target.id_base(spark, batch_id)
     written = Observation(f"written-{topic}-{batch_id}")
     with_ids = assign_row_ids(rows, base, order).observe(
         written, F.count("*").alias("n"), F.max("mbr_no").alias("last")
     )
-    target.write_batch(spark, with_ids, batch_id)
+    try:
+        target.write_batch(spark, with_ids, batch_id)
+    finally:
+        if records_unique:
+            rows.unpersist()
     n = int(written.get["n"])
     last = written.get["last"]
     target.mark_last_id(spark, batch_id, int(last) if last is not None else base)

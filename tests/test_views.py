@@ -328,3 +328,51 @@ def test_packet_receive_delay(spark, tables, raw):
             lo = v[max(0, int((q - 0.01) * len(v)) - 1)]
             hi = v[min(len(v) - 1, int((q + 0.01) * len(v)))]
             assert lo - 1e-6 <= row[name] <= hi + 1e-6
+
+
+def test_packet_status_summary(spark, tables, raw):
+    got = {(r["status_code"], r["status_message"]): (r["messages"], r["packets"], r["count_mismatches"])
+           for r in monitoring.packet_status_summary(read_records(spark, tables)).collect()}
+    expected = defaultdict(lambda: [0, 0, 0])
+    for r in raw.itertuples():
+        doc = _readable(r.value)
+        body = doc.get("body") if isinstance(doc, dict) else None
+        packets = body.get("packets") if isinstance(body, dict) else None
+        if not isinstance(packets, list):
+            continue
+        st = doc.get("status") if isinstance(doc.get("status"), dict) else {}
+        code = st.get("code") if isinstance(st.get("code"), str) else None
+        msg = st.get("message") if isinstance(st.get("message"), str) else None
+        counts = body.get("counts")
+        e = expected[(code, msg)]
+        e[0] += 1
+        e[1] += len(packets)
+        e[2] += not (isinstance(counts, int) and not isinstance(counts, bool) and counts == len(packets))
+    assert got == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_key_audit_and_gateway_addresses(spark, tables, raw):
+    from telemetron.operators import devices, ingest
+
+    recs = read_records(spark, tables)
+    audit = {r["mac"]: (r["kind"], r["device"], r["rows"]) for r in
+             devices.mac_key_audit(ingest.ble_row_keys(recs)).collect()}
+    rows = Counter()
+    ips = defaultdict(list)
+    for r, status, doc in _docs(raw):
+        if r.topic != "sensor-ble" or status != "ok":
+            continue
+        for k in doc["data"]:
+            if k != "ip":
+                rows[k] += 1
+        ip = doc["data"].get("ip")
+        if isinstance(ip, str) and r.key is not None:
+            ips[(r.key.decode("utf-8", "replace"), ip)].append(r.timestamp)
+    assert set(audit) == set(rows)
+    for mac, n in rows.items():
+        canonical = re.fullmatch(r"[0-9A-F]{2}(:[0-9A-F]{2}){5}", mac) is not None
+        kind = "canonical" if canonical else ("variant" if bf.device(mac) != mac or re.fullmatch(
+            r"(?i)[0-9a-f]{2}(:[0-9a-f]{2}){5}|[0-9a-f]{2}(-[0-9a-f]{2}){5}", mac) else "other")
+        assert audit[mac] == (kind, bf.device(mac) if kind != "other" else None, n), mac
+    got = {(r["producer"], r["ip"]): r["messages"] for r in monitoring.gateway_ip_history(recs).collect()}
+    assert got == {k: len(v) for k, v in ips.items()}
