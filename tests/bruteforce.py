@@ -66,11 +66,20 @@ def plain_time(doc):
 
 
 def canonical(v):
-    """A JSON value in a form that compares by value (numbers as Decimal)."""
+    """A JSON value in a form that compares by value.
+
+    Integers stay exact (also beyond 2^53); numbers written with a fraction or
+    an exponent compare as the double they denote, as JSON readers parse them.
+    """
     if isinstance(v, bool) or v is None or isinstance(v, str):
         return v
-    if isinstance(v, (int, float, Decimal)):
-        return Decimal(str(v)).normalize() if not isinstance(v, int) else Decimal(v)
+    if isinstance(v, int):
+        return v
+    if isinstance(v, (float, Decimal)):
+        d = Decimal(str(v))
+        if d == d.to_integral_value() and abs(d) < 2**53:
+            return int(d)
+        return float(v)
     if isinstance(v, list):
         return tuple(canonical(x) for x in v)
     return tuple(sorted((k, canonical(x)) for k, x in v.items()))
