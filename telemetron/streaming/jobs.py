@@ -115,17 +115,39 @@ def storage_batch_function(
     return process
 
 
-def _ingest_stream(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
-    work, spool = _replay(spark, data_dir, name)
-    store = "ble_store" if topic == BLE_TOPIC else "plc_store"
-    target = AppendTable(f"{work}/target", [f"{data_dir.rstrip('/')}/{store}.parquet"])
+def run_storage_stream(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    topic: str,
+    store_paths: list[str] = (),
+    trigger: str = DEFAULT_TRIGGER,
+    files_per_trigger: int = 1,
+) -> AppendTable:
+    """Run the storage query of ``topic`` over the record files in ``source``.
+
+    Target, quarantine, metrics, latest-message table and checkpoint all live
+    in ``work``. Running it again with the same ``work`` resumes from the
+    checkpoint: only files that arrived since are read, and a micro-batch that
+    failed half-way is replayed into the same batch folders. Returns the target.
+    """
+    target = AppendTable(f"{work}/target", list(store_paths))
     quarantine = AppendTable(f"{work}/quarantine")
     process = storage_batch_function(
         spark, [topic], {topic: target}, {topic: quarantine}, AppendTable(f"{work}/metrics"),
         f"{work}/latest",
     )
-    stream = dedup_records(spool_source(spark, spool))
-    run_until_caught_up(spark, stream, process, f"{work}/checkpoint", DEFAULT_TRIGGER)
+    stream = dedup_records(spool_source(spark, source, files_per_trigger))
+    run_until_caught_up(spark, stream, process, f"{work}/checkpoint", trigger)
+    return target
+
+
+def _ingest_stream(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
+    work, spool = _replay(spark, data_dir, name)
+    store = "ble_store" if topic == BLE_TOPIC else "plc_store"
+    target = run_storage_stream(
+        spark, spool, work, topic, [f"{data_dir.rstrip('/')}/{store}.parquet"]
+    )
     cols = ["topic", "partition", "offset", "mac", "value", "receivedtime"]
     if topic == PLC_TOPIC:
         cols.remove("mac")
