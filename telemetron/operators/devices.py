@@ -206,11 +206,13 @@ def device_clock_skew(records: DataFrame) -> DataFrame:
     )
 
 
-def top_devices_daily(records: DataFrame, k: int = 10) -> DataFrame:
+def top_devices_daily(records: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:
     """The ``k`` devices with most readings per UTC day, ties by device text.
 
-    Counts are aggregated first; the ranking window then runs over one row per
-    (day, device), never over raw readings.
+    Counts are aggregated first. Ranking is two-level so no task ranks all
+    devices of a day: the top ``k`` within each (day, device hash bucket) are the
+    only candidates for the day's top ``k``, and those few candidates are ranked
+    per day. The result is exact.
     """
     counts = (
         device_readings(records, ["timestamp"])
@@ -218,9 +220,13 @@ def top_devices_daily(records: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("day", "device")
         .agg(F.count("*").alias("readings"))
     )
-    w = Window.partitionBy("day").orderBy(F.desc("readings"), F.asc("device"))
+    order = [F.desc("readings"), F.asc("device")]
+    bucket = F.pmod(F.xxhash64("device"), F.lit(spread))
+    local = Window.partitionBy("day", bucket).orderBy(*order)
+    candidates = counts.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    w = Window.partitionBy("day").orderBy(*order)
     return (
-        counts.withColumn("rank", F.row_number().over(w))
+        candidates.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("day", F.col("rank").cast("int").alias("rank"), "device", "readings")
     )

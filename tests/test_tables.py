@@ -221,3 +221,16 @@ def test_unified_readings_keys_unique(spark, tables):
     rows = formats.unified_readings_ingest(read_records(spark, tables)).collect()
     keys = [(r["topic"], r["partition"], r["offset"], r["source"], r["pos"]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_top_devices_daily_brute_force(spark, tables, raw):
+    got = sorted((r["day"], r["rank"], r["device"], r["readings"]) for r in
+                 devices.top_devices_daily(read_records(spark, tables), spread=3).collect())
+    per_day = defaultdict(Counter)
+    for d, ts, _ in _readings(raw):
+        per_day[ts.tz_convert("UTC").date()][d] += 1
+    expected = []
+    for day, c in per_day.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        expected += [(day, i + 1, d, n) for i, (d, n) in enumerate(ranked)]
+    assert got == sorted(expected)
