@@ -122,10 +122,6 @@ def ingest_reconciliation(records: DataFrame) -> DataFrame:
     )
 
 
-def status_of_records(records: DataFrame) -> DataFrame:
-    return _record_outcomes(records)
-
-
 def first_per_interval(records: DataFrame, interval_seconds: float = 0.120) -> DataFrame:
     """The first record of each topic per epoch-aligned window, by (timestamp, partition, offset).
 

@@ -118,11 +118,6 @@ def decode_value(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def data_json(parsed: DataFrame) -> Column:
-    """The data member as compact JSON text (JSON null gives the text null)."""
-    return F.to_json(parsed["data"])
-
-
 def parse_payload(records: DataFrame) -> DataFrame:
     """Data member as open-ended JSON text, its JSON type and the receive time."""
     parsed = parse_records(records).where(~F.col("status").isin(NULL_VALUE, MALFORMED))

@@ -119,11 +119,6 @@ def store_id_gaps(ble_store: DataFrame, plc_store: DataFrame) -> DataFrame:
     return sequence_gaps(tables.where(F.col("mbr_no").isNotNull()), ["table_name"], "mbr_no")
 
 
-HISTORY_COLUMNS = [
-    "origin", "mbr_no", *RECORD_KEY, "mac", "device", "value", "received_at",
-]
-
-
 def ble_history_union(ble_store: DataFrame, ble_rows: DataFrame) -> DataFrame:
     """Migrated stored rows and newly ingested rows in one reading history."""
     store = legacy_ble_store_normalize(ble_store).select(

@@ -50,12 +50,6 @@ class IngestReport:
     start_id: int | None = None
 
 
-def target_rows(records: DataFrame, topic: str, legacy: bool = False) -> DataFrame:
-    """Distinct target rows of ``topic`` with lineage, before ids are given."""
-    parsed = parse_records(records.where(F.col("topic") == topic))
-    return ROW_BUILDERS[(topic, legacy)](parsed).distinct()
-
-
 def ingest_batch(
     spark: SparkSession,
     records: DataFrame,

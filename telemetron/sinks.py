@@ -80,13 +80,6 @@ class AppendTable:
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(self.batch_path(batch_id))
 
-    def max_id(self, spark: SparkSession, id_column: str = "mbr_no"):
-        """Largest row id as a scalar subquery column (0 for an empty table)."""
-        current = self.read(spark)
-        if current is None or id_column not in current.columns:
-            return F.lit(0).cast("bigint")
-        return F.coalesce(current.agg(F.max(id_column)).scalar(), F.lit(0).cast("bigint"))
-
     def _id_marks(self, spark: SparkSession) -> dict[str, dict[int, int]]:
         """Id markers by kind: ``base`` (first id - 1) and ``next`` (last id) per batch."""
         marks: dict[str, dict[int, int]] = {"base": {}, "next": {}}

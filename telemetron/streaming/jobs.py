@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.functions.devices import normalize_device
-from telemetron.operators.devices import last_seen_of
 from telemetron.operators.formats import READING_COLUMNS, readings_from_parsed
 from telemetron.operators.offsets import pending_records, resume_offsets
-from telemetron.operators.plc import latest_registers_of, register_rows_with_time
+from telemetron.operators.plc import register_rows_with_time
 from telemetron.operators.records import parse_records
 from telemetron.plans.ingest import IngestReport, ingest_batch
 from telemetron.plans.maintenance import read_current, replace_table
