@@ -93,10 +93,59 @@ def ble_row_keys(records: DataFrame) -> DataFrame:
     return ble_members(parsed).select(*RECORD_KEY, "mac").distinct()
 
 
+ROW_ITEM = "array<struct<mac:string,value:string,receivedtime:string>>"
+
+
+def row_items(topic: str, legacy: bool = False) -> Column:
+    """The target rows of one parsed record, as an array of (mac, value, receivedtime).
+
+    Built inside the record's own row with higher-order functions, so a job can
+    emit rows, quarantine entries and counts from a single parse. An empty or
+    NULL array means the record stores nothing.
+    """
+    m = F.col("data_map")
+    if topic == BLE_TOPIC:
+        keys = F.filter(F.array_sort(F.map_keys(m)), lambda k: k != SKIPPED_KEY)
+
+        def value(k: Column) -> Column:
+            js = F.to_json(F.element_at(m, k))
+            return legacy_json_text(js) if legacy else js
+
+        if legacy:
+            keep = F.col("status").isin(OK, HEARTBEAT) & ~heartbeat_dropped("length14")
+            time = legacy_member_text(F.col("rt"))
+        else:
+            keep = F.col("status") == OK
+            time = F.col("receivedtime")
+        items = F.transform(
+            keys, lambda k: F.struct(k.alias("mac"), value(k).alias("value"), time.alias("receivedtime"))
+        )
+        return F.when(keep, items)
+    if legacy:
+        keep = F.col("status").isin(*WITH_DATA) & ~heartbeat_dropped("length14")
+        item = F.struct(
+            F.lit(None).cast("string").alias("mac"),
+            legacy_json_text(F.to_json("data")).alias("value"),
+            legacy_member_text(F.col("rt")).alias("receivedtime"),
+        )
+    else:
+        keep = F.col("status").isin(OK, DATA_NOT_OBJECT)
+        item = F.struct(
+            F.lit(None).cast("string").alias("mac"),
+            F.to_json("data").alias("value"),
+            F.col("receivedtime").alias("receivedtime"),
+        )
+    return F.when(keep, F.array(item))
+
+
+def rows_from_parsed(parsed: DataFrame, topic: str, legacy: bool = False) -> DataFrame:
+    """Target rows with lineage (no copies removed), from one parse."""
+    rows = parsed.select(*RECORD_KEY, F.inline(row_items(topic, legacy)))
+    return rows if topic == BLE_TOPIC else rows.drop("mac")
+
+
 def ble_rows_from_parsed(parsed: DataFrame) -> DataFrame:
-    return ble_members(parsed).select(
-        *RECORD_KEY, "mac", F.to_json("member").alias("value"), "receivedtime"
-    )
+    return rows_from_parsed(parsed, BLE_TOPIC)
 
 
 def plc_rows(records: DataFrame) -> DataFrame:
@@ -106,9 +155,7 @@ def plc_rows(records: DataFrame) -> DataFrame:
 
 
 def plc_rows_from_parsed(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status").isin(OK, DATA_NOT_OBJECT)).select(
-        *RECORD_KEY, F.to_json("data").alias("value"), "receivedtime"
-    )
+    return rows_from_parsed(parsed, PLC_TOPIC)
 
 
 def ble_rows_legacy(records: DataFrame) -> DataFrame:
@@ -118,13 +165,7 @@ def ble_rows_legacy(records: DataFrame) -> DataFrame:
 
 
 def ble_rows_legacy_from_parsed(parsed: DataFrame) -> DataFrame:
-    kept = parsed.where(F.col("status").isin(OK, HEARTBEAT)).where(~heartbeat_dropped("length14"))
-    return _device_members(kept, SKIPPED_KEY).select(
-        *RECORD_KEY,
-        "mac",
-        legacy_json_text(F.to_json("member")).alias("value"),
-        legacy_member_text(F.col("rt")).alias("receivedtime"),
-    )
+    return rows_from_parsed(parsed, BLE_TOPIC, legacy=True)
 
 
 def plc_rows_legacy(records: DataFrame) -> DataFrame:
@@ -134,9 +175,4 @@ def plc_rows_legacy(records: DataFrame) -> DataFrame:
 
 
 def plc_rows_legacy_from_parsed(parsed: DataFrame) -> DataFrame:
-    kept = parsed.where(F.col("status").isin(*WITH_DATA)).where(~heartbeat_dropped("length14"))
-    return kept.select(
-        *RECORD_KEY,
-        legacy_json_text(F.to_json("data")).alias("value"),
-        legacy_member_text(F.col("rt")).alias("receivedtime"),
-    )
+    return rows_from_parsed(parsed, PLC_TOPIC, legacy=True)

@@ -14,26 +14,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.operators.ids import assign_row_ids
-from telemetron.operators.ingest import (
-    ble_rows_from_parsed,
-    ble_rows_legacy_from_parsed,
-    plc_rows_from_parsed,
-    plc_rows_legacy_from_parsed,
-)
+from telemetron.operators.ingest import row_items
 from telemetron.operators.offsets import pending_records, resume_offsets
-from telemetron.operators.records import ALL_STATUSES, REJECTED, parse_records
+from telemetron.operators.records import REJECTED, parse_records
 from telemetron.session import checkpoint_frame
-from telemetron.schemas import BLE_TOPIC, PLC_TOPIC, RECORD_KEY
+from telemetron.schemas import BLE_TOPIC, RECORD_KEY
 from telemetron.sinks import AppendTable
 
-ROW_BUILDERS = {
-    (BLE_TOPIC, False): ble_rows_from_parsed,
-    (BLE_TOPIC, True): ble_rows_legacy_from_parsed,
-    (PLC_TOPIC, False): plc_rows_from_parsed,
-    (PLC_TOPIC, True): plc_rows_legacy_from_parsed,
-}
-
-
 def row_order(topic: str) -> list[str]:
     """Order in which a batch's rows receive their ids."""
     return [*RECORD_KEY, "mac"] if topic == BLE_TOPIC else list(RECORD_KEY)
@@ -50,6 +37,49 @@ class IngestReport:
     start_id: int | None = None
 
 
+_ITEM = (
+    "struct<kind:string,mac:string,value:string,receivedtime:string,status:string,"
+    "key:binary,raw:binary>"
+)
+
+
+def _outputs(parsed: DataFrame, topic: str, legacy: bool) -> DataFrame:
+    """Everything one batch writes, from a single parse of each record.
+
+    Each record emits an array of items: one ``status`` item (for the counts),
+    its target rows, and a ``reject`` item when the topic's job rejects it. The
+    items share one struct type and are exploded once.
+    """
+    def item(kind, mac=None, value=None, time=None, status=None, key=None, raw=None):
+        def typed(c, t):
+            return F.lit(None).cast(t) if c is None else c
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            typed(mac, "string").alias("mac"),
+            typed(value, "string").alias("value"),
+            typed(time, "string").alias("receivedtime"),
+            typed(status, "string").alias("status"),
+            typed(key, "binary").alias("key"),
+            typed(raw, "binary").alias("raw"),
+        )
+
+    empty = F.array().cast(f"array<{_ITEM}>")
+    rows = F.transform(
+        row_items(topic, legacy),
+        lambda r: item("row", r["mac"], r["value"], r["receivedtime"]),
+    )
+    reject = F.when(
+        F.col("status").isin(*REJECTED[topic]),
+        F.array(item("reject", status=F.col("status"), key=F.col("key"), raw=F.col("value"))),
+    )
+    items = F.concat(
+        F.array(item("status", status=F.col("status"))),
+        F.coalesce(rows, empty),
+        F.coalesce(reject, empty),
+    )
+    return parsed.select(*RECORD_KEY, "timestamp", "timestampType", F.inline(items))
+
+
 def ingest_batch(
     spark: SparkSession,
     records: DataFrame,
@@ -69,65 +99,53 @@ def ingest_batch(
     * with ``only_new_keys`` rows whose lineage is already in the target are
       skipped, which makes a re-run of the job append nothing;
     * ``records_unique`` says the batch holds no copies (a stream removed them
-      already), which saves the shuffles that would remove them here.
+      already), which saves the shuffle that would remove them here.
 
-    Two passes over the records: one writes the quarantine and counts statuses
-    (an observation on the same pass), one builds the target rows. The rows are
-    checkpointed once, so numbering them does not parse the records again.
-    Target and quarantine are committed as one folder per batch, so a replayed
-    batch replaces its earlier output. Failures propagate.
+    Each record is parsed once: rows, quarantine entries and status items come
+    out of one pass, copies are removed once, and the result is staged (on the
+    shared checkpoint folder, or in memory for a micro-batch) for the writes
+    that follow. Target and quarantine are committed as one folder per batch,
+    so a replayed batch replaces its earlier output. Failures propagate.
     """
-    records = records.where(F.col("topic") == topic)
-    parsed = parse_records(records)
-
-    rejected = F.col("status").isin(*REJECTED[topic])
-    outcomes = parsed.select(
-        *RECORD_KEY,
-        "status",
-        F.when(rejected, F.col("key")).alias("key"),
-        F.when(rejected, F.col("value")).alias("value"),
-        "timestamp",
-        "timestampType",
-    )
-    if not records_unique:
-        outcomes = outcomes.distinct()
-    seen = Observation(f"statuses-{topic}-{batch_id}")
-    observed = outcomes.observe(
-        seen, *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ALL_STATUSES]
-    )
-    quarantine.write_batch(
-        spark,
-        observed.where(rejected).select(
-            "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "status"
-        ),
-        batch_id,
-    )
-    statuses = {k: int(v) for k, v in seen.get.items() if v}
-
-    rows = ROW_BUILDERS[(topic, legacy)](parsed)
-    if not records_unique:
-        rows = rows.distinct()
-    order = row_order(topic)
-    if only_new_keys:
-        existing = target.read(spark)
-        if existing is not None and all(c in existing.columns for c in order):
-            rows = rows.join(
-                existing.select(*order).where(F.col("offset").isNotNull()), order, "left_anti"
-            )
-    # Numbering reads the rows twice (bucket counts, then row numbers). A
-    # micro-batch's rows are small and are kept in memory; a whole table's rows
-    # are written once to the shared checkpoint folder instead.
-    rows = rows.persist() if records_unique else checkpoint_frame(rows)
-    base = target.id_base(spark, batch_id)
-    written = Observation(f"written-{topic}-{batch_id}")
-    with_ids = assign_row_ids(rows, base, order).observe(
-        written, F.count("*").alias("n"), F.max("mbr_no").alias("last")
-    )
+    parsed = parse_records(records.where(F.col("topic") == topic))
+    outputs = _outputs(parsed, topic, legacy)
+    if records_unique:
+        staged = outputs.persist()
+    else:
+        staged = checkpoint_frame(outputs.distinct(), "ingest")
     try:
+        statuses = {
+            r["status"]: int(r["n"])
+            for r in staged.where(F.col("kind") == "status")
+            .groupBy("status")
+            .agg(F.count("*").alias("n"))
+            .collect()
+        }
+        quarantine.write_batch(
+            spark,
+            staged.where(F.col("kind") == "reject").select(
+                "key", F.col("raw").alias("value"), "topic", "partition", "offset",
+                "timestamp", "timestampType", "status",
+            ),
+            batch_id,
+        )
+        order = row_order(topic)
+        rows = staged.where(F.col("kind") == "row").select(*order, "value", "receivedtime")
+        if only_new_keys:
+            existing = target.read(spark)
+            if existing is not None and all(c in existing.columns for c in order):
+                rows = rows.join(
+                    existing.select(*order).where(F.col("offset").isNotNull()), order, "left_anti"
+                )
+        base = target.id_base(spark, batch_id)
+        written = Observation(f"written-{topic}-{batch_id}")
+        with_ids = assign_row_ids(rows, base, order).observe(
+            written, F.count("*").alias("n"), F.max("mbr_no").alias("last")
+        )
         target.write_batch(spark, with_ids, batch_id)
     finally:
         if records_unique:
-            rows.unpersist()
+            staged.unpersist()
     n = int(written.get["n"])
     last = written.get["last"]
     target.mark_last_id(spark, batch_id, int(last) if last is not None else base)
