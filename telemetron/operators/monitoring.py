@@ -412,17 +412,19 @@ def redelivery_dedup(records: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries
-# above whose result plain SQL states directly.
+# above whose result plain SQL states directly. Record times come out as plain
+# UTC timestamps, as the queries return them.
 
 REDELIVERY_DEDUP_SQL = """
-SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
-       CAST(count(*) AS INTEGER) AS copies
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timestampType, CAST(count(*) AS INTEGER) AS copies
 FROM telemetry_records
 GROUP BY key, value, topic, "partition", "offset", "timestamp", timestampType
 """
 
 LATEST_MESSAGE_SQL = """
-SELECT DISTINCT t.topic, t."partition", t."offset", t."timestamp", t.key, t.value
+SELECT DISTINCT t.topic, t."partition", t."offset", timezone('UTC', t."timestamp") AS "timestamp",
+       t.key, t.value
 FROM telemetry_records t
 JOIN (SELECT topic, "partition", max("offset") AS last_offset
       FROM telemetry_records GROUP BY topic, "partition") l
@@ -439,7 +441,8 @@ WITH w AS (
                                ORDER BY "timestamp", "partition", "offset") AS rn
   FROM w
 )
-SELECT topic, make_timestamp(ws) AS window_start, "partition", "offset", "timestamp"
+SELECT topic, make_timestamp(ws) AS window_start, "partition", "offset",
+       timezone('UTC', "timestamp") AS "timestamp"
 FROM ranked WHERE rn = 1
 """
 
@@ -461,7 +464,8 @@ p AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
   FROM o
 )
-SELECT topic, "partition", "offset", "timestamp", prior_max,
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timezone('UTC', prior_max) AS prior_max,
        (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
 FROM p WHERE (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 > 60
 """
