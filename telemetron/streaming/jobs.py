@@ -114,6 +114,40 @@ def storage_batch_function(
     return process
 
 
+def start_storage_query(
+    spark: SparkSession,
+    records: DataFrame,
+    work: str,
+    topics: list[str],
+    store_paths: dict[str, list[str]] | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+    query_name: str | None = None,
+):
+    """Start the storage query for ``topics`` over a record stream and return it.
+
+    ``records`` is any stream with the envelope columns, for example
+    :func:`telemetron.sources.broker.kafka_source` with a rate limit. Each topic
+    gets a target (on top of its ``store_paths``) and a quarantine table in
+    ``work``; metrics and the latest-message table are shared. Progress and the
+    deduplication state are kept in ``<work>/checkpoint``, which is never
+    deleted, so starting the query again resumes it.
+    """
+    store_paths = store_paths or {}
+    targets = {t: AppendTable(f"{work}/{t}/target", store_paths.get(t, [])) for t in topics}
+    quarantines = {t: AppendTable(f"{work}/{t}/quarantine") for t in topics}
+    process = storage_batch_function(
+        spark, topics, targets, quarantines, AppendTable(f"{work}/metrics"), f"{work}/latest"
+    )
+    writer = (
+        dedup_records(records).writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(processingTime=trigger)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def run_storage_stream(
     spark: SparkSession,
     source: str,
