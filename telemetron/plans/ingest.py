@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from telemetron.operators.ids import assign_row_ids
 from telemetron.operators.ingest import row_items
 from telemetron.operators.offsets import pending_records, resume_offsets
-from telemetron.operators.records import REJECTED, parse_records
+from telemetron.operators.records import ALL_STATUSES, REJECTED, parse_records
 from telemetron.session import checkpoint_frame
 from telemetron.schemas import BLE_TOPIC, RECORD_KEY
 from telemetron.sinks import AppendTable
@@ -114,21 +114,24 @@ def ingest_batch(
     else:
         staged = checkpoint_frame(outputs.distinct(), "ingest")
     try:
-        statuses = {
-            r["status"]: int(r["n"])
-            for r in staged.where(F.col("kind") == "status")
-            .groupBy("status")
-            .agg(F.count("*").alias("n"))
-            .collect()
-        }
+        # Status counts ride along with the quarantine write as an observation.
+        seen = Observation(f"statuses-{topic}-{batch_id}")
+        observed = staged.observe(
+            seen,
+            *[
+                F.count(F.when((F.col("kind") == "status") & (F.col("status") == s), 1)).alias(s)
+                for s in ALL_STATUSES
+            ],
+        )
         quarantine.write_batch(
             spark,
-            staged.where(F.col("kind") == "reject").select(
+            observed.where(F.col("kind") == "reject").select(
                 "key", F.col("raw").alias("value"), "topic", "partition", "offset",
                 "timestamp", "timestampType", "status",
             ),
             batch_id,
         )
+        statuses = {k: int(v) for k, v in seen.get.items() if v}
         order = row_order(topic)
         rows = staged.where(F.col("kind") == "row").select(*order, "value", "receivedtime")
         if only_new_keys:

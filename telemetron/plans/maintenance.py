@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telemetron.functions.time import utc_date
 from telemetron.schemas import ENVELOPE_COLUMNS
-from telemetron.sinks import _fs, commit_folder
+from telemetron.sinks import hadoop_fs, commit_folder
 
 CURRENT = "_CURRENT"
 
@@ -42,14 +42,14 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     staging = f"{root}/_staging/{version}"
     df.write.parquet(staging)
     commit_folder(spark, staging, f"{root}/v={version}")
-    fs, marker = _fs(spark, f"{root}/{CURRENT}-{version}")
+    fs, marker = hadoop_fs(spark, f"{root}/{CURRENT}-{version}")
     fs.create(marker, True).close()
     return read_current(spark, root)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The version of the table at ``root`` most recently switched to."""
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_fs(spark, root)
     markers = sorted(
         (s.getModificationTime(), s.getPath().getName())
         for s in fs.listStatus(p)

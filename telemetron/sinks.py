@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path itself, for file operations."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -38,12 +39,12 @@ def commit_folder(spark: SparkSession, staging: str, final: str) -> None:
     A folder already at ``final`` (an earlier run of the same batch) is moved to
     ``<parent>/_replaced/`` first, so the batch's rows are replaced, never doubled.
     """
-    fs, dst = _fs(spark, final)
-    _, src = _fs(spark, staging)
+    fs, dst = hadoop_fs(spark, final)
+    _, src = hadoop_fs(spark, staging)
     if fs.exists(dst):
         parent = dst.getParent().toString()
         aside = f"{parent}/_replaced/{dst.getName()}-{uuid.uuid4().hex[:8]}"
-        _, aside_p = _fs(spark, aside)
+        _, aside_p = hadoop_fs(spark, aside)
         fs.mkdirs(aside_p.getParent())
         if not fs.rename(dst, aside_p):
             raise RuntimeError(f"could not move aside {final}")
@@ -66,7 +67,7 @@ class AppendTable:
         """Base rows and every committed batch (with its ``batch`` column)."""
         parts = [spark.read.parquet(p) for p in self.base_paths]
         if path_exists(spark, self.path):
-            fs, p = _fs(spark, self.path)
+            fs, p = hadoop_fs(spark, self.path)
             committed = [s for s in fs.listStatus(p) if s.getPath().getName().startswith("batch=")]
             if committed:
                 parts.append(spark.read.parquet(self.path))
@@ -86,14 +87,14 @@ class AppendTable:
         log = f"{self.path}/_ids"
         if not path_exists(spark, log):
             return marks
-        fs, p = _fs(spark, log)
+        fs, p = hadoop_fs(spark, log)
         for status in fs.listStatus(p):
             kind, batch, value = status.getPath().getName().split("-")
             marks[kind][int(batch)] = int(value)
         return marks
 
     def _mark(self, spark: SparkSession, kind: str, batch_id: int, value: int) -> None:
-        fs, p = _fs(spark, f"{self.path}/_ids/{kind}-{batch_id}-{value}")
+        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{batch_id}-{value}")
         fs.create(p, True).close()
 
     def id_base(self, spark: SparkSession, batch_id: int, id_column: str = "mbr_no") -> int:

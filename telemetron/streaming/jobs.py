@@ -9,6 +9,8 @@ merged per micro-batch and written as a new table version in one commit.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from telemetron.plans.ingest import IngestReport, ingest_batch
 from telemetron.plans.maintenance import read_current, replace_table
 from telemetron.schemas import BLE_TOPIC, PLC_TOPIC
 from telemetron.session import new_work_dir
-from telemetron.sinks import AppendTable, path_exists
+from telemetron.sinks import AppendTable, hadoop_fs, path_exists
 from telemetron.sources.broker import spool_source
 from telemetron.sources.tables import read_records, read_table
 from telemetron.streaming.runner import (
@@ -63,18 +65,38 @@ def merge_latest_messages(spark: SparkSession, batch: DataFrame, root: str) -> N
     )
 
 
-def _report_row(spark: SparkSession, report: IngestReport) -> DataFrame:
+def _report_line(report: IngestReport) -> str:
+    """One micro-batch's counts for one topic as a JSON line."""
     s = report.statuses
     stored_statuses = ("ok",) if report.topic == BLE_TOPIC else ("ok", "data_not_object")
     stored = sum(v for k, v in s.items() if k in stored_statuses)
     heartbeats = s.get("heartbeat", 0)
     pending = sum(s.values())
-    return spark.createDataFrame(
-        [(report.batch_id, report.topic, pending, stored, heartbeats, pending - stored - heartbeats,
-          report.rows_written)],
-        "batch_id long, topic string, pending long, stored long, heartbeats long, "
-        "rejected long, rows_written long",
-    )
+    return json.dumps({
+        "batch_id": report.batch_id, "topic": report.topic, "pending": pending,
+        "stored": stored, "heartbeats": heartbeats,
+        "rejected": pending - stored - heartbeats, "rows_written": report.rows_written,
+    })
+
+
+METRICS_SCHEMA = (
+    "batch_id long, topic string, pending long, stored long, heartbeats long, "
+    "rejected long, rows_written long"
+)
+
+
+def write_metrics(spark: SparkSession, root: str, batch_id: int, lines: list[str]) -> None:
+    """Write a micro-batch's counts to ``<root>/batch-<id>.json``; a replay overwrites it."""
+    fs, path = hadoop_fs(spark, f"{root}/batch-{batch_id}.json")
+    out = fs.create(path, True)
+    try:
+        out.write(("\n".join(lines) + "\n").encode("utf-8"))
+    finally:
+        out.close()
+
+
+def read_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(METRICS_SCHEMA).json(root)
 
 
 def storage_batch_function(
@@ -82,7 +104,7 @@ def storage_batch_function(
     topics: list[str],
     targets: dict[str, AppendTable],
     quarantines: dict[str, AppendTable],
-    metrics: AppendTable,
+    metrics_root: str,
     latest_root: str | None,
 ):
     """The ``foreachBatch`` body of a storage query.
@@ -95,17 +117,14 @@ def storage_batch_function(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            reports = []
+            lines = []
             for topic in topics:
                 report = ingest_batch(
                     spark, batch, topic, targets[topic], quarantines[topic], batch_id,
                     records_unique=True,
                 )
-                reports.append(_report_row(spark, report))
-            out = reports[0]
-            for r in reports[1:]:
-                out = out.unionByName(r)
-            metrics.write_batch(spark, out, batch_id)
+                lines.append(_report_line(report))
+            write_metrics(spark, metrics_root, batch_id, lines)
             if latest_root is not None:
                 merge_latest_messages(spark, batch, latest_root)
         finally:
@@ -136,7 +155,7 @@ def start_storage_query(
     targets = {t: AppendTable(f"{work}/{t}/target", store_paths.get(t, [])) for t in topics}
     quarantines = {t: AppendTable(f"{work}/{t}/quarantine") for t in topics}
     process = storage_batch_function(
-        spark, topics, targets, quarantines, AppendTable(f"{work}/metrics"), f"{work}/latest"
+        spark, topics, targets, quarantines, f"{work}/metrics", f"{work}/latest"
     )
     writer = (
         dedup_records(records).writeStream.foreachBatch(process)
@@ -167,8 +186,7 @@ def run_storage_stream(
     target = AppendTable(f"{work}/target", list(store_paths))
     quarantine = AppendTable(f"{work}/quarantine")
     process = storage_batch_function(
-        spark, [topic], {topic: target}, {topic: quarantine}, AppendTable(f"{work}/metrics"),
-        f"{work}/latest",
+        spark, [topic], {topic: target}, {topic: quarantine}, f"{work}/metrics", f"{work}/latest"
     )
     stream = dedup_records(spool_source(spark, source, files_per_trigger))
     run_until_caught_up(spark, stream, process, f"{work}/checkpoint", trigger)
@@ -176,7 +194,9 @@ def run_storage_stream(
 
 
 def _ingest_stream(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
-    work, spool = _replay(spark, data_dir, name)
+    # The storage query subscribes to its own topic only, as it would on the broker.
+    subscribed = read_records(spark, data_dir, min_partitions=1).where(F.col("topic") == topic)
+    work, spool = _replay(spark, data_dir, name, subscribed)
     store = "ble_store" if topic == BLE_TOPIC else "plc_store"
     target = run_storage_stream(
         spark, spool, work, topic, [f"{data_dir.rstrip('/')}/{store}.parquet"]
@@ -344,10 +364,9 @@ def backlog_drain(spark: SparkSession, data_dir: str, batches: int = 4) -> DataF
     spool = spool_for_replay(spark, pending, f"{work}/spool", target_batches=batches)
     targets = {t: AppendTable(f"{work}/{t}/target") for t in (BLE_TOPIC, PLC_TOPIC)}
     quarantines = {t: AppendTable(f"{work}/{t}/quarantine") for t in (BLE_TOPIC, PLC_TOPIC)}
-    metrics = AppendTable(f"{work}/metrics")
     process = storage_batch_function(
-        spark, [BLE_TOPIC, PLC_TOPIC], targets, quarantines, metrics, f"{work}/latest"
+        spark, [BLE_TOPIC, PLC_TOPIC], targets, quarantines, f"{work}/metrics", f"{work}/latest"
     )
     stream = dedup_records(spool_source(spark, spool, files_per_trigger=1))
     run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
-    return spark.read.parquet(metrics.path).drop("batch")
+    return read_metrics(spark, f"{work}/metrics")
