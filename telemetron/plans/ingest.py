@@ -80,6 +80,25 @@ def _outputs(parsed: DataFrame, topic: str, legacy: bool) -> DataFrame:
     return parsed.select(*RECORD_KEY, "timestamp", "timestampType", F.inline(items))
 
 
+def _at_or_after(rows: DataFrame):
+    """Filter for stored keys that can collide with ``rows``: per broker partition,
+    offsets at or above the batch's smallest.
+
+    Offsets only grow within a partition, so older stored rows cannot hold the
+    batch's keys. The bounds are one row per broker partition; as literal
+    filters they reach the Parquet scan, which skips old row groups by their
+    statistics instead of reading every key ever stored.
+    """
+    bounds = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo")).collect()
+    cond = F.lit(False)
+    for b in bounds:
+        cond = cond | (
+            (F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
+            & (F.col("offset") >= b["lo"])
+        )
+    return cond
+
+
 def ingest_batch(
     spark: SparkSession,
     records: DataFrame,
@@ -138,7 +157,7 @@ def ingest_batch(
             existing = target.read(spark)
             if existing is not None and all(c in existing.columns for c in order):
                 rows = rows.join(
-                    existing.select(*order).where(F.col("offset").isNotNull()), order, "left_anti"
+                    existing.where(_at_or_after(rows)).select(*order), order, "left_anti"
                 )
         base = target.id_base(spark, batch_id)
         written = Observation(f"written-{topic}-{batch_id}")
