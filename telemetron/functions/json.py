@@ -34,25 +34,6 @@ def parse_document(text: Column) -> Column:
     return F.when(single, F.try_variant_get(wrapped, "$.k", "variant"))
 
 
-def variant_kind(v: Column) -> Column:
-    """JSON type name of a variant: object, array, string, number, boolean or null.
-
-    NULL for a SQL NULL. Reads only the type header for scalars; for objects and
-    arrays ``schema_of_variant`` walks the value, so prefer :func:`json_kind_of_text`
-    when the JSON text is already at hand.
-    """
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .otherwise("number")
-    )
-
-
 def json_kind_of_text(js: Column) -> Column:
     """JSON type name from compact JSON text as written by ``to_json``."""
     c = F.substring(js, 1, 1)
