@@ -115,6 +115,9 @@ def storage_batch_function(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Spark also runs batches without data to move the watermark on.
+        if batch.isEmpty():
+            return
         batch = batch.persist()
         try:
             lines = []
@@ -223,7 +226,8 @@ def latest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{work}/latest"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_messages(spark, batch, root)
+        if not batch.isEmpty():
+            merge_latest_messages(spark, batch, root)
 
     run_until_caught_up(spark, spool_source(spark, spool), process, f"{work}/checkpoint")
     return read_current(spark, root).select(*LATEST_COLUMNS)
@@ -246,6 +250,8 @@ def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         parsed = parse_records(batch.where(F.col("topic") == BLE_TOPIC))
         readings = readings_from_parsed(parsed).where(F.col("mac").isNotNull())
         partial = readings.withColumn("device", normalize_device(F.col("mac"))).groupBy(
@@ -280,6 +286,8 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = register_rows_with_time(batch)
         partial = rows.groupBy("ip", "register").agg(
             F.max(F.struct("timestamp", "partition", "offset", "raw", "num_value")).alias("l"),
@@ -305,6 +313,8 @@ def unified_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = AppendTable(f"{work}/readings")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         parsed = parse_records(batch.where(F.col("topic") == BLE_TOPIC))
         table.write_batch(spark, readings_from_parsed(parsed).select(*READING_COLUMNS), batch_id)
 
