@@ -93,3 +93,40 @@ def resume_point(log: DataFrame, records: DataFrame) -> DataFrame:
             F.coalesce("pending_records", F.lit(0)).cast("bigint").alias("pending_records"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for resume_point.
+RESUME_POINT_SQL = """
+WITH log AS (SELECT DISTINCT query_name, batch_id, offsets, committed FROM stream_offsets),
+entries AS (
+  SELECT DISTINCT l.query_name, l.batch_id, l.committed, t.key AS topic,
+         CAST(p.key AS INTEGER) AS "partition", CAST(p.value AS BIGINT) AS next_offset
+  FROM log l, json_each(l.offsets) t, json_each(t.value) p
+),
+per_partition AS (
+  SELECT query_name, topic, "partition",
+         max(batch_id) FILTER (WHERE committed) AS last_committed_batch,
+         arg_max(next_offset, batch_id) FILTER (WHERE committed) AS resume_offset
+  FROM entries GROUP BY query_name, topic, "partition"
+),
+redo AS (
+  SELECT p.query_name, p."partition", count(*) AS redo_batches
+  FROM per_partition p
+  JOIN (SELECT DISTINCT query_name, batch_id FROM log WHERE NOT committed) u
+    ON u.query_name = p.query_name
+   AND (p.last_committed_batch IS NULL OR u.batch_id > p.last_committed_batch)
+  GROUP BY p.query_name, p."partition"
+),
+pending AS (
+  SELECT p.query_name, p."partition", count(DISTINCT r."offset") AS pending_records
+  FROM per_partition p
+  JOIN telemetry_records r ON r.topic = p.topic AND r."partition" = p."partition"
+   AND (p.resume_offset IS NULL OR r."offset" >= p.resume_offset)
+  GROUP BY p.query_name, p."partition"
+)
+SELECT p.query_name, p.topic, p."partition", p.last_committed_batch, p.resume_offset,
+       coalesce(d.redo_batches, 0) AS redo_batches, coalesce(n.pending_records, 0) AS pending_records
+FROM per_partition p
+LEFT JOIN redo d ON d.query_name = p.query_name AND d."partition" = p."partition"
+LEFT JOIN pending n ON n.query_name = p.query_name AND n."partition" = p."partition"
+"""

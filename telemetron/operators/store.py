@@ -205,3 +205,10 @@ PLC_STORE_DEDUP_SQL = """
 SELECT min(mbr_no) AS mbr_no, value, receivedtime
 FROM plc_store GROUP BY value, receivedtime
 """
+
+TARGET_PREFLIGHT_SQL = """
+SELECT 'ble_store' AS table_name, true AS columns_ok, count(*) AS row_count,
+       min(mbr_no) AS min_mbr_no, max(mbr_no) AS max_mbr_no FROM ble_store
+UNION ALL
+SELECT 'plc_store', true, count(*), min(mbr_no), max(mbr_no) FROM plc_store
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from telemetron.operators import monitoring, store
+from telemetron.operators import monitoring, offsets, store
 from telemetron.plans import batch
 
 TABLES = ["telemetry_records", "record_dumps", "ble_store", "plc_store", "stream_offsets"]
@@ -20,6 +20,8 @@ CASES = [
     ("store_duplicate_groups", store.STORE_DUPLICATE_GROUPS_SQL),
     ("ble_store_dedup", store.BLE_STORE_DEDUP_SQL),
     ("plc_store_dedup", store.PLC_STORE_DEDUP_SQL),
+    ("target_preflight", store.TARGET_PREFLIGHT_SQL),
+    ("resume_point", offsets.RESUME_POINT_SQL),
 ]
 
 
