@@ -12,6 +12,7 @@ from telemetron.schemas import ENVELOPE
 
 TS = dt.datetime(2024, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 
+# Messages made up for the test, broken ones included on purpose.
 # (input, whole message?, status, BLE rows {mac: value}, PLC value or None)
 CASES = [
     ('{"A":{"rssi":-59,"payload":[162,0.04,0.0]},"B":{"rssi":-70},"ip":"10.0.0.1"}', False, "ok",

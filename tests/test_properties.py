@@ -29,7 +29,8 @@ values = st.recursive(
 
 @st.composite
 def message(draw):
-    """A message as bytes: mostly well-formed, with broken variants mixed in."""
+    """A message as bytes, made up for the test: mostly well-formed, with
+    deliberately truncated, padded, repeated-key and invalid-byte variants."""
     doc = {}
     if draw(st.booleans()):
         doc["data"] = draw(st.one_of(values, st.dictionaries(keys, values, max_size=4)))
