@@ -216,3 +216,48 @@ class JdbcTable:
             raise
         finally:
             conn.close()
+
+
+class BucketedTable:
+    """A keyed Parquet table stored in ``<path>/bucket=<n>`` folders by key hash.
+
+    :meth:`upsert` merges new rows into only the buckets they touch: those
+    buckets are read, merged, written to staging and renamed into place one by
+    one. A micro-batch that changes a few keys rewrites a few buckets, not the
+    whole table. Each bucket switches atomically; a replayed batch merges to the
+    same result, as long as ``combine`` is idempotent for repeated input (for
+    example max-based) or the batch's rows are new.
+    """
+
+    def __init__(self, path: str, key_columns: Sequence[str], buckets: int = 16):
+        self.path = path.rstrip("/")
+        self.key_columns = list(key_columns)
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*self.key_columns), F.lit(self.buckets)).cast("int")
+
+    def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        if not path_exists(spark, self.path):
+            return None
+        fs, p = hadoop_fs(spark, self.path)
+        if not any(s.getPath().getName().startswith("bucket=") for s in fs.listStatus(p)):
+            return None
+        df = spark.read.parquet(self.path)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(list(buckets)))
+        return df
+
+    def upsert(self, spark: SparkSession, rows: DataFrame, combine) -> None:
+        """Merge ``rows`` into the table; ``combine`` folds rows of equal key into one."""
+        rows = rows.withColumn("bucket", self._bucket())
+        changed = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if not changed:
+            return
+        current = self.read(spark, changed)
+        merged = rows if current is None else combine(rows.unionByName(current))
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex[:12]}"
+        # One task and one file per bucket: a bucket holds one row per key.
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
+        for b in changed:
+            commit_folder(spark, f"{staging}/bucket={b}", f"{self.path}/bucket={b}")

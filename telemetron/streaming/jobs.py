@@ -23,7 +23,7 @@ from telemetron.plans.ingest import IngestReport, ingest_batch
 from telemetron.plans.maintenance import read_current, replace_table
 from telemetron.schemas import BLE_TOPIC, PLC_TOPIC
 from telemetron.session import new_work_dir
-from telemetron.sinks import AppendTable, hadoop_fs, path_exists
+from telemetron.sinks import AppendTable, BucketedTable, hadoop_fs, path_exists
 from telemetron.sources.broker import spool_source
 from telemetron.sources.tables import read_records, read_table
 from telemetron.streaming.runner import (
@@ -233,19 +233,18 @@ def latest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, root).select(*LATEST_COLUMNS)
 
 
-def _merge_keyed(spark: SparkSession, root: str, partial: DataFrame, combine) -> None:
-    current = _current_or_none(spark, root)
-    merged = partial if current is None else combine(partial.unionByName(current))
-    replace_table(spark, merged, root)
-
-
 def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-device last-seen table merged from each micro-batch's readings."""
+    """Per-device last-seen table upserted from each micro-batch's readings.
+
+    The table is bucketed by device; a micro-batch rewrites only the buckets of
+    the devices it saw. Counts add up and the last reading is a maximum, so the
+    result does not depend on how records fall into micro-batches.
+    """
     work, spool = _replay(spark, data_dir, "last-seen-stream")
-    root = f"{work}/devices"
+    table = BucketedTable(f"{work}/devices", ["device"])
 
-    def summarize(readings: DataFrame) -> DataFrame:
-        return readings.groupBy("device").agg(
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("device", "bucket").agg(
             F.sum("readings").alias("readings"), F.max("last").alias("last")
         )
 
@@ -262,11 +261,11 @@ def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.struct("timestamp", "partition", "offset", "source", "pos", "rssi", "received_time")
             ).alias("last"),
         )
-        _merge_keyed(spark, root, partial, summarize)
+        table.upsert(spark, partial, combine)
 
     stream = dedup_records(spool_source(spark, spool))
     run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
-    return read_current(spark, root).select(
+    return table.read(spark).select(
         "device",
         F.col("readings").cast("bigint").alias("readings"),
         F.col("last.timestamp").alias("last_timestamp"),
@@ -276,12 +275,16 @@ def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest value per (ip, register) merged from each micro-batch; older rows never win."""
+    """Latest value per (ip, register) upserted from each micro-batch; older rows never win.
+
+    Bucketed by (ip, register): a micro-batch rewrites only the buckets of the
+    registers it carried.
+    """
     work, spool = _replay(spark, data_dir, "registers-stream")
-    root = f"{work}/registers"
+    table = BucketedTable(f"{work}/registers", ["ip", "register"])
 
-    def summarize(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ip", "register").agg(
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ip", "register", "bucket").agg(
             F.max("l").alias("l"), F.sum("updates").alias("updates")
         )
 
@@ -293,11 +296,11 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.struct("timestamp", "partition", "offset", "raw", "num_value")).alias("l"),
             F.count("*").alias("updates"),
         )
-        _merge_keyed(spark, root, partial, summarize)
+        table.upsert(spark, partial, combine)
 
     stream = dedup_records(spool_source(spark, spool))
     run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
-    return read_current(spark, root).select(
+    return table.read(spark).select(
         "ip",
         "register",
         F.col("l.raw").alias("raw"),
