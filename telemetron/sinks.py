@@ -81,17 +81,23 @@ class AppendTable:
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(self.batch_path(batch_id))
 
-    def _id_marks(self, spark: SparkSession) -> dict[str, dict[int, int]]:
-        """Id markers by kind: ``base`` (first id - 1) and ``next`` (last id) per batch."""
-        marks: dict[str, dict[int, int]] = {"base": {}, "next": {}}
-        log = f"{self.path}/_ids"
-        if not path_exists(spark, log):
-            return marks
-        fs, p = hadoop_fs(spark, log)
-        for status in fs.listStatus(p):
-            kind, batch, value = status.getPath().getName().split("-")
-            marks[kind][int(batch)] = int(value)
-        return marks
+    def _id_mark(self, spark: SparkSession, kind: str, batch_id: int) -> int | None:
+        """The value of one id marker, found by name without listing the folder."""
+        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{batch_id}-*")
+        found = fs.globStatus(p)
+        if not found:
+            return None
+        return int(found[0].getPath().getName().rsplit("-", 1)[1])
+
+    def _last_mark_before(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The last id of the nearest earlier committed batch (lists the markers)."""
+        fs, p = hadoop_fs(spark, f"{self.path}/_ids/next-*")
+        marks = {}
+        for status in fs.globStatus(p) or []:
+            _, batch, value = status.getPath().getName().split("-")
+            if int(batch) < batch_id:
+                marks[int(batch)] = int(value)
+        return marks[max(marks)] if marks else None
 
     def _mark(self, spark: SparkSession, kind: str, batch_id: int, value: int) -> None:
         fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{batch_id}-{value}")
@@ -102,16 +108,23 @@ class AppendTable:
 
         The first run of a batch records its base as an empty marker file in
         ``<path>/_ids``; a replay reads it back, so every row gets the same id
-        again. A new batch starts after the last id of the batch before it, so
+        again. A new batch starts after the last id of the batch before it,
+        found by name for consecutive batch ids (as a stream numbers them), so
         the table is scanned for its largest id only once.
         """
-        marks = self._id_marks(spark)
-        if batch_id in marks["base"]:
-            return marks["base"][batch_id]
-        earlier = [b for b in marks["next"] if b < batch_id]
-        if earlier:
-            base = marks["next"][max(earlier)]
-        else:
+        replay = self._id_mark(spark, "base", batch_id)
+        if replay is not None:
+            return replay
+        base = None
+        # Streams number batches consecutively; empty batches leave no marker,
+        # so look a few batches back by name before listing the markers.
+        for earlier in range(batch_id - 1, max(batch_id - 9, -1), -1):
+            base = self._id_mark(spark, "next", earlier)
+            if base is not None:
+                break
+        if base is None:
+            base = self._last_mark_before(spark, batch_id)
+        if base is None:
             current = self.read(spark)
             base = 0
             if current is not None and id_column in current.columns:
