@@ -1,7 +1,6 @@
 """More views against Python versions: windows, latency, text forms and dumps."""
 
 import datetime as dt
-import json
 import os
 import re
 from collections import Counter, defaultdict
