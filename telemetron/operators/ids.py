@@ -2,9 +2,10 @@
 
 A database sequence hands out increasing ids in insert order. The Spark
 equivalent here never puts all rows in one task: rows are counted per
-(topic, partition, offset bucket), the small table of bucket counts is
-prefix-summed, and each bucket numbers only its own rows. A bucket holds at
-most ``bucket_offsets`` records, so no task grows with the data.
+(topic, partition, offset bucket), the bucket counts are prefix-summed per
+broker partition and then across partitions, and each bucket numbers only its
+own rows. A bucket holds at most ``bucket_offsets`` records, so no task grows
+with the data.
 """
 
 from __future__ import annotations
@@ -31,9 +32,23 @@ def assign_row_ids(
     b = rows.withColumn("_bucket", F.floor(F.col(offset) / bucket_offsets))
     keys = [topic, partition, "_bucket"]
     counts = b.groupBy(*keys).agg(F.count("*").alias("_n"))
-    # One row per bucket: a small table, numbered in one ordered pass.
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # Prefix sums in two levels: buckets within each broker partition (in
+    # parallel across partitions), then broker partitions in order. The only
+    # ordered pass over everything sees one row per broker partition.
+    in_partition = Window.partitionBy(topic, partition).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    bucket_starts = counts.withColumn(
+        "_in_part", F.coalesce(F.sum("_n").over(in_partition), F.lit(0))
+    )
+    part_counts = counts.groupBy(topic, partition).agg(F.sum("_n").alias("_pn"))
+    before = Window.orderBy(topic, partition).rowsBetween(Window.unboundedPreceding, -1)
+    part_starts = part_counts.withColumn(
+        "_part_start", F.coalesce(F.sum("_pn").over(before), F.lit(0))
+    ).drop("_pn")
+    starts = bucket_starts.join(part_starts, [topic, partition]).select(
+        *keys, (F.col("_part_start") + F.col("_in_part")).alias("_start")
+    )
     within = Window.partitionBy(*keys).orderBy(*order[2:])
     numbered = b.withColumn("_rn", F.row_number().over(within)).join(starts, keys)
     base_col = base if isinstance(base, Column) else F.lit(base)
