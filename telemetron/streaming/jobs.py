@@ -3,8 +3,11 @@
 Every job here replays ``telemetry_records`` from a spool folder as a file
 stream (the same envelope a Kafka source yields), runs on a processing-time
 trigger until it has caught up, and returns what its sink holds afterwards.
-Per-key tables (latest message, device last seen, register latest) are
-merged per micro-batch and written as a new table version in one commit.
+The latest-message table (one row per broker partition) is merged per
+micro-batch and written as a new table version in one commit; the device and
+register tables are bucketed by key hash and only the buckets a micro-batch
+touches are rewritten. :func:`start_storage_query` runs the storage job over
+any record stream, such as the Kafka source.
 """
 
 from __future__ import annotations
