@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetron.llm import bpe, exact, license_scan, mixing, quality, secret_scan, simhash, toxicity
+from telemetron.llm import (
+    bpe,
+    exact,
+    license_scan,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -93,3 +104,16 @@ def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, one row per document and notice found."""
     return license_scan.find_licenses(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"), length=200)
+    removed = (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed")
+    runs = F.size("spans").cast("long").alias("n_spans")
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed, runs, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return neighbours.embedding_components(table(spark, folder, "embeddings"), least=0.98).withColumnRenamed("id", "vec_id")
