@@ -47,11 +47,15 @@ NOTICES = {
 
 def shingles(text: Column) -> Column:
     """Hashes of all runs of five words; words are letters and digits in lower case."""
+
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
+        runs = F.transform(starts, lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(SHINGLE)]))
+        return F.when(F.size(words) >= SHINGLE, runs).otherwise(F.array().cast("array<bigint>"))
+
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    starts = F.sequence(F.lit(1), F.size("words") - (SHINGLE - 1))
-    hashed = F.transform(starts, lambda i: F.xxhash64(*[F.element_at("words", i + k) for k in range(SHINGLE)]))
-    none = F.array().cast("array<bigint>")
-    return words, F.when(F.size("words") >= SHINGLE, hashed).otherwise(none)
+    # As the one element of an array the words are split once, not once for each shingle.
+    return F.flatten(F.transform(F.array(words), hashed))
 
 
 def find_licenses(
@@ -70,9 +74,9 @@ def find_licenses(
     copies, so they give one row per notice.
     """
     spark = docs.sparkSession
-    words, hashed = shingles(F.col("text"))
+    hashed = shingles(F.col("text"))
     known = spark.createDataFrame(list(notices.items()), "license string, text string")
-    known = known.withColumn("words", words).select("license", F.explode(F.array_distinct(hashed)).alias("shingle"))
+    known = known.select("license", F.explode(F.array_distinct(hashed)).alias("shingle"))
     known = spark.createDataFrame(known.collect(), known.schema)  # a few hundred rows, whatever the corpus
     sizes = known.groupBy("license").agg(F.count("*").alias("length"))
     # The least power of two that holds the notice.
@@ -81,7 +85,7 @@ def find_licenses(
     vocabulary = F.array(*[F.lit(r["shingle"]) for r in known.select("shingle").distinct().collect()])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("words", words).select("id", hashed.alias("shingles"))
+    rows = rows.select("id", hashed.alias("shingles"))
     rows = rows.where(F.arrays_overlap("shingles", vocabulary)).select("id", F.posexplode("shingles").alias("at", "shingle"))
     rows = rows.join(F.broadcast(known.select("shingle").distinct()), "shingle")
     windows = F.array(

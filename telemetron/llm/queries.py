@@ -36,7 +36,11 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each document: counts of the three base kinds, a digest of their spans, and all spans."""
     found = secret_scan.find_secrets(table(spark, folder, "documents"))
     base = ("assign", "access", "hex")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(number, base)
     listed = secret_scan.written(F.filter("spans", lambda s: s["kind"].isin(*base)))
     written = secret_scan.written(F.col("spans")).alias("spans")
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed, 256).alias("base_sha256"), written)

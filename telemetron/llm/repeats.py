@@ -30,7 +30,7 @@ LENGTH = 200
 #: Bytes of the strings whose hashes are anchors; a power of two.
 GRAM = 32
 #: Bytes that are indexed together; segments of one anchor always are.
-INDEXED = 1 << 21
+INDEXED = 1 << 20
 #: Different segments of one anchor in one index; of more, parts are compared in pairs.
 CROWD = 4096
 #: Ends each text in an index; UTF-8 has no such byte.
@@ -83,18 +83,29 @@ def repeated_bytes(texts: list[bytes], length: int) -> list[tuple[int, int, int]
     words = np.zeros(n, np.uint64)
     for i in range(8):
         words = words << np.uint64(8) | wide[i : n + i]
-    keys, known = words, 8
-    while True:  # sort suffixes by twice as many bytes each time
-        order = np.argsort(keys, kind="stable")
-        ordered = keys[order]
-        fresh = np.concatenate(([0], ordered[1:] != ordered[:-1])).astype(np.int64).cumsum()
-        if fresh[-1] == n - 1 or known > longest:
+    order = np.argsort(words)
+    ordered = words[order]
+    # A suffix's rank is the first place of all that are equal to it so far.
+    changes = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    known, bits = 8, n.bit_length()
+    several = 64 // bits  # ranks that fit in one key
+    rank = np.empty(n + longest * several + 8, np.uint64)
+    rank[n:] = 0
+    while known <= longest:  # sort what is still equal by several times as many bytes
+        first = np.maximum.accumulate(np.where(changes, np.arange(n), 0))
+        rank[order] = first + 1
+        alone = changes & np.concatenate((changes[1:], [True]))
+        tied = np.flatnonzero(~alone)
+        if not len(tied):
             break
-        rank = np.empty(n, np.uint64)
-        rank[order] = fresh
-        after = np.zeros(n, np.uint64)
-        after[: max(0, n - known)] = rank[known:] + np.uint64(1)
-        keys, known = rank << np.uint64(32) | after, known * 2
+        suffix = order[tied]
+        keys = rank[suffix]
+        for i in range(1, several):
+            keys = keys << np.uint64(bits) | rank[suffix + i * known]
+        again = np.argsort(keys)
+        order[tied], keys = suffix[again], keys[again]
+        changes[tied[1:]] |= keys[1:] != keys[:-1]
+        known *= several
     before = data[order - 1]
     run_ends = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == END))
     left, right = order[run_ends], order[run_ends + 1]
