@@ -82,7 +82,8 @@ def find_licenses(
     # The least power of two that holds the notice.
     sizes = sizes.withColumn("span", F.pow(2, F.ceil(F.log2("length"))).cast("int"))
     spans = sorted({r["span"] for r in sizes.collect()})
-    vocabulary = F.array(*[F.lit(r["shingle"]) for r in known.select("shingle").distinct().collect()])
+    every = {r["shingle"] for r in known.select("shingle").collect()}
+    vocabulary = F.expr("array(" + ", ".join(f"{shingle}L" for shingle in sorted(every)) + ")")
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.select("id", hashed.alias("shingles"))
@@ -98,8 +99,8 @@ def find_licenses(
     rows = rows.select("id", "at", "shingle", F.explode(windows).alias("w")).select("id", "at", "shingle", "w.*")
 
     def bands(frame: DataFrame, *key: str) -> DataFrame:
-        least = [F.min(F.xxhash64("shingle", F.lit(band))).alias(f"band{band}") for band in range(BANDS)]
-        listed = F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"band{b}").alias("value")) for b in range(BANDS)])
+        least = [F.expr(f"min(xxhash64(shingle, {band})) AS band{band}") for band in range(BANDS)]
+        listed = F.expr("array(" + ", ".join(f"struct({b} AS band, band{b} AS value)" for b in range(BANDS)) + ")")
         return frame.groupBy(*key).agg(*least).select(*key, F.explode(listed).alias("b")).select(*key, "b.*")
 
     place = ["id", "span", "window"]
