@@ -105,7 +105,8 @@ def array_items(v: Column, path: str = "$") -> Column:
 
 # Tokens of compact JSON text: a whole string literal, a number, or a run of
 # other characters (punctuation and the literals true, false, null).
-_JSON_TOKEN = r'("(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'
+# Possessive repeats keep long strings from filling the stack.
+_JSON_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'
 
 
 def legacy_json_text(js: Column) -> Column:

@@ -20,7 +20,6 @@ from telemetron.functions.time import (
 )
 from telemetron.operators.formats import unified_readings
 from telemetron.schemas import BLE_TOPIC, RECORD_KEY
-from telemetron.session import checkpoint_frame
 
 HOUR = 3600 * MICROS_PER_SECOND
 
@@ -97,37 +96,18 @@ def device_hourly_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def distinct_devices_hourly_approx(records: DataFrame, exact_below: int = 1000) -> DataFrame:
+def distinct_devices_hourly_approx(records: DataFrame) -> DataFrame:
     """Readings and distinct devices per UTC hour.
 
-    Devices are counted with a HyperLogLog sketch (1% relative error). Hours
-    whose estimate is below ``exact_below`` are counted exactly instead, from the
-    distinct (hour, device) pairs of those hours only, so small counts are exact
-    and large ones never move whole device lists through a shuffle. The narrow
-    (hour, device) readings feed both passes, so they are checkpointed once
-    rather than parsed twice.
+    One HyperLogLog sketch per hour counts devices: exact for small numbers, with an
+    error of about 1% for large ones, and combined before the shuffle.
     """
-    r = checkpoint_frame(
-        device_readings(records, ["timestamp"]).select(
-            floor_time(F.col("timestamp"), HOUR).alias("hour"), "device"
-        )
+    r = device_readings(records, ["timestamp"]).select(
+        floor_time(F.col("timestamp"), HOUR).alias("hour"), "device"
     )
-    approx = r.groupBy("hour").agg(
+    return r.groupBy("hour").agg(
         F.count("*").alias("readings"),
-        F.approx_count_distinct("device", 0.01).alias("approx_devices"),
-    )
-    small_hours = approx.where(F.col("approx_devices") < exact_below).select("hour")
-    exact = (
-        r.join(small_hours, "hour", "left_semi")
-        .select("hour", "device")
-        .distinct()
-        .groupBy("hour")
-        .agg(F.count("*").alias("exact_devices"))
-    )
-    return approx.join(exact, "hour", "left").select(
-        "hour",
-        "readings",
-        F.coalesce("exact_devices", "approx_devices").cast("bigint").alias("devices"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("device", 14)).alias("devices"),
     )
 
 

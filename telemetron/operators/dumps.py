@@ -54,7 +54,7 @@ def dump_stream_merge(records: DataFrame, dumps: DataFrame, zone: str = DUMP_ZON
     """Broker records and dump-only records as one envelope table with their origin."""
     broker = records.select(*ENVELOPE_COLUMNS).distinct()
     dump_only = first_dump_envelopes(dumps, zone).join(
-        broker.select(*RECORD_KEY), RECORD_KEY, "left_anti"
+        records.select(*RECORD_KEY), RECORD_KEY, "left_anti"
     )
     return broker.withColumn("origin", F.lit("broker")).unionByName(
         dump_only.withColumn("origin", F.lit("dump"))

@@ -146,12 +146,11 @@ def first_per_interval(records: DataFrame, interval_seconds: float = 0.120) -> D
 def latest_message(records: DataFrame) -> DataFrame:
     """The record with the largest offset of each topic partition, unchanged.
 
-    The largest offsets are found from the key columns alone; the table of one
-    row per topic partition is bounded by the broker's partition count, so it is
-    broadcast to pick the matching records without shuffling payloads.
+    The largest offsets are found from the key columns alone, one row per topic
+    partition, and then pick the matching records.
     """
     last = records.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-    picked = records.join(F.broadcast(last), ["topic", "partition", "offset"], "left_semi")
+    picked = records.join(last, ["topic", "partition", "offset"], "left_semi")
     return picked.select("topic", "partition", "offset", "timestamp", "key", "value").distinct()
 
 
@@ -296,8 +295,10 @@ def producer_key_volume(records: DataFrame) -> DataFrame:
     agg = per_record.groupBy("topic", "producer", "day").agg(
         F.count("*").alias("messages"), F.sum("bytes").cast("bigint").alias("bytes")
     )
-    total = F.sum("messages").over(Window.partitionBy("topic", "day"))
-    return agg.withColumn("share", F.col("messages") / total)
+    # Summed and joined: a window would bring all producers of a day into one task.
+    total = agg.groupBy("topic", "day").agg(F.sum("messages").alias("total"))
+    shared = agg.join(total, ["topic", "day"])
+    return shared.select(*agg.columns, (F.col("messages") / F.col("total")).alias("share"))
 
 
 def heartbeat_rate_by_gateway(records: DataFrame) -> DataFrame:

@@ -38,12 +38,8 @@ def resume_offsets(log: DataFrame, topic: str) -> DataFrame:
 
 
 def pending_records(records: DataFrame, resume: DataFrame) -> DataFrame:
-    """Records at or after their partition's resume offset (all of a partition without one).
-
-    The resume table has one row per broker partition, a bound set by the
-    broker's configuration, so it is broadcast.
-    """
-    joined = records.join(F.broadcast(resume), ["topic", "partition"], "left")
+    """Records at or after their partition's resume offset (all of a partition without one)."""
+    joined = records.join(resume, ["topic", "partition"], "left")
     return joined.where(
         F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
     ).drop("resume_offset")
@@ -71,7 +67,7 @@ def resume_point(log: DataFrame, records: DataFrame) -> DataFrame:
     )
     keys = records.select("topic", "partition", "offset")
     pending = (
-        keys.join(F.broadcast(per_partition), ["topic", "partition"])
+        keys.join(per_partition, ["topic", "partition"])
         .where(
             F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
         )

@@ -8,25 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.functions.time import utc_date
-from telemetron.schemas import ENVELOPE_COLUMNS
+from telemetron.schemas import ENVELOPE_COLUMNS, RECORD_KEY
 from telemetron.sinks import hadoop_fs, commit_folder
 
 CURRENT = "_CURRENT"
+#: Tasks that share the records of one topic and day.
+FILES_PER_DAY = 16
 
 
-def land_raw_archive(records: DataFrame, archive: str) -> None:
-    """Write each distinct record once into ``archive``, partitioned by topic and UTC day.
+def land_raw_archive(records: DataFrame, archive: str, batch: str = "0") -> None:
+    """Write each distinct record once into ``archive``, by topic, UTC day and batch.
 
-    Dynamic partition overwrite replaces exactly the (topic, day) folders this
-    run writes, so landing the same records again leaves one copy of each.
+    Landing a batch again replaces its own folders only, so other batches of the same
+    day stay. Records that another batch has landed already are left out.
     """
-    rows = records.select(*ENVELOPE_COLUMNS).distinct().withColumn("day", utc_date(F.col("timestamp")))
-    # The distinct() shuffle already spreads rows evenly; repartitioning by
-    # (topic, day) would put a hot day of a hot topic into a single task.
+    spark = records.sparkSession
+    rows = records.select(*ENVELOPE_COLUMNS).distinct()
+    fs, path = hadoop_fs(spark, archive)
+    if fs.exists(path):
+        landed = spark.read.parquet(archive).where(F.col("batch") != batch)
+        rows = rows.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(*ENVELOPE_COLUMNS)
+    rows = rows.withColumn("day", utc_date(F.col("timestamp"))).withColumn("batch", F.lit(batch))
+    # A hot day of a hot topic goes to several tasks, and each task writes to few folders.
     (
-        rows.write.mode("overwrite")
+        rows.repartition("topic", "day", F.pmod(F.col("offset"), F.lit(FILES_PER_DAY)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "day")
+        .partitionBy("topic", "day", "batch")
         .parquet(archive)
     )
 

@@ -206,13 +206,14 @@ class JdbcTable:
         """
         staging = f"{self.table}_stage_{batch_id}"
         (
-            rows.coalesce(max_connections)
+            rows.repartition(max_connections)
             .write.mode("overwrite")
             .option("batchsize", "10000")
             .jdbc(self.url, staging, properties=self.properties)
         )
-        cols = ", ".join(rows.columns)
-        match = " AND ".join(f"t.{c} = s.{c}" for c in key_columns)
+        # Quoted, for names such as offset are reserved in some databases.
+        cols = ", ".join(f'"{c}"' for c in rows.columns)
+        match = " AND ".join(f't."{c}" = s."{c}"' for c in key_columns)
         sql = (
             f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging} s "
             f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE {match})"

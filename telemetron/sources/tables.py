@@ -12,27 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def balance_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks when it has fewer splits.
+def read_records(spark: SparkSession, data_dir: str, name: str = "telemetry_records") -> DataFrame:
+    """Broker records with the envelope schema.
 
-    Parsing JSON is the expensive step. A table held in a few large row groups
-    scans as a few tasks, which would leave the cluster idle, so such a scan is
-    spread round-robin. A large table already has more splits than cores and is
-    left alone: no shuffle is added where the scan is already parallel.
+    Parsing follows the scan's own splits; ``spark.sql.files.maxPartitionBytes`` sets
+    their size.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_records(
-    spark: SparkSession,
-    data_dir: str,
-    name: str = "telemetry_records",
-    min_partitions: int | None = None,
-) -> DataFrame:
-    """Broker records with the envelope schema, spread over the cluster's cores."""
     df = read_table(spark, data_dir, name)
-    typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
-    return balance_splits(typed, min_partitions)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])

@@ -43,7 +43,7 @@ def _replay(spark: SparkSession, data_dir: str, name: str, records: DataFrame |
     """A fresh work folder and the records spooled into it for replay, in table order."""
     work = new_work_dir(spark, name)
     if records is None:
-        records = read_records(spark, data_dir, min_partitions=1)
+        records = read_records(spark, data_dir)
     spool = spool_for_replay(spark, records, f"{work}/spool")
     return work, spool
 
@@ -201,7 +201,7 @@ def run_storage_stream(
 
 def _ingest_stream(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
     # The storage query subscribes to its own topic only, as it would on the broker.
-    subscribed = read_records(spark, data_dir, min_partitions=1).where(F.col("topic") == topic)
+    subscribed = read_records(spark, data_dir).where(F.col("topic") == topic)
     work, spool = _replay(spark, data_dir, name, subscribed)
     store = "ble_store" if topic == BLE_TOPIC else "plc_store"
     target = run_storage_stream(
@@ -370,7 +370,7 @@ def backlog_drain(spark: SparkSession, data_dir: str, batches: int = 4) -> DataF
     They are replayed at one spool file per trigger into both storage jobs; the
     result is one row per micro-batch and topic with its counts.
     """
-    records = read_records(spark, data_dir, min_partitions=1)
+    records = read_records(spark, data_dir)
     log = read_table(spark, data_dir, "stream_offsets")
     pending = None
     for topic in (BLE_TOPIC, PLC_TOPIC):

@@ -89,6 +89,6 @@ def test_no_python_runs_per_row(spark, small_dir):
 
 def test_storage_rows_shuffle_once(spark, small_dir):
     """Parsing and exploding are narrow; only removing copies shuffles."""
-    plan = _plan(ingest.ble_rows(read_records(spark, small_dir, min_partitions=1)))
+    plan = _plan(ingest.ble_rows(read_records(spark, small_dir)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortAggregate" not in plan
