@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -37,31 +39,61 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # Finds every token of a string in one pass; bytes are written as characters of the same code.
+        self.places = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.places.add_word(token.decode("latin-1"), (len(token), rank))
+        self.places.make_automaton()
         self._fits: dict[tuple, bool] = {}
+        self._halves: dict[int, list[int]] = {}
         self._words: dict[str, bytes] = {}
 
-    def merged(self, data: bytes) -> list[int]:
-        """The plain merges: the neighbours of lowest rank are joined until none can be."""
+    def merged(self, data: bytes, below: int | None = None) -> list[int]:
+        """The plain merges: the neighbours of lowest rank, under ``below``, are joined until none can be."""
+        end = len(self.tokens) if below is None else below
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, len(self.tokens)) for a, b in zip(parts, parts[1:], strict=False)]
+            ranks = [self.ranks.get(a + b, end) for a, b in zip(parts, parts[1:], strict=False)]
             lowest = min(ranks)
-            if lowest == len(self.tokens):
+            if lowest >= end:
                 break
             i = ranks.index(lowest)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def halves(self, token: int) -> list[int]:
+        """The tokens that the last merge of a token joins: two, itself for a byte, more if merges never give it."""
+        known = self._halves.get(token)
+        if known is None:
+            known = self._halves[token] = self.merged(self.tokens[token], token)
+        return known
+
     def fits(self, before: int | None, token: int) -> bool:
         """Whether the two tokens' bytes together (or the token's alone) encode to just them."""
         known = self._fits.get((before, token))
         if known is None:
             if len(self._fits) >= CACHED:
                 self._fits.clear()
-            pair = [token] if before is None else [before, token]
-            known = self._fits[before, token] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
+            known = self._fits[before, token] = len(self.halves(token)) < 3 and (before is None or self._apart(before, token))
         return known
 
+    def _apart(self, left: int, right: int) -> bool:
+        """Whether no merge joins the end of one token to the start of the next.
+
+        Takes back the merges beside the border, the last one first. A merge across
+        the border that ranks before the one taken back would have come first.
+        """
+        tokens, until = self.tokens, len(self.tokens)
+        while self.ranks.get(tokens[left] + tokens[right], until) >= until:
+            if len(tokens[right]) == 1 or (left > right and len(tokens[left]) > 1):
+                if len(tokens[left]) == 1:
+                    return True
+                until, left = left, self.halves(left)[1]
+            else:
+                # Of equal merges the leftmost comes first.
+                until, right = right + 1, self.halves(right)[0]
+        return False
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, split into pieces first."""
         words, found = self._words, []
@@ -71,9 +103,9 @@ class Vocabulary:
                 if len(words) >= CACHED:
                     words.clear()
                 each = [self.piece(p.encode()) for p in _pieces().findall(word)]
-                ids = words[word] = np.array([i for ids in each for i in ids], "<i4").tobytes()
+                ids = words[word] = array("i", [i for ids in each for i in ids]).tobytes()
             found.append(ids)
-        return np.frombuffer(b"".join(found), "<i4")
+        return np.frombuffer(b"".join(found), np.intc)
 
     def piece(self, data: bytes) -> list[int]:
         """The ids of one piece; a piece that is a token as it stands is that token."""
@@ -94,18 +126,17 @@ class Prefixes:
     def append(self, more: bytes) -> None:
         """Adds bytes at the end; what is known of the earlier prefixes stays."""
         self.data += more
-        while len(self.last) <= len(self.data):
-            self.last.append(self._last(len(self.last)))
+        self.last += self._next()
 
     def replace(self, start: int, stop: int, by: bytes) -> int:
         """Puts ``by`` in place of the bytes from ``start`` to ``stop``; returns how many prefixes were encoded anew."""
         old, self.data = self.last[stop:], self.data[:start] + by + self.data[stop:]
         del self.last[start + 1 :]
         after, agreed = start + len(by), 0
-        while len(self.last) <= len(self.data):
+        for token in self._next():
             end = len(self.last)
-            self.last.append(self._last(end))
-            agreed = agreed + 1 if end > after and self.last[end] == old[end - after] else 0
+            self.last.append(token)
+            agreed = agreed + 1 if end > after and token == old[end - after] else 0
             if agreed == self.vocabulary.longest:
                 self.last += old[end - after + 1 :]
                 return end - start
@@ -118,13 +149,17 @@ class Prefixes:
             end -= len(self.vocabulary.tokens[found[-1]])
         return found[::-1]
 
-    def _last(self, end: int) -> int:
-        ranks, fits, data, last = self.vocabulary.ranks, self.vocabulary.fits, self.data, self.last
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = ranks.get(data[start:end])
-            if token is not None and fits(last[start], token):
-                return token
-        raise ValueError(f"no token ends at byte {end}; the vocabulary lacks single bytes")
+    def _next(self) -> Iterator[int]:
+        """The last token of each prefix longer than those known, while the caller adds them to ``last``."""
+        fits, last, end = self.vocabulary.fits, self.last, len(self.last)
+        # Tokens come by their end, and a new prefix's token may begin before it.
+        begin = max(0, end - self.vocabulary.longest)
+        for at, (length, token) in self.vocabulary.places.iter(self.data.decode("latin-1"), begin):
+            if at + 1 == end and fits(last[end - length], token):
+                yield token
+                end += 1
+        if end <= len(self.data):
+            raise ValueError(f"no token ends at byte {end}; the vocabulary lacks single bytes")
 
 
 @lru_cache(1)
