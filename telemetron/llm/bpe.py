@@ -13,7 +13,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -29,7 +29,7 @@ PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{
 #: Whole words with the punctuation around them. Every end of a word ends a piece.
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Entries of each of a worker's caches; a full cache starts afresh.
-CACHED = 300_000
+CACHED = 150_000
 
 
 class Vocabulary:
@@ -39,15 +39,19 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        # Finds every token of a string in one pass; bytes are written as characters of the same code.
-        self.places = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.places.add_word(token.decode("latin-1"), (len(token), rank))
-        self.places.make_automaton()
         self._fits: dict[tuple, bool] = {}
         self._halves: dict[int, list[int]] = {}
         self._words: dict[str, bytes] = {}
 
+    @cached_property
+    def places(self) -> ahocorasick.Automaton:
+        """Finds every token of a string in one pass; bytes are written as characters of the same code."""
+        found = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            found.add_word(token.decode("latin-1"), (len(token), rank))
+        found.make_automaton()
+        return found
+
     def merged(self, data: bytes, below: int | None = None) -> list[int]:
         """The plain merges: the neighbours of lowest rank, under ``below``, are joined until none can be."""
         end = len(self.tokens) if below is None else below
@@ -210,7 +214,8 @@ def decode_documents(encoded: DataFrame, rank_file: str, ids_col: str = "ids", t
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines.value)
         for batch in batches:
-            data = [None if ids is None else words.decode(ids) for ids in batch.column(len(names) - 1).to_pylist()]
+            # One text's ids at a time: as Python numbers they take ten times their space.
+            data = [words.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(len(names) - 1)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(data, pa.binary())], names=names)
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
