@@ -44,9 +44,12 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 
     The version is written to a staging folder, renamed into ``root/v=<id>``, and
     only then named in ``root/_CURRENT``. Readers of :func:`read_current` see the
-    old contents or the new ones, never a mix.
+    old contents or the new ones, never a mix. Versions are numbered, so which one is
+    current doesn't depend on a file system's clock.
     """
-    version = uuid.uuid4().hex[:12]
+    last = _current_version(spark, root)
+    number = int(last.split("-")[0]) + 1 if last else 0
+    version = f"{number}-{uuid.uuid4().hex[:12]}"
     staging = f"{root}/_staging/{version}"
     df.write.parquet(staging)
     commit_folder(spark, staging, f"{root}/v={version}")
@@ -55,13 +58,13 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     return read_current(spark, root)
 
 
+def _current_version(spark: SparkSession, root: str) -> str | None:
+    """The name of the version switched to last: its number and a random part."""
+    fs, p = hadoop_fs(spark, f"{root}/{CURRENT}-*")
+    versions = [s.getPath().getName().split("-", 1)[1] for s in fs.globStatus(p) or []]
+    return max(versions, key=lambda v: (int(v.split("-")[0]), v), default=None)
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The version of the table at ``root`` most recently switched to."""
-    fs, p = hadoop_fs(spark, root)
-    markers = sorted(
-        (s.getModificationTime(), s.getPath().getName())
-        for s in fs.listStatus(p)
-        if s.getPath().getName().startswith(CURRENT)
-    )
-    version = markers[-1][1].split("-", 1)[1]
-    return spark.read.parquet(f"{root}/v={version}")
+    return spark.read.parquet(f"{root}/v={_current_version(spark, root)}")

@@ -54,14 +54,22 @@ def commit_folder(spark: SparkSession, staging: str, final: str) -> None:
 
 
 class AppendTable:
-    """A folder of committed batches, optionally on top of read-only base tables."""
+    """A folder of committed batches, optionally on top of read-only base tables.
 
-    def __init__(self, path: str, base_paths: Sequence[str] = ()):
+    Jobs that store into one table, one after the other, each need a ``job`` name of
+    their own: it sets their batches of equal id apart. A sole writer needs none.
+    """
+
+    def __init__(self, path: str, base_paths: Sequence[str] = (), job: str = ""):
         self.path = path.rstrip("/")
         self.base_paths = list(base_paths)
+        self.job = job
+
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.job}@{batch_id}" if self.job else str(batch_id)
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+        return f"{self.path}/batch={self._batch(batch_id)}"
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Base rows and every committed batch (with its ``batch`` column)."""
@@ -83,24 +91,25 @@ class AppendTable:
 
     def _id_mark(self, spark: SparkSession, kind: str, batch_id: int) -> int | None:
         """The value of one id marker, found by name without listing the folder."""
-        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{batch_id}-*")
+        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{self._batch(batch_id)}-*")
         found = fs.globStatus(p)
         if not found:
             return None
         return int(found[0].getPath().getName().rsplit("-", 1)[1])
 
     def _last_mark_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        """The last id of the nearest earlier committed batch (lists the markers)."""
+        """The last id of all earlier batches and other jobs (lists the markers)."""
         fs, p = hadoop_fs(spark, f"{self.path}/_ids/next-*")
-        marks = {}
+        marks = []
         for status in fs.globStatus(p) or []:
-            _, batch, value = status.getPath().getName().split("-")
-            if int(batch) < batch_id:
-                marks[int(batch)] = int(value)
-        return marks[max(marks)] if marks else None
+            batch, value = status.getPath().getName().removeprefix("next-").rsplit("-", 1)
+            job, _, number = batch.rpartition("@")
+            if job != self.job or int(number) < batch_id:
+                marks.append(int(value))
+        return max(marks, default=None)
 
     def _mark(self, spark: SparkSession, kind: str, batch_id: int, value: int) -> None:
-        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{batch_id}-{value}")
+        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{self._batch(batch_id)}-{value}")
         fs.create(p, True).close()
 
     def id_base(self, spark: SparkSession, batch_id: int, id_column: str = "mbr_no") -> int:
@@ -118,7 +127,8 @@ class AppendTable:
         base = None
         # Streams number batches consecutively; empty batches leave no marker,
         # so look a few batches back by name before listing the markers.
-        for earlier in range(batch_id - 1, max(batch_id - 9, -1), -1):
+        # A named job can't: another one may have stored rows since.
+        for earlier in () if self.job else range(batch_id - 1, max(batch_id - 9, -1), -1):
             base = self._id_mark(spark, "next", earlier)
             if base is not None:
                 break
@@ -238,9 +248,9 @@ class BucketedTable:
     :meth:`upsert` merges new rows into only the buckets they touch: those
     buckets are read, merged, written to staging and renamed into place one by
     one. A micro-batch that changes a few keys rewrites a few buckets, not the
-    whole table. Each bucket switches atomically; a replayed batch merges to the
-    same result, as long as ``combine`` is idempotent for repeated input (for
-    example max-based) or the batch's rows are new.
+    whole table. Each bucket switches atomically and keeps the id of the last batch
+    merged into it, so a replayed batch only reaches the buckets that it missed and
+    sums stay right. Batch ids must grow: one stream writes the table.
     """
 
     def __init__(self, path: str, key_columns: Sequence[str], buckets: int = 16):
@@ -262,14 +272,22 @@ class BucketedTable:
             df = df.where(F.col("bucket").isin(list(buckets)))
         return df
 
-    def upsert(self, spark: SparkSession, rows: DataFrame, combine) -> None:
-        """Merge ``rows`` into the table; ``combine`` folds rows of equal key into one."""
+    def upsert(self, spark: SparkSession, rows: DataFrame, combine, batch_id: int) -> None:
+        """Merge a batch's ``rows`` into the table; ``combine`` folds rows of equal key into one."""
         rows = rows.withColumn("bucket", self._bucket())
         changed = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not changed:
             return
-        current = self.read(spark, changed)
-        merged = rows if current is None else combine(rows.unionByName(current))
+        merged, current = rows, self.read(spark, changed)
+        if current is not None:
+            last = current.groupBy("bucket").agg(F.max("applied").alias("batch"))
+            done = [r["bucket"] for r in last.where(F.col("batch") >= batch_id).collect()]
+            changed = [b for b in changed if b not in done]
+            if not changed:
+                return
+            both = rows.unionByName(current.drop("applied"))
+            merged = combine(both.where(F.col("bucket").isin(changed)))
+        merged = merged.withColumn("applied", F.lit(batch_id).cast("bigint"))
         staging = f"{self.path}/_staging/{uuid.uuid4().hex[:12]}"
         # One task and one file per bucket: a bucket holds one row per key.
         merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)

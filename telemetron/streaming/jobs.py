@@ -1,7 +1,8 @@
 """Streaming jobs over the record stream.
 
-Every job here replays ``telemetry_records`` from a spool folder as a file
-stream (the same envelope a Kafka source yields), runs on a processing-time
+The per-minute counts stream the files of ``telemetry_records`` themselves. Every
+other job replays them from a spool folder as a file stream (the same envelope a
+Kafka source yields), runs on a processing-time
 trigger until it has caught up, and returns what its sink holds afterwards.
 The latest-message table (one row per broker partition) is merged per
 micro-batch and written as a new table version in one commit; the device and
@@ -28,7 +29,7 @@ from telemetron.schemas import BLE_TOPIC, PLC_TOPIC
 from telemetron.session import new_work_dir
 from telemetron.sinks import AppendTable, BucketedTable, hadoop_fs, path_exists
 from telemetron.sources.broker import spool_source
-from telemetron.sources.tables import read_records, read_table
+from telemetron.sources.tables import read_records, read_table, stream_records
 from telemetron.streaming.runner import (
     DEFAULT_TRIGGER,
     dedup_records,
@@ -264,7 +265,7 @@ def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.struct("timestamp", "partition", "offset", "source", "pos", "rssi", "received_time")
             ).alias("last"),
         )
-        table.upsert(spark, partial, combine)
+        table.upsert(spark, partial, combine, batch_id)
 
     stream = dedup_records(spool_source(spark, spool))
     run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
@@ -299,7 +300,7 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.struct("timestamp", "partition", "offset", "raw", "num_value")).alias("l"),
             F.count("*").alias("updates"),
         )
-        table.upsert(spark, partial, combine)
+        table.upsert(spark, partial, combine, batch_id)
 
     stream = dedup_records(spool_source(spark, spool))
     run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
@@ -337,11 +338,13 @@ def readings_per_minute_stream(
     The watermark trails the largest record time by ``delay``; a window is
     appended when the watermark passes its end, and records older than the
     watermark are dropped as late. Copies are removed within the same watermark,
-    so no record counts twice.
+    so no record counts twice. The table's own files are streamed, all that are there
+    in one micro-batch: their order says nothing about time, and smaller batches
+    would drop the records of files that come late.
     """
-    work, spool = _replay(spark, data_dir, "per-minute-stream")
+    work = new_work_dir(spark, "per-minute-stream")
     counts = (
-        spool_source(spark, spool)
+        stream_records(spark, data_dir)
         .withWatermark("timestamp", delay)
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
         .groupBy("topic", F.window("timestamp", "1 minute"))
