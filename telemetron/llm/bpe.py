@@ -18,6 +18,7 @@ from functools import cached_property, lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{
 #: Whole words with the punctuation around them. Every end of a word ends a piece.
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Entries of each of a worker's caches; a full cache starts afresh.
-CACHED = 150_000
+CACHED = 250_000
 
 
 class Vocabulary:
@@ -39,9 +40,11 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self._fits: dict[tuple, bool] = {}
+        #: What ``fits`` has answered.
+        self.known: dict[tuple, bool] = {}
         self._halves: dict[int, list[int]] = {}
         self._words: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     @cached_property
     def places(self) -> ahocorasick.Automaton:
@@ -74,11 +77,11 @@ class Vocabulary:
 
     def fits(self, before: int | None, token: int) -> bool:
         """Whether the two tokens' bytes together (or the token's alone) encode to just them."""
-        known = self._fits.get((before, token))
+        known = self.known.get((before, token))
         if known is None:
-            if len(self._fits) >= CACHED:
-                self._fits.clear()
-            known = self._fits[before, token] = len(self.halves(token)) < 3 and (before is None or self._apart(before, token))
+            if len(self.known) >= CACHED:
+                self.known.clear()
+            known = self.known[before, token] = len(self.halves(token)) < 3 and (before is None or self._apart(before, token))
         return known
 
     def _apart(self, left: int, right: int) -> bool:
@@ -106,18 +109,43 @@ class Vocabulary:
             if ids is None:
                 if len(words) >= CACHED:
                     words.clear()
-                each = [self.piece(p.encode()) for p in _pieces().findall(word)]
-                ids = words[word] = array("i", [i for ids in each for i in ids]).tobytes()
+                ids = words[word] = b"".join(map(self._written, _pieces().findall(word)))
             found.append(ids)
         return np.frombuffer(b"".join(found), np.intc)
 
+    def _written(self, piece: str) -> bytes:
+        """The ids of a piece; new words often differ from known ones in punctuation alone."""
+        ids = self._pieces.get(piece)
+        if ids is None:
+            if len(self._pieces) >= CACHED:
+                self._pieces.clear()
+            ids = self._pieces[piece] = array("i", self.piece(piece.encode())).tobytes()
+        return ids
+
     def piece(self, data: bytes) -> list[int]:
         """The ids of one piece; a piece that is a token as it stands is that token."""
         whole = self.ranks.get(data)
         return [whole] if whole is not None else Prefixes(self, data).ids()
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    @cached_property
+    def by_rank(self) -> pa.Array:
+        """The tokens in the order of their ranks; ranks without a token are null."""
+        return pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.large_binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; null for a null list.
+
+        The tokens of all lists follow each other in one buffer, so a list's bytes are
+        what lies between its first and its last token.
+        """
+        tokens = self.by_rank.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("an id has no token in the vocabulary")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        _, offsets, data = tokens.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[ends] if len(tokens) else ends
+        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
+        return pc.if_else(ids.is_valid(), whole, None).cast(pa.binary())
 
 
 class Prefixes:
@@ -155,13 +183,17 @@ class Prefixes:
 
     def _next(self) -> Iterator[int]:
         """The last token of each prefix longer than those known, while the caller adds them to ``last``."""
-        fits, last, end = self.vocabulary.fits, self.last, len(self.last)
+        known, fits = self.vocabulary.known, self.vocabulary.fits
+        last, end = self.last, len(self.last)
         # Tokens come by their end, and a new prefix's token may begin before it.
         begin = max(0, end - self.vocabulary.longest)
         for at, (length, token) in self.vocabulary.places.iter(self.data.decode("latin-1"), begin):
-            if at + 1 == end and fits(last[end - length], token):
-                yield token
-                end += 1
+            if at + 1 == end:
+                before = last[end - length]
+                fit = known.get((before, token))
+                if fit or (fit is None and fits(before, token)):
+                    yield token
+                    end += 1
         if end <= len(self.data):
             raise ValueError(f"no token ends at byte {end}; the vocabulary lacks single bytes")
 
@@ -214,9 +246,7 @@ def decode_documents(encoded: DataFrame, rank_file: str, ids_col: str = "ids", t
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines.value)
         for batch in batches:
-            # One text's ids at a time: as Python numbers they take ten times their space.
-            data = [words.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(len(names) - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(data, pa.binary())], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], words.decode(batch.column(len(names) - 1))], names=names)
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
     return rows.mapInArrow(decoded, ", ".join([*kinds, f"`{to}` binary"]))

@@ -4,6 +4,7 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -34,7 +35,9 @@ def test_equals_the_library(both, parts):
     text = "".join(parts)
     ids = both[0].encode(text).tolist()
     assert ids == both[1].encode_ordinary(text)
-    assert both[0].decode(ids) == text.encode()
+    lists = pa.array([None, ids, [], ids], pa.list_(pa.int32()))
+    assert both[0].decode(lists).to_pylist() == [None, text.encode(), b"", text.encode()]
+    assert both[0].decode(lists.slice(2)).to_pylist() == [b"", text.encode()]
 
 
 def test_appends_and_edits(both):
