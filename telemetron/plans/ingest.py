@@ -159,6 +159,8 @@ def ingest_batch(
                 rows = rows.join(
                     existing.where(_at_or_after(rows)).select(*order), order, "left_anti"
                 )
+                # Numbering reads the rows twice; the join runs once.
+                rows = checkpoint_frame(rows, "new-rows")
         base = target.id_base(spark, batch_id)
         written = Observation(f"written-{topic}-{batch_id}")
         with_ids = assign_row_ids(rows, base, order).observe(
@@ -196,14 +198,14 @@ def ingest_restart(
     if done is not None:
         log = log.unionByName(done.select(*offset_log.columns))
     resume = resume_offsets(log, topic)
-    todo = pending_records(records.where(F.col("topic") == topic), resume)
+    # Where the batch ends is fixed first: records that arrive meanwhile are left to the next one.
+    of_topic = records.where(F.col("topic") == topic)
+    ends = of_topic.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    ends = checkpoint_frame(ends, "ends")
+    todo = pending_records(of_topic, resume).join(ends, "partition").where("offset < next_offset").drop("next_offset")
     report = ingest_batch(spark, todo, topic, target, quarantine, batch_id)
-    next_offsets = (
-        records.where(F.col("topic") == topic)
-        .groupBy("partition")
-        .agg((F.max("offset") + 1).alias("next_offset"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("partition").cast("string"), "next_offset"))).alias("m"))
-    )
+    entries = F.collect_list(F.struct(F.col("partition").cast("string"), "next_offset"))
+    next_offsets = ends.agg(F.map_from_entries(entries).alias("m"))
     # The entry outranks every batch already in the log.
     last_batch = log.agg(F.max("batch_id")).first()[0]
     entry = next_offsets.select(
