@@ -3,7 +3,8 @@
 A notice's shingles of five words are known in advance. In a text, only positions
 whose shingle belongs to some notice matter: nothing else can raise a window's
 likeness to a notice. Windows that overlap by half are as long as two notices of
-their size class, so a notice lies wholly in one of them. A window and a notice
+their size class, so a notice lies wholly in one of them; they hold the shingles of
+that class only. A window and a notice
 that share a band (a smallest hash under one of several orders) are candidates,
 and counting the notice's own shingles decides.
 
@@ -15,35 +16,16 @@ window with nothing but the notice can't be missed.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetron.llm.notices import NOTICES
+
 SHINGLE = 5
 BANDS = 40
 
-#: Names and wordings of license notices.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "MIT permission notice": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction"
-    ),
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 file header": (
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
-    ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL file header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation"
-    ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD redistribution notice": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"
-    ),
-}
-
 
 def shingles(text: Column) -> Column:
     """Hashes of all runs of five words; words are letters and digits in lower case."""
@@ -58,45 +40,60 @@ def shingles(text: Column) -> Column:
     return F.flatten(F.transform(F.array(words), hashed))
 
 
+def _explained(held: dict[int, set[int]], similarity: float) -> list[tuple[int, list[tuple[int, float]]]]:
+    """For each wording the others that hold at least ``similarity`` of its shingles, with that share."""
+    holders = defaultdict(list)
+    for wording, parts in held.items():
+        for part in parts:
+            holders[part].append(wording)
+    found = []
+    for wording, parts in held.items():
+        common = Counter(other for part in parts for other in holders[part] if other != wording)
+        shares = [(other, n / len(parts)) for other, n in common.items() if n / len(parts) >= similarity]
+        found.append((wording, shares))
+    return found
+
+
 def find_licenses(
     docs: DataFrame,
-    notices: dict[str, str] = NOTICES,
+    notices: dict[str, list[str]] = NOTICES,
     similarity: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """``(id, license, first_word, last_word, contained)`` for every notice found in a whole text.
 
-    ``contained`` is the share of the notice's shingles that a window holds, at least
-    ``similarity``; the words are those of the window's first and last shingle of the
-    notice, counted from 0, for the first best window. Notices need five words. Null
-    and empty texts hold none. Rows that repeat an id are taken together as one text's
-    copies, so they give one row per notice.
+    ``notices`` gives each notice's wordings; the best one counts. ``contained`` is the
+    share of the wording's shingles that a window holds, at least ``similarity``; the
+    words are those of the window's first and last shingle of the wording, counted from
+    0, for the first best window. Wordings need five words. Null and empty texts hold
+    none. Rows that repeat an id are taken together as one text's copies, so they give
+    one row per notice.
+
+    Some licenses share most of their words, and long notices hold short ones. A notice
+    is left out where a better or longer one at the same place has all that was found of it.
     """
     spark = docs.sparkSession
     hashed = shingles(F.col("text"))
-    known = spark.createDataFrame(list(notices.items()), "license string, text string")
-    known = known.select("license", F.explode(F.array_distinct(hashed)).alias("shingle"))
-    known = spark.createDataFrame(known.collect(), known.schema)  # a few hundred rows, whatever the corpus
-    sizes = known.groupBy("license").agg(F.count("*").alias("length"))
-    # The least power of two that holds the notice.
-    sizes = sizes.withColumn("span", F.pow(2, F.ceil(F.log2("length"))).cast("int"))
-    spans = sorted({r["span"] for r in sizes.collect()})
-    every = {r["shingle"] for r in known.select("shingle").collect()}
-    vocabulary = F.expr("array(" + ", ".join(f"{shingle}L" for shingle in sorted(every)) + ")")
+    wordings = [(license, text) for license, texts in notices.items() for text in texts]
+    known = spark.createDataFrame([(i, *w) for i, w in enumerate(wordings)], "wording int, license string, text string")
+    known = known.select("wording", "license", F.array_distinct(hashed).alias("shingles")).where(F.size("shingles") > 0)
+    # The least power of two that holds the wording.
+    span = F.pow(2, F.ceil(F.log2(F.size("shingles")))).cast("int").alias("span")
+    parts = known.select("wording", "license", F.size("shingles").alias("length"), span, "shingles").collect()
+    explained = spark.createDataFrame(
+        _explained({r["wording"]: set(r["shingles"]) for r in parts}, similarity),
+        "wording int, others array<struct<wording: int, share: double>>",
+    )
+    # Some ten thousand rows, whatever the corpus.
+    known = spark.createDataFrame(parts, "wording int, license string, length int, span int, shingles array<bigint>")
+    known = known.select("wording", "license", "length", "span", F.explode("shingles").alias("shingle"))
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.select("id", hashed.alias("shingles"))
-    rows = rows.where(F.arrays_overlap("shingles", vocabulary)).select("id", F.posexplode("shingles").alias("at", "shingle"))
-    rows = rows.join(F.broadcast(known.select("shingle").distinct()), "shingle")
-    windows = F.array(
-        *[
-            F.struct(F.lit(span).alias("span"), (F.floor(F.col("at") / span) - back).alias("window"))
-            for span in spans
-            for back in (0, 1)
-        ]
-    )
-    rows = rows.select("id", "at", "shingle", F.explode(windows).alias("w")).select("id", "at", "shingle", "w.*")
+    rows = rows.select("id", F.posexplode(hashed).alias("at", "shingle"))
+    rows = rows.join(F.broadcast(known.select("shingle", "span").distinct()), "shingle")
+    window = F.floor(F.col("at") / F.col("span"))
+    rows = rows.select("id", "at", "shingle", "span", F.explode(F.array(window, window - 1)).alias("window"))
 
     def bands(frame: DataFrame, *key: str) -> DataFrame:
         least = [F.expr(f"min(xxhash64(shingle, {band})) AS band{band}") for band in range(BANDS)]
@@ -104,17 +101,29 @@ def find_licenses(
         return frame.groupBy(*key).agg(*least).select(*key, F.explode(listed).alias("b")).select(*key, "b.*")
 
     place = ["id", "span", "window"]
-    of_notice = bands(known.join(sizes, "license"), "license", "span", "length")
-    paired = bands(rows, *place).join(F.broadcast(of_notice), ["span", "band", "value"])
-    paired = paired.select(*place, "license", "length").distinct()
-    held = rows.join(paired, place).join(F.broadcast(known), ["license", "shingle"])
-    held = held.groupBy(*place, "license", "length").agg(
+    of_wording = bands(known, "wording", "license", "span", "length")
+    paired = bands(rows, *place).join(F.broadcast(of_wording), ["span", "band", "value"])
+    paired = paired.select(*place, "wording", "license", "length").distinct()
+    held = rows.join(paired, place).join(F.broadcast(known.select("wording", "shingle")), ["wording", "shingle"])
+    held = held.groupBy(*place, "wording", "license", "length").agg(
         (F.count_distinct("shingle") / F.first("length")).alias("contained"),
         F.min("at").alias("first_word"),
         (F.max("at") + SHINGLE - 1).alias("last_word"),
     )
-    best = F.min(F.struct(-F.col("contained"), "first_word", "last_word")).alias("best")
+    best = F.min(F.struct((-F.col("contained")).alias("missed"), "first_word", "last_word", (-F.col("length")).alias("shorter"), "wording")).alias("best")
     found = held.where(F.col("contained") >= similarity).groupBy("id", "license").agg(best)
-    return found.select(
-        "id", "license", "best.first_word", "best.last_word", (-F.col("best")["col1"]).alias("contained")
-    )
+    found = found.select("id", "license", "best.*").join(F.broadcast(explained), "wording")
+    fields = ["license", "first_word", "last_word", "missed", "shorter", "wording", "others"]
+    found = found.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("all"))
+
+    def told_by_other(one: Column) -> Column:
+        def tells(other: Column) -> Column:
+            better = F.struct(other["missed"], other["shorter"], other["wording"]) < F.struct(one["missed"], one["shorter"], one["wording"])
+            meet = (other["first_word"] <= one["last_word"]) & (one["first_word"] <= other["last_word"])
+            has_all = F.exists(one["others"], lambda o: (o["wording"] == other["wording"]) & (o["share"] >= -one["missed"]))
+            return better & meet & has_all
+
+        return F.exists("all", tells)
+
+    found = found.select("id", F.explode(F.filter("all", lambda one: ~told_by_other(one))).alias("one"))
+    return found.select("id", "one.license", "one.first_word", "one.last_word", (-F.col("one.missed")).alias("contained"))

@@ -3,7 +3,16 @@
 import random
 import re
 
-from telemetron.llm.license_scan import NOTICES, find_licenses
+from telemetron.llm.license_scan import find_licenses
+from telemetron.llm.notices import NOTICES as ALL
+
+NOTICES = {
+    name: ALL[name][0]
+    for name in (
+        "MIT", "MIT permission notice", "Apache-2.0", "Apache-2.0 file header", "GPL-3.0",
+        "GPL file header", "CC-BY-NC-4.0", "BSD redistribution notice",
+    )
+}
 
 
 def parts(text):
@@ -24,7 +33,7 @@ def test_notices_in_texts(spark):
     rows += [(5000, " ".join(long)), (5000, " ".join(long)), (5001, " ".join(long[:12]) + filler(20)), (5002, "\n".join(NOTICES.values()) * 20)]
     want |= {(5000, "GPL file header"), *((5002, name) for name in NOTICES)}
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as id", "2 as shingle", "3 as words")
-    found = find_licenses(docs).collect()
+    found = find_licenses(docs, {name: [text] for name, text in NOTICES.items()}).collect()
     assert {(r.id, r.license) for r in found} == want and len(found) == len(want)
     texts = dict(rows)
     for r in found:
@@ -32,3 +41,28 @@ def test_notices_in_texts(spark):
         held = notice & set(parts(texts[r.id])[r.first_word : r.last_word - 3])
         assert abs(len(held) / len(notice) - r.contained) < 1e-9 and r.contained >= 0.8
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_common_licenses(spark):
+    said = {
+        "This package is licensed under the MIT License": {"MIT"},
+        "It is distributed under the terms of the GNU Lesser General Public License v2.1 or later": {"LGPL-2.1"},
+        "released under the GNU Affero General Public License, version 3": {"AGPL-3.0"},
+        "Licensed under the GNU General Public License": {"GPL"},
+        "subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        "The code is available under the ISC license": {"ISC"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        "SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "The MIT license and the GNU General Public License version 3 differ": set(),
+    }
+    rows = [(text, f"Some words before. {text}. And some after it.") for text in said]
+    texts = {name: wordings[0] for name, wordings in ALL.items() if name.endswith(" text")}
+    rows += [(name, f"Copyright of somebody\n{text}\nmore words") for name, text in texts.items()]
+    rows.append(("both", texts["AGPL-3.0 text"] + texts["GPL-3.0 text"] + texts["MIT text"]))
+    found = {text: set() for text, _ in rows}
+    for r in find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        found[r.id].add(r.license)
+    assert {text: found[text] for text in said} == said
+    for name in texts:
+        assert {x for x in found[name] if x.endswith(" text")} == {name}
+    assert {x for x in found["both"] if x.endswith(" text")} == {"AGPL-3.0 text", "GPL-3.0 text", "MIT text"}
