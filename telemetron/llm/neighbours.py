@@ -4,7 +4,8 @@ A pass hashes each vector to the signs of its products with random vectors and
 sorts by those signs, one after the other. Close vectors share long beginnings, so
 each vector is compared with a fixed number of followers only. Pairs that one pass
 keeps apart meet in another; the pairs of all passes together link vectors to
-components. Links never leave a component, so a last step counts each vector's
+components. Vectors with one label often point the same way, so signs are taken after
+subtracting the label's mean, and each label gets the passes that its size needs. Links never leave a component, so a last step counts each vector's
 links within its own, in parts small enough to spread over many tasks.
 """
 
@@ -20,7 +21,12 @@ from pyspark.sql import functions as F
 from telemetron.llm.components import connected_components, local_forest
 from telemetron.session import checkpoint_frame
 
+#: Passes of every label; more where ``MISSED`` asks for them.
 PASSES = 12
+#: Chance that all passes keep apart two vectors that are only just close enough.
+MISSED = 0.001
+#: No label gets more passes than this for each doubling of its size.
+PASSES_PER_DOUBLING = 6
 #: Followers that each vector is compared with in each pass.
 WINDOW = 24
 #: Signs of one pass.
@@ -44,23 +50,63 @@ def _by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, _unit(column.take(pa.array(at)))
 
 
-def _projected(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each row of ``(class, label, vector)`` once for each pass, with its signs as a number."""
+def _centred(vectors: DataFrame, passes: int, window: int, least: float) -> DataFrame:
+    """Adds ``centre``, the mean unit vector of a row's label, and the label's ``passes`` to ``(class, label, vector)``."""
+    kind = vectors.schema["label"].dataType.simpleString()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, unit in _by_length(batch.column(1)):
+                labels = batch.column(0).take(pa.array(at)).dictionary_encode()
+                codes = labels.indices.to_numpy()
+                order = np.argsort(codes, kind="stable")
+                starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+                sums = np.add.reduceat(unit[order], starts)
+                ends = pa.array(np.arange(len(sums) + 1, dtype=np.int32) * unit.shape[1])
+                sums = pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))
+                yield pa.RecordBatch.from_arrays([labels.dictionary, pa.array(np.bincount(codes)), sums], names=["label", "n", "sums"])
+
+    sums = vectors.select("label", "vector").mapInArrow(add_up, f"label {kind}, n long, sums array<double>")
+    sums = sums.select("label", "n", F.size("sums").alias("length"), F.posexplode("sums").alias("place", "value"))
+    means = sums.groupBy("label", "length", "place").agg(F.sum("n").alias("n"), (F.sum("value") / F.sum("n")).alias("mean"))
+    listed = F.array_sort(F.collect_list(F.struct("place", "mean")))["mean"].alias("centre")
+    centres = means.groupBy("label", "length").agg(F.max("n").alias("n"), F.sum(F.col("mean") ** 2).alias("shared"), listed)
+
+    # Two vectors at the limit agree in one sign with the chance ``same``; they meet when they agree in
+    # as many signs as it takes to split the label into windows.
+    cosine = 1 - (1 - least) / F.greatest(1 - F.col("shared"), F.lit(1e-9))
+    same = 1 - F.acos(F.greatest(cosine, F.lit(-1.0))) / np.pi
+    meet = F.pow(same, F.log2(F.greatest(F.col("n") / window, F.lit(1.0))))
+    needed = F.when(meet < 1, F.log(F.lit(MISSED)) / F.log1p(-meet)).otherwise(0)
+    needed = F.greatest(F.lit(passes), F.ceil(F.least(needed, PASSES_PER_DOUBLING * F.log2("n")))).cast("int")
+    centres = checkpoint_frame(centres.select(F.col("label").alias("its_label"), "length", "centre", needed.alias("passes")), "centres")
+    own = (F.col("label") == F.col("its_label")) & (F.size("vector") == F.col("length"))
+    return vectors.join(centres, own).select("class", "label", "vector", "centre", "passes")
+
+
+def _projected(vectors: DataFrame, seed: int) -> DataFrame:
+    """Each row of ``(class, label, vector, centre, passes)`` once for each pass, with its signs as a number."""
     kinds = {f.name: f.dataType.simpleString() for f in vectors.schema}
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = {}
+        powers = 1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64)
         for batch in batches:
-            signs = np.empty((len(batch), passes), np.int64)
+            passes = batch.column(4).to_numpy()
             for at, unit in _by_length(batch.column(2)):
-                random = np.random.default_rng(seed).normal(size=(unit.shape[1], passes * SIGNS))
-                bits = (unit @ random > 0).reshape(-1, passes, SIGNS)
-                signs[at] = bits @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
-            for i in range(passes):
-                number = pa.array(np.full(len(batch), i, np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [number, batch.column(1), pa.array(signs[:, i]), batch.column(0), batch.column(2)],
-                    names=["pass", "label", "signs", "class", "vector"],
-                )
+                size = unit.shape[1]
+                unit -= batch.column(3).take(pa.array(at)).flatten().to_numpy().reshape(-1, size)
+                for i in range(passes[at].max()):
+                    if (i, size) not in random:
+                        random[i, size] = np.random.default_rng([seed, i]).normal(size=(size, SIGNS))
+                    some = passes[at] > i
+                    rows = batch.take(pa.array(at[some]))
+                    signs = (unit[some] @ random[i, size] > 0) @ powers
+                    number = pa.array(np.full(len(rows), i, np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [number, rows.column(1), pa.array(signs), rows.column(0), rows.column(2)],
+                        names=["pass", "label", "signs", "class", "vector"],
+                    )
 
     return vectors.mapInArrow(project, f"pass int, label {kinds['label']}, signs long, class long, vector {kinds['vector']}")
 
@@ -69,7 +115,7 @@ def _close_neighbours(vectors: DataFrame, passes: int, window: int, least: float
     """Links ``(a, b)`` between classes that some pass brings within a window of each other."""
     order = ["pass", "label", "signs", "class"]
     # The last column spreads vectors with equal signs over several tasks.
-    rows = _projected(vectors, passes, seed).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = _projected(_centred(vectors, passes, window, least), seed).repartitionByRange(*order).sortWithinPartitions(*order)
     group = F.xxhash64("pass", "label", F.size("vector")).alias("group")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +208,10 @@ def embedding_components(
     vectors of different lengths. Equal vectors are compared once and count as often
     as they occur. A null id is passed over as ``component_id`` where it can be.
 
-    Components may miss links that no pass finds. The chance is small where a vector
-    shares the first ``log2(n / window)`` signs with its neighbour in some pass, ``n``
-    being the vectors with its label; raise ``passes`` for many more of them.
+    Components may miss links that no pass finds. Each label gets ``passes`` or more, so
+    that about one in a thousand links at the limit is missed, fewer of closer ones. Labels
+    whose vectors are nearly all that close would need more passes than they get; there
+    other links mostly join the two.
     """
     vector = F.col(vector_col)
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))

@@ -45,3 +45,20 @@ def test_links_and_components(spark):
     want = sorted(map(str, plain(rows)))
     assert got == want
     assert embedding_components(vectors.limit(0)).count() == 0
+
+
+def test_pairs_in_a_large_crowded_label(spark):
+    rng = np.random.default_rng(5)
+    # Vectors with a usual cosine of 0.8, and a close partner for each of the first 1,000.
+    own = rng.normal(size=(40_000, 32))
+    own[:, 0] = 0
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    vectors = np.sqrt(0.2) * own
+    vectors[:, 0] = np.sqrt(0.8)
+    step = rng.normal(size=(1000, 32))
+    step -= (step * vectors[:1000]).sum(1, keepdims=True) * vectors[:1000]
+    partners = vectors[:1000] + 0.19 * step / np.linalg.norm(step, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([vectors, partners]))]
+    found = embedding_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    joined = found.where("id >= 40000 and component_id = id - 40000").count()
+    assert joined >= 990
