@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from telemetron.session import checkpoint_frame
 
-#: Blocks of each source; a target is met to within half a block.
+#: Blocks of each source; the smallest ones settle how closely a target is met.
 BLOCKS = 256
 
 
@@ -57,15 +57,36 @@ def _placed(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed:
 def draw_blocks(blocks: DataFrame, targets: DataFrame, most: float, shards: int, seed: int) -> DataFrame:
     """``(source, block, copy, shard)`` for each block drawn, from ``(source, block, size)`` and the targets.
 
-    A source's blocks come in random order, all of them once before any comes
-    again. A block is drawn while more than half of it lies below the target.
+    All of a source's blocks are drawn as often as they fit into its target. For what is
+    then left, blocks more than twice as large as usual come first, largest first, and
+    the others in random order. One that would exceed the target is passed over, unless
+    all blocks after it would leave a larger gap.
     """
     goals = targets.select(F.col("source").alias("its_source"), "target")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(-int(-most // 1) - 1))).alias("copy")
-    rows = blocks.join(goals, F.col("source").eqNullSafe(F.col("its_source"))).select("source", "block", "size", "target", copies)
-    order = Window.partitionBy("source").orderBy("copy", F.xxhash64("source", "block", F.lit(seed)), "block")
-    reached = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    node = rows.withColumn("reached", reached).where("reached < target").select("source", "block", "copy", F.lit(0).alias("shard"))
+    rows = blocks.join(goals, F.col("source").eqNullSafe(F.col("its_source"))).select("source", "block", "size", "target")
+    usual = F.avg("size").over(Window.partitionBy("source"))
+    large = F.when(F.col("size") > 2 * usual, -F.col("size")).otherwise(F.lit(0)).alias("large")
+    place = F.xxhash64("source", "block", F.lit(seed)).alias("place")
+    rows = rows.select("source", "target", "size", F.struct(large, place, "block", "size").alias("one"))
+    total = F.sum("size").alias("total")
+    rows = rows.groupBy("source").agg(F.first("target").alias("target"), total, F.array_sort(F.collect_list("one")).alias("all"))
+    rows = rows.where("total > 0").withColumn("rounds", F.least(F.floor(F.col("target") / F.col("total")), F.lit(-int(-most // 1))).cast("int"))
+    gap = F.col("target") - F.col("rounds") * F.col("total")
+
+    def draw(state: Column, one: Column) -> Column:
+        after = state["after"] - one["size"]
+        over = one["size"] - state["gap"]
+        drawn = (state["gap"] > 0) & ((over <= 0) | (over < state["gap"] - after))
+        return F.struct(
+            F.when(drawn, -over).otherwise(state["gap"]).alias("gap"),
+            after.alias("after"),
+            F.when(drawn, F.concat(state["drawn"], F.array(one["block"]))).otherwise(state["drawn"]).alias("drawn"),
+        )
+
+    start = F.struct(gap.cast("double").alias("gap"), F.col("total").alias("after"), F.array().cast("array<int>").alias("drawn"))
+    last = F.aggregate("all", start, draw)["drawn"]
+    copies = F.transform(F.sequence(F.lit(0), F.col("rounds")), lambda copy: F.struct(copy.alias("copy"), F.when(copy < F.col("rounds"), F.col("all")["block"]).otherwise(last).alias("blocks")))
+    node = rows.select("source", F.explode(copies).alias("c")).select("source", F.explode("c.blocks").alias("block"), "c.copy", F.lit(0).alias("shard"))
     for level in range((shards - 1).bit_length()):
         within = Window.partitionBy("shard")
         place = F.row_number().over(within.orderBy(F.xxhash64("source", "block", "copy", F.lit(seed + level + 1)), "source", "block", "copy"))

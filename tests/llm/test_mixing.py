@@ -56,6 +56,16 @@ def test_taken_words_meet_the_targets(docs):
     assert sorted(map(str, rows)) == sorted(map(str, taken_words(docs).collect()))
 
 
+def test_one_very_long_document(spark):
+    # The long document is 2,000 of its source's 10,000 words; the others can settle any target.
+    rows = [(i, "w " * (2000 if i == 0 else 10), "a") for i in range(801)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        for amount in (0.1, 0.5, 0.9, 1.5):
+            found = taken_words(docs, seed=seed, amount=amount).groupBy("target").sum("taken").first()
+            assert abs(found[1] - found[0]) <= 50
+
+
 def test_documents_of_the_mix(docs):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
