@@ -68,7 +68,7 @@ def find_licenses(
     words are those of the window's first and last shingle of the wording, counted from
     0, for the first best window. Wordings need five words. Null and empty texts hold
     none. Rows that repeat an id are taken together as one text's copies, so they give
-    one row per notice.
+    one row per notice; so are all rows with a null id.
 
     Some licenses share most of their words, and long notices hold short ones. A notice
     is left out where a better or longer one at the same place has all that was found of it.
@@ -104,7 +104,9 @@ def find_licenses(
     of_wording = bands(known, "wording", "license", "span", "length")
     paired = bands(rows, *place).join(F.broadcast(of_wording), ["span", "band", "value"])
     paired = paired.select(*place, "wording", "license", "length").distinct()
-    held = rows.join(paired, place).join(F.broadcast(known.select("wording", "shingle")), ["wording", "shingle"])
+    theirs = paired.withColumnsRenamed({c: f"its_{c}" for c in place})
+    same = F.col("id").eqNullSafe(F.col("its_id")) & (F.col("span") == F.col("its_span")) & (F.col("window") == F.col("its_window"))
+    held = rows.join(theirs, same).join(F.broadcast(known.select("wording", "shingle")), ["wording", "shingle"])
     held = held.groupBy(*place, "wording", "license", "length").agg(
         (F.count_distinct("shingle") / F.first("length")).alias("contained"),
         F.min("at").alias("first_word"),

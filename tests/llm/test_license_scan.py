@@ -59,6 +59,7 @@ def test_common_licenses(spark):
     texts = {name: wordings[0] for name, wordings in ALL.items() if name.endswith(" text")}
     rows += [(name, f"Copyright of somebody\n{text}\nmore words") for name, text in texts.items()]
     rows.append(("both", texts["AGPL-3.0 text"] + texts["GPL-3.0 text"] + texts["MIT text"]))
+    rows += [(None, "licensed under the MIT License"), (None, "no notice")]
     found = {text: set() for text, _ in rows}
     for r in find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect():
         found[r.id].add(r.license)
@@ -66,3 +67,4 @@ def test_common_licenses(spark):
     for name in texts:
         assert {x for x in found[name] if x.endswith(" text")} == {name}
     assert {x for x in found["both"] if x.endswith(" text")} == {"AGPL-3.0 text", "GPL-3.0 text", "MIT text"}
+    assert found[None] == {"MIT"}
