@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from telemetron.llm import (
     bpe,
+    divergence,
     exact,
+    fill_middle,
     license_scan,
+    line_rules,
     mixing,
     neighbours,
     quality,
@@ -121,3 +124,30 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of embeddings with equal labels and a cosine of 0.98 or more."""
     return neighbours.embedding_components(table(spark, folder, "embeddings"), least=0.98).withColumnRenamed("id", "vec_id")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents cut at two line breaks with their parts rearranged: lengths and digests of output and restored text."""
+    found = fill_middle.fill_in_middle(table(spark, folder, "documents"), unit="line", seed=7, percent=100, suffix_first=50)
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def apply_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules once lines that their source repeats are taken out."""
+    found = line_rules.apply_line_rules(table(spark, folder, "documents"), host_col="source")
+    removed = F.size("removed").cast("long").alias("n_removed_lines")
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        removed, F.col("removed_words").alias("n_removed_words"),
+    )
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the term frequencies of the sources of each language lie apart, and by which terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
