@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Six pairs of hex digits, all separated by ':' or all by '-', any case.
-_ADDRESS_ANY = r"^(?i)([0-9a-f]{2}(:[0-9a-f]{2}){5}|[0-9a-f]{2}(-[0-9a-f]{2}){5})$"
+_ADDRESS_ANY = r"^(?i)([0-9a-f]{2}(:[0-9a-f]{2}){5}|[0-9a-f]{2}(-[0-9a-f]{2}){5})\z"
 # Canonical form: upper-case hex pairs separated by ':'.
-_ADDRESS_CANONICAL = r"^[0-9A-F]{2}(:[0-9A-F]{2}){5}$"
+_ADDRESS_CANONICAL = r"^[0-9A-F]{2}(:[0-9A-F]{2}){5}\z"
 
 
 def is_address(mac: Column) -> Column:

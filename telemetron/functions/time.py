@@ -13,11 +13,11 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # yyyy-MM-ddTHH:mm:ss followed by a fraction of 1 to 9 digits, no zone.
-_ISO_LOCAL_FRACTION = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})\.(\d{1,9})$"
+_ISO_LOCAL_FRACTION = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})\.(\d{1,9})\z"
 # The same with an optional fraction and a trailing Z.
-_ISO_ZULU = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z$"
+_ISO_ZULU = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z\z"
 # yyyy-MM-dd HH:mm:ss with an optional fraction, no zone.
-_WALL_TIME = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?$"
+_WALL_TIME = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?\z"
 
 
 def utc_date(ts: Column) -> Column:

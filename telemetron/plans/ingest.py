@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from telemetron.memory import OffsetMemory
 from telemetron.operators.ids import assign_row_ids
 from telemetron.operators.ingest import row_items
 from telemetron.operators.offsets import pending_records, resume_offsets
@@ -166,13 +167,15 @@ def ingest_batch(
         with_ids = assign_row_ids(rows, base, order).observe(
             written, F.count("*").alias("n"), F.max("mbr_no").alias("last")
         )
-        target.write_batch(spark, with_ids, batch_id)
+
+        def ids() -> tuple[int, int]:
+            return base, written.get["last"] or base
+
+        target.write_batch(spark, with_ids, batch_id, ids)
     finally:
         if records_unique:
             staged.unpersist()
     n = int(written.get["n"])
-    last = written.get["last"]
-    target.mark_last_id(spark, batch_id, int(last) if last is not None else base)
     return IngestReport(batch_id, topic, statuses, n, base + 1 if n else None)
 
 
@@ -185,13 +188,15 @@ def ingest_restart(
     quarantine: AppendTable,
     progress: AppendTable,
     batch_id: int,
+    memory: OffsetMemory | None = None,
 ) -> IngestReport:
     """Resume a stopped storage query from its offset log.
 
     Partitions resume at the offset of their last committed batch (uncommitted
     batches are redone; partitions without one start from the beginning). After
     the write a committed progress entry is appended, so a second restart finds
-    nothing left to store.
+    nothing left to store. Where the stopped queries kept a ``memory`` of stored
+    offsets, copies of what it holds are left out, and what is stored is added.
     """
     log = offset_log
     done = progress.read(spark)
@@ -203,7 +208,11 @@ def ingest_restart(
     ends = of_topic.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
     ends = checkpoint_frame(ends, "ends")
     todo = pending_records(of_topic, resume).join(ends, "partition").where("offset < next_offset").drop("next_offset")
+    if memory is not None:
+        todo = memory.unseen(todo, batch_id)
     report = ingest_batch(spark, todo, topic, target, quarantine, batch_id)
+    if memory is not None:
+        memory.remember(todo, batch_id)
     entries = F.collect_list(F.struct(F.col("partition").cast("string"), "next_offset"))
     next_offsets = ends.agg(F.map_from_entries(entries).alias("m"))
     # The entry outranks every batch already in the log.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from telemetron.operators import store as sto
 from telemetron.operators.dumps import first_dump_envelopes
 from telemetron.plans.ingest import ingest_batch, ingest_restart
-from telemetron.plans.maintenance import land_raw_archive, replace_table
+from telemetron.plans.maintenance import land_raw_archive, read_archive, replace_table
 from telemetron.schemas import BLE_TOPIC, PLC_TOPIC, RECORD_KEY
 from telemetron.session import new_work_dir
 from telemetron.sinks import AppendTable
@@ -135,7 +135,7 @@ def raw_archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir)
     for _ in range(2):
         land_raw_archive(records, archive)
-    return spark.read.parquet(archive).select(
+    return read_archive(spark, archive).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "day"
     )
 

@@ -6,32 +6,42 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from telemetron.functions.time import utc_date
-from telemetron.schemas import ENVELOPE_COLUMNS, RECORD_KEY
+from telemetron.schemas import ENVELOPE, ENVELOPE_COLUMNS, RECORD_KEY
 from telemetron.sinks import hadoop_fs, commit_folder
 
 CURRENT = "_CURRENT"
-#: Tasks that share the records of one topic and day.
-FILES_PER_DAY = 16
+#: Offsets of a broker partition that one task and file of the archive take at most.
+OFFSETS_PER_FILE = 1_000_000
+# Batch names are text, also where they look like numbers.
+_ARCHIVE = StructType([*ENVELOPE, StructField("day", DateType()), StructField("batch", StringType())])
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    return spark.read.schema(_ARCHIVE).parquet(archive)
 
 
 def land_raw_archive(records: DataFrame, archive: str, batch: str = "0") -> None:
     """Write each distinct record once into ``archive``, by topic, UTC day and batch.
 
     Landing a batch again replaces its own folders only, so other batches of the same
-    day stay. Records that another batch has landed already are left out.
+    day stay. Records that another batch has landed already are left out; copies have
+    equal times, so only the days being landed are searched for them.
     """
     spark = records.sparkSession
-    rows = records.select(*ENVELOPE_COLUMNS).distinct()
+    rows = records.select(*ENVELOPE_COLUMNS).distinct().withColumn("day", utc_date(F.col("timestamp")))
     fs, path = hadoop_fs(spark, archive)
     if fs.exists(path):
-        landed = spark.read.parquet(archive).where(F.col("batch") != batch)
-        rows = rows.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(*ENVELOPE_COLUMNS)
-    rows = rows.withColumn("day", utc_date(F.col("timestamp"))).withColumn("batch", F.lit(batch))
-    # A hot day of a hot topic goes to several tasks, and each task writes to few folders.
+        days = [r[0] for r in records.select(utc_date(F.col("timestamp"))).distinct().collect()]
+        landed = read_archive(spark, archive).where(F.col("day").isin(days) & (F.col("batch") != batch))
+        rows = rows.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(*ENVELOPE_COLUMNS, "day")
+    # A busy day goes to as many tasks as its records need.
+    part = F.floor(F.col("offset") / OFFSETS_PER_FILE)
     (
-        rows.repartition("topic", "day", F.pmod(F.col("offset"), F.lit(FILES_PER_DAY)))
+        rows.withColumn("batch", F.lit(batch))
+        .repartition("topic", "day", "partition", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "day", "batch")

@@ -15,7 +15,7 @@ transaction.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,67 +89,47 @@ class AppendTable:
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(self.batch_path(batch_id))
 
-    def _id_mark(self, spark: SparkSession, kind: str, batch_id: int) -> int | None:
-        """The value of one id marker, found by name without listing the folder."""
-        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{self._batch(batch_id)}-*")
-        found = fs.globStatus(p)
-        if not found:
-            return None
-        return int(found[0].getPath().getName().rsplit("-", 1)[1])
-
-    def _last_mark_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        """The last id of all earlier batches and other jobs (lists the markers)."""
-        fs, p = hadoop_fs(spark, f"{self.path}/_ids/next-*")
-        marks = []
+    def _reserved(self, spark: SparkSession) -> dict[str, tuple[int, int]]:
+        """The ids set aside for each batch of every job: the one before its first, and its last."""
+        fs, p = hadoop_fs(spark, f"{self.path}/_ids/*")
+        ranges = {}
         for status in fs.globStatus(p) or []:
-            batch, value = status.getPath().getName().removeprefix("next-").rsplit("-", 1)
-            job, _, number = batch.rpartition("@")
-            if job != self.job or int(number) < batch_id:
-                marks.append(int(value))
-        return max(marks, default=None)
-
-    def _mark(self, spark: SparkSession, kind: str, batch_id: int, value: int) -> None:
-        fs, p = hadoop_fs(spark, f"{self.path}/_ids/{kind}-{self._batch(batch_id)}-{value}")
-        fs.create(p, True).close()
+            batch, base, last = status.getPath().getName().rsplit("-", 2)
+            ranges[batch] = int(base), int(last)
+        return ranges
 
     def id_base(self, spark: SparkSession, batch_id: int, id_column: str = "mbr_no") -> int:
-        """Largest id before batch ``batch_id``, like a database sequence's position.
+        """The id before the first one of batch ``batch_id``, like a database sequence's position.
 
-        The first run of a batch records its base as an empty marker file in
-        ``<path>/_ids``; a replay reads it back, so every row gets the same id
-        again. A new batch starts after the last id of the batch before it,
-        found by name for consecutive batch ids (as a stream numbers them), so
-        the table is scanned for its largest id only once.
+        A batch that is run again gets the ids set aside for it; a new one starts after
+        the last id of all batches of all jobs. The table itself is only scanned for
+        its largest id while no batch has numbered rows.
+        """
+        reserved = self._reserved(spark)
+        if self._batch(batch_id) in reserved:
+            return reserved[self._batch(batch_id)][0]
+        if reserved:
+            return max(last for _, last in reserved.values())
+        current = self.read(spark)
+        if current is None or id_column not in current.columns:
+            return 0
+        return int(current.agg(F.max(id_column)).first()[0] or 0)
+
+    def write_batch(
+        self, spark: SparkSession, rows: DataFrame, batch_id: int, ids: Callable[[], tuple[int, int]] | None = None
+    ) -> str:
+        """Write ``rows`` as batch ``batch_id`` in one commit.
+
+        ``ids`` is asked for the batch's ids (the one before the first, and the last) once
+        the rows are written. They are set aside before the commit, so no other batch
+        gets them even if this one stops in between.
         """
-        replay = self._id_mark(spark, "base", batch_id)
-        if replay is not None:
-            return replay
-        base = None
-        # Streams number batches consecutively; empty batches leave no marker,
-        # so look a few batches back by name before listing the markers.
-        # A named job can't: another one may have stored rows since.
-        for earlier in () if self.job else range(batch_id - 1, max(batch_id - 9, -1), -1):
-            base = self._id_mark(spark, "next", earlier)
-            if base is not None:
-                break
-        if base is None:
-            base = self._last_mark_before(spark, batch_id)
-        if base is None:
-            current = self.read(spark)
-            base = 0
-            if current is not None and id_column in current.columns:
-                base = current.agg(F.max(id_column)).first()[0] or 0
-        self._mark(spark, "base", batch_id, int(base))
-        return int(base)
-
-    def mark_last_id(self, spark: SparkSession, batch_id: int, last_id: int) -> None:
-        """Record the last id a committed batch used; the next batch starts after it."""
-        self._mark(spark, "next", batch_id, int(last_id))
-
-    def write_batch(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> str:
-        """Write ``rows`` as batch ``batch_id`` in one commit."""
         staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(staging)
+        if ids is not None:
+            base, last = ids()
+            fs, p = hadoop_fs(spark, f"{self.path}/_ids/{self._batch(batch_id)}-{base}-{last}")
+            fs.create(p, True).close()
         commit_folder(spark, staging, self.batch_path(batch_id))
         return self.batch_path(batch_id)
 

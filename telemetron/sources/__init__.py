@@ -1 +1 @@
-"""Record sources: stored tables, the broker, replay spools and dump files."""
+"""Record sources: stored tables, the broker and dump files."""

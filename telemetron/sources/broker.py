@@ -1,9 +1,8 @@
 """Broker records as a stream.
 
-In production the records come from Kafka. For backfills and tests the same
-envelope is replayed from a spool folder of Parquet files with a file stream
-source; both yield the seven envelope columns, so every transform downstream
-is the same.
+Backfills stream the files of a stored table instead
+(:func:`telemetron.sources.tables.stream_records`). Both yield the seven envelope
+columns, so every transform downstream is the same.
 """
 
 from __future__ import annotations
@@ -41,28 +40,3 @@ def kafka_source(
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(*ENVELOPE_COLUMNS)
-
-
-def spool_records(records: DataFrame, path: str, records_per_file: int) -> str:
-    """Write records as a replay spool: files of at most ``records_per_file`` rows.
-
-    Each read task writes its rows in order, so a file stream over the spool
-    replays the records in micro-batches of whole files. Records are copied
-    unchanged, redelivered copies included.
-    """
-    (
-        records.select(*ENVELOPE_COLUMNS)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", str(records_per_file))
-        .parquet(path)
-    )
-    return path
-
-
-def spool_source(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the records of a spool folder, ``files_per_trigger`` files per micro-batch."""
-    return (
-        spark.readStream.schema(ENVELOPE)
-        .option("maxFilesPerTrigger", str(files_per_trigger))
-        .parquet(path)
-    )

@@ -22,9 +22,16 @@ def read_records(spark: SparkSession, data_dir: str, name: str = "telemetry_reco
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
-def stream_records(spark: SparkSession, data_dir: str, name: str = "telemetry_records") -> DataFrame:
-    """The files of a table of broker records as a stream with the envelope schema."""
-    schema = read_table(spark, data_dir, name).schema
+def stream_records(
+    spark: SparkSession, data_dir: str, name: str = "telemetry_records", bytes_per_trigger: str | None = "1g"
+) -> DataFrame:
+    """The files of a table of broker records as a stream with the envelope schema.
+
+    A micro-batch takes whole files of up to ``bytes_per_trigger`` together, one at least.
+    """
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     # A stream's path must be a folder unless it is a pattern; this one fits files and folders.
-    df = spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
+    df = reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])

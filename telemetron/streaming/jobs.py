@@ -1,11 +1,9 @@
 """Streaming jobs over the record stream.
 
-The per-minute counts stream the files of ``telemetry_records`` themselves. Every
-other job replays them from a spool folder as a file stream (the same envelope a
-Kafka source yields), runs on a processing-time
-trigger until it has caught up, and returns what its sink holds afterwards.
-The latest-message table (one row per broker partition) is merged per
-micro-batch and written as a new table version in one commit; the device and
+Every job streams the files of ``telemetry_records``, a limited number of bytes in each
+micro-batch, on a processing-time trigger until it has caught up, and returns what its
+sink holds afterwards. The latest-message table (one row per broker partition) is merged
+per micro-batch and written as a new table version in one commit; the device and
 register tables are bucketed by key hash and only the buckets a micro-batch
 touches are rewritten. :func:`start_storage_query` runs the storage job over
 any record stream, such as the Kafka source.
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.functions.devices import normalize_device
+from telemetron.memory import OffsetMemory
 from telemetron.operators.formats import READING_COLUMNS, readings_from_parsed
 from telemetron.operators.offsets import pending_records, resume_offsets
 from telemetron.operators.plc import register_rows_with_time
@@ -28,27 +27,12 @@ from telemetron.plans.maintenance import read_current, replace_table
 from telemetron.schemas import BLE_TOPIC, PLC_TOPIC
 from telemetron.session import new_work_dir
 from telemetron.sinks import AppendTable, BucketedTable, hadoop_fs, path_exists
-from telemetron.sources.broker import spool_source
-from telemetron.sources.tables import read_records, read_table, stream_records
-from telemetron.streaming.runner import (
-    DEFAULT_TRIGGER,
-    dedup_records,
-    run_until_caught_up,
-    spool_for_replay,
-)
+from telemetron.sources.tables import read_table, stream_records
+from telemetron.streaming.runner import DEFAULT_TRIGGER, each_record_once, run_until_caught_up
 
 LATEST_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str, records: DataFrame | None = None):
-    """A fresh work folder and the records spooled into it for replay, in table order."""
-    work = new_work_dir(spark, name)
-    if records is None:
-        records = read_records(spark, data_dir)
-    spool = spool_for_replay(spark, records, f"{work}/spool")
-    return work, spool
-
-
 def _current_or_none(spark: SparkSession, root: str) -> DataFrame | None:
     return read_current(spark, root) if path_exists(spark, root) else None
 
@@ -119,23 +103,16 @@ def storage_batch_function(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Spark also runs batches without data to move the watermark on.
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
-        try:
-            lines = []
-            for topic in topics:
-                report = ingest_batch(
-                    spark, batch, topic, targets[topic], quarantines[topic], batch_id,
-                    records_unique=True,
-                )
-                lines.append(_report_line(report))
-            write_metrics(spark, metrics_root, batch_id, lines)
-            if latest_root is not None:
-                merge_latest_messages(spark, batch, latest_root)
-        finally:
-            batch.unpersist()
+        lines = []
+        for topic in topics:
+            report = ingest_batch(
+                spark, batch, topic, targets[topic], quarantines[topic], batch_id,
+                records_unique=True,
+            )
+            lines.append(_report_line(report))
+        write_metrics(spark, metrics_root, batch_id, lines)
+        if latest_root is not None:
+            merge_latest_messages(spark, batch, latest_root)
 
     return process
 
@@ -148,24 +125,26 @@ def start_storage_query(
     store_paths: dict[str, list[str]] | None = None,
     trigger: str = DEFAULT_TRIGGER,
     query_name: str | None = None,
+    job: str = "",
 ):
     """Start the storage query for ``topics`` over a record stream and return it.
 
     ``records`` is any stream with the envelope columns, for example
     :func:`telemetron.sources.broker.kafka_source` with a rate limit. Each topic
     gets a target (on top of its ``store_paths``) and a quarantine table in
-    ``work``; metrics and the latest-message table are shared. Progress and the
-    deduplication state are kept in ``<work>/checkpoint``, which is never
-    deleted, so starting the query again resumes it.
+    ``work``; metrics and the latest-message table are shared. Progress is kept in
+    ``<work>/checkpoint``, which is never deleted, so starting the query again resumes
+    it, and the offsets stored so far in ``<work>/stored``. Where other jobs store
+    into the same targets, ``job`` names this one.
     """
     store_paths = store_paths or {}
-    targets = {t: AppendTable(f"{work}/{t}/target", store_paths.get(t, [])) for t in topics}
-    quarantines = {t: AppendTable(f"{work}/{t}/quarantine") for t in topics}
+    targets = {t: AppendTable(f"{work}/{t}/target", store_paths.get(t, []), job) for t in topics}
+    quarantines = {t: AppendTable(f"{work}/{t}/quarantine", job=job) for t in topics}
     process = storage_batch_function(
         spark, topics, targets, quarantines, f"{work}/metrics", f"{work}/latest"
     )
     writer = (
-        dedup_records(records).writeStream.foreachBatch(process)
+        records.writeStream.foreachBatch(each_record_once(OffsetMemory(f"{work}/stored", job), process))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(processingTime=trigger)
     )
@@ -176,37 +155,37 @@ def start_storage_query(
 
 def run_storage_stream(
     spark: SparkSession,
-    source: str,
+    records: DataFrame,
     work: str,
     topic: str,
     store_paths: list[str] = (),
     trigger: str = DEFAULT_TRIGGER,
-    files_per_trigger: int = 1,
+    job: str = "",
 ) -> AppendTable:
-    """Run the storage query of ``topic`` over the record files in ``source``.
+    """Run the storage query of ``topic`` over a record stream until it has caught up.
 
-    Target, quarantine, metrics, latest-message table and checkpoint all live
-    in ``work``. Running it again with the same ``work`` resumes from the
-    checkpoint: only files that arrived since are read, and a micro-batch that
-    failed half-way is replayed into the same batch folders. Returns the target.
+    Target, quarantine, metrics, latest-message table, stored offsets and checkpoint
+    all live in ``work``. Running it again with the same ``work`` resumes from the
+    checkpoint: only records that arrived since are read, and a micro-batch that
+    failed half-way is replayed into the same batch folders. Where other jobs store
+    into the same target, ``job`` names this one. Returns the target.
     """
-    target = AppendTable(f"{work}/target", list(store_paths))
-    quarantine = AppendTable(f"{work}/quarantine")
+    target = AppendTable(f"{work}/target", list(store_paths), job)
+    quarantine = AppendTable(f"{work}/quarantine", job=job)
     process = storage_batch_function(
         spark, [topic], {topic: target}, {topic: quarantine}, f"{work}/metrics", f"{work}/latest"
     )
-    stream = dedup_records(spool_source(spark, source, files_per_trigger))
-    run_until_caught_up(spark, stream, process, f"{work}/checkpoint", trigger)
+    once = each_record_once(OffsetMemory(f"{work}/stored", job), process)
+    # The query subscribes to its own topic only, as it would on the broker.
+    run_until_caught_up(spark, records.where(F.col("topic") == topic), once, f"{work}/checkpoint", trigger)
     return target
 
 
 def _ingest_stream(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
-    # The storage query subscribes to its own topic only, as it would on the broker.
-    subscribed = read_records(spark, data_dir).where(F.col("topic") == topic)
-    work, spool = _replay(spark, data_dir, name, subscribed)
     store = "ble_store" if topic == BLE_TOPIC else "plc_store"
     target = run_storage_stream(
-        spark, spool, work, topic, [f"{data_dir.rstrip('/')}/{store}.parquet"]
+        spark, stream_records(spark, data_dir), new_work_dir(spark, name), topic,
+        [f"{data_dir.rstrip('/')}/{store}.parquet"],
     )
     cols = ["topic", "partition", "offset", "mac", "value", "receivedtime"]
     if topic == PLC_TOPIC:
@@ -215,25 +194,25 @@ def _ingest_stream(spark: SparkSession, data_dir: str, topic: str, name: str) ->
 
 
 def ble_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BLE storage as a stream: the target's rows after the replay has caught up."""
+    """BLE storage as a stream: the target's rows once the stream has caught up."""
     return _ingest_stream(spark, data_dir, BLE_TOPIC, "ble-stream")
 
 
 def plc_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PLC storage as a stream: the target's rows after the replay has caught up."""
+    """PLC storage as a stream: the target's rows once the stream has caught up."""
     return _ingest_stream(spark, data_dir, PLC_TOPIC, "plc-stream")
 
 
 def latest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record per topic partition, upserted every micro-batch."""
-    work, spool = _replay(spark, data_dir, "latest-stream")
+    work = new_work_dir(spark, "latest-stream")
     root = f"{work}/latest"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             merge_latest_messages(spark, batch, root)
 
-    run_until_caught_up(spark, spool_source(spark, spool), process, f"{work}/checkpoint")
+    run_until_caught_up(spark, stream_records(spark, data_dir), process, f"{work}/checkpoint")
     return read_current(spark, root).select(*LATEST_COLUMNS)
 
 
@@ -244,7 +223,7 @@ def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     the devices it saw. Counts add up and the last reading is a maximum, so the
     result does not depend on how records fall into micro-batches.
     """
-    work, spool = _replay(spark, data_dir, "last-seen-stream")
+    work = new_work_dir(spark, "last-seen-stream")
     table = BucketedTable(f"{work}/devices", ["device"])
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -253,8 +232,6 @@ def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         parsed = parse_records(batch.where(F.col("topic") == BLE_TOPIC))
         readings = readings_from_parsed(parsed).where(F.col("mac").isNotNull())
         partial = readings.withColumn("device", normalize_device(F.col("mac"))).groupBy(
@@ -267,8 +244,8 @@ def device_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         table.upsert(spark, partial, combine, batch_id)
 
-    stream = dedup_records(spool_source(spark, spool))
-    run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
+    once = each_record_once(OffsetMemory(f"{work}/stored"), process)
+    run_until_caught_up(spark, stream_records(spark, data_dir), once, f"{work}/checkpoint")
     return table.read(spark).select(
         "device",
         F.col("readings").cast("bigint").alias("readings"),
@@ -284,7 +261,7 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Bucketed by (ip, register): a micro-batch rewrites only the buckets of the
     registers it carried.
     """
-    work, spool = _replay(spark, data_dir, "registers-stream")
+    work = new_work_dir(spark, "registers-stream")
     table = BucketedTable(f"{work}/registers", ["ip", "register"])
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -293,8 +270,6 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         rows = register_rows_with_time(batch)
         partial = rows.groupBy("ip", "register").agg(
             F.max(F.struct("timestamp", "partition", "offset", "raw", "num_value")).alias("l"),
@@ -302,8 +277,8 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         table.upsert(spark, partial, combine, batch_id)
 
-    stream = dedup_records(spool_source(spark, spool))
-    run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
+    once = each_record_once(OffsetMemory(f"{work}/stored"), process)
+    run_until_caught_up(spark, stream_records(spark, data_dir), once, f"{work}/checkpoint")
     return table.read(spark).select(
         "ip",
         "register",
@@ -316,17 +291,15 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-format BLE readings written per micro-batch; a replayed batch rewrites its folder."""
-    work, spool = _replay(spark, data_dir, "readings-stream")
+    work = new_work_dir(spark, "readings-stream")
     table = AppendTable(f"{work}/readings")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         parsed = parse_records(batch.where(F.col("topic") == BLE_TOPIC))
         table.write_batch(spark, readings_from_parsed(parsed).select(*READING_COLUMNS), batch_id)
 
-    stream = dedup_records(spool_source(spark, spool))
-    run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
+    once = each_record_once(OffsetMemory(f"{work}/stored"), process)
+    run_until_caught_up(spark, stream_records(spark, data_dir), once, f"{work}/checkpoint")
     return spark.read.parquet(table.path).select(*READING_COLUMNS)
 
 
@@ -344,7 +317,7 @@ def readings_per_minute_stream(
     """
     work = new_work_dir(spark, "per-minute-stream")
     counts = (
-        stream_records(spark, data_dir)
+        stream_records(spark, data_dir, bytes_per_trigger=None)
         .withWatermark("timestamp", delay)
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
         .groupBy("topic", F.window("timestamp", "1 minute"))
@@ -366,26 +339,20 @@ def readings_per_minute_stream(
     return spark.read.parquet(out)
 
 
-def backlog_drain(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def backlog_drain(spark: SparkSession, data_dir: str, bytes_per_trigger: str = "1g") -> DataFrame:
     """Catch up what the stopped storage queries left, in rate-limited micro-batches.
 
-    Pending records start at each partition's resume offset in the offset log.
-    They are replayed at one spool file per trigger into both storage jobs; the
-    result is one row per micro-batch and topic with its counts.
+    Pending records start at each partition's resume offset in the offset log. They
+    go through both storage jobs; the result is one row per micro-batch and topic
+    with its counts.
     """
-    records = read_records(spark, data_dir)
     log = read_table(spark, data_dir, "stream_offsets")
-    pending = None
-    for topic in (BLE_TOPIC, PLC_TOPIC):
-        part = pending_records(records.where(F.col("topic") == topic), resume_offsets(log, topic))
-        pending = part if pending is None else pending.unionByName(part)
+    resume = resume_offsets(log, BLE_TOPIC).unionByName(resume_offsets(log, PLC_TOPIC))
+    pending = pending_records(stream_records(spark, data_dir, bytes_per_trigger=bytes_per_trigger), resume)
     work = new_work_dir(spark, "backlog")
-    spool = spool_for_replay(spark, pending, f"{work}/spool", target_batches=batches)
-    targets = {t: AppendTable(f"{work}/{t}/target") for t in (BLE_TOPIC, PLC_TOPIC)}
-    quarantines = {t: AppendTable(f"{work}/{t}/quarantine") for t in (BLE_TOPIC, PLC_TOPIC)}
-    process = storage_batch_function(
-        spark, [BLE_TOPIC, PLC_TOPIC], targets, quarantines, f"{work}/metrics", f"{work}/latest"
-    )
-    stream = dedup_records(spool_source(spark, spool, files_per_trigger=1))
-    run_until_caught_up(spark, stream, process, f"{work}/checkpoint")
+    query = start_storage_query(spark, pending, work, [BLE_TOPIC, PLC_TOPIC])
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return read_metrics(spark, f"{work}/metrics")

@@ -1,66 +1,51 @@
 """Running record streams through per-batch jobs.
 
-A storage stream is the broker (or a replay spool) read as micro-batches,
-redelivered copies removed with a watermark-bounded deduplication, and each
-micro-batch handed to a function inside ``foreachBatch``. Progress and the
-deduplication state live in the checkpoint, which is never deleted, so a
-restarted query resumes where it stopped and a replayed micro-batch rewrites
-the same output folders.
+A storage stream is the broker (or a folder of record files) read as micro-batches,
+each handed to a function inside ``foreachBatch``. Progress lives in the checkpoint,
+which is never deleted, so a restarted query resumes where it stopped and a replayed
+micro-batch rewrites the same output folders. Redelivered copies are known by the
+:class:`~telemetron.memory.OffsetMemory` of what has been stored, however late they
+come, so the stream itself keeps no state.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from telemetron.memory import OffsetMemory
 from telemetron.schemas import RECORD_KEY
-from telemetron.sources.broker import spool_records
 
 # Processing-time trigger of the storage queries.
 DEFAULT_TRIGGER = "120 milliseconds"
-# How long after a record's delivery a copy of it may still arrive: copies are
-# redelivered up to two days later, so keys are kept for three days.
-DEFAULT_DEDUP_HORIZON = "3 days"
 
+BatchFunction = Callable[[DataFrame, int], None]
 
-def dedup_records(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Drop redelivered copies: one row per (topic, partition, offset).
 
-    Keys are aged out by arrival time (the micro-batch's processing time), not
-    by record time: redelivery is a matter of delivery, and a watermark on
-    record time would drop records whose time runs behind as late. Arrival time
-    only grows, so no record is ever late, and the state holds the keys that
-    arrived within ``horizon``, not all history.
-    """
-    arrived = stream.withColumn("_arrival", F.current_timestamp())
-    return (
-        arrived.withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .drop("_arrival")
-    )
+def each_record_once(memory: OffsetMemory, process: BatchFunction) -> BatchFunction:
+    """``process`` on the records of a micro-batch that no other one has stored, each once.
 
+    A micro-batch that is run again is given the same records again. One without any
+    new records is left out.
+    """
 
-def spool_for_replay(
-    spark: SparkSession, records: DataFrame, path: str, target_batches: int = 4,
-    min_records_per_file: int = 1,
-) -> str:
-    """Write ``records`` as a replay spool of about ``target_batches`` files.
+    def once(batch: DataFrame, batch_id: int) -> None:
+        fresh = memory.unseen(batch.dropDuplicates(RECORD_KEY), batch_id).persist()
+        try:
+            if not fresh.isEmpty():
+                process(fresh, batch_id)
+                memory.remember(fresh, batch_id)
+        finally:
+            fresh.unpersist()
 
-    Each file becomes one micro-batch of the replay. Records keep their order
-    within each read task.
-    """
-    n = records.count()
-    per_file = max(min_records_per_file, math.ceil(n / max(1, target_batches)))
-    return spool_records(records, path, per_file)
+    return once
 
 
 def run_until_caught_up(
     spark: SparkSession,
     stream: DataFrame,
-    process_batch: Callable[[DataFrame, int], None],
+    process_batch: BatchFunction,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     query_name: str | None = None,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetron.functions.json import legacy_json_text
-from telemetron.plans.maintenance import land_raw_archive
+from telemetron.plans.maintenance import land_raw_archive, read_archive
 from telemetron.sources.tables import read_records
 
 KEYS = ["topic", "partition", "offset"]
@@ -13,11 +13,11 @@ KEYS = ["topic", "partition", "offset"]
 def test_a_day_landed_in_two_batches_keeps_both(spark, small_dir, tmp_path):
     records, archive = read_records(spark, small_dir), str(tmp_path / "archive")
     half = F.pmod(F.col("offset"), F.lit(2)) == 0
-    land_raw_archive(records.where(half), archive, "first")
-    land_raw_archive(records.where(~half), archive, "second")
-    land_raw_archive(records.where(~half), archive, "second")
-    land_raw_archive(records, archive, "third")
-    landed = spark.read.parquet(archive)
+    land_raw_archive(records.where(half), archive)
+    land_raw_archive(records.where(~half), archive, "late")
+    land_raw_archive(records.where(~half), archive, "late")
+    land_raw_archive(records, archive, "00")
+    landed = read_archive(spark, archive)
     assert landed.count() == records.select(*KEYS).distinct().count()
     assert landed.select(*KEYS).distinct().count() == landed.count()
 
