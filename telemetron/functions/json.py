@@ -124,3 +124,20 @@ def legacy_json_text(js: Column) -> Column:
         ).otherwise(t),
     )
     return F.when(js.isNotNull(), F.array_join(as_double, ""))
+
+
+def comparable_json_text(js: Column) -> Column:
+    """Compact JSON text in which equal values are written alike.
+
+    Numbers are equal by value: ``123.0`` and ``1.23E2`` become ``123``, integers of
+    any size stay exact, other numbers are written as the double they denote.
+    """
+    tokens = F.regexp_extract_all(js, F.lit(_JSON_TOKEN), 1)
+
+    def number(t: Column) -> Column:
+        d = t.try_cast("double")
+        whole = F.when((d == F.floor(d)) & (F.abs(d) < 1e37), d.try_cast("decimal(38,0)").cast("string"))
+        return F.when(t.rlike(r"^-?[0-9]+\z") & (t != "-0"), t).otherwise(F.coalesce(whole, d.cast("string")))
+
+    same = F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), number(t)).otherwise(t))
+    return F.when(js.isNotNull(), F.array_join(same, ""))

@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetron.functions.devices import mac_kind, normalize_device
+from telemetron.functions.text import decode_utf8
 from telemetron.functions.time import (
     MICROS_PER_SECOND,
     floor_time,
     seconds_between,
     utc_date,
 )
-from telemetron.operators.formats import unified_readings
+from telemetron.operators.formats import (
+    READING_KEY,
+    datalist_from_parsed,
+    packets_from_parsed,
+    readings_from_parsed,
+    unified_readings,
+)
+from telemetron.operators.records import parse_records, records_of
+from telemetron.operators.runs import value_runs
 from telemetron.schemas import BLE_TOPIC, RECORD_KEY
+from telemetron.session import checkpoint_frame
 
 HOUR = 3600 * MICROS_PER_SECOND
 
@@ -250,3 +260,157 @@ def payload_position_stats(records: DataFrame) -> DataFrame:
         F.min("x").alias("min_x"),
         F.max("x").alias("max_x"),
     )
+
+
+def received_readings(records: DataFrame) -> DataFrame:
+    """Readings of known devices and the gateway that sent them: its record's key as text.
+
+    Copies of records are not removed.
+    """
+    parsed = parse_records(records_of(records, BLE_TOPIC))
+    readings = readings_from_parsed(parsed, ("key",)).where(F.col("mac").isNotNull())
+    return readings.select("*", normalize_device(F.col("mac")).alias("device"), decode_utf8(F.col("key")).alias("gateway"))
+
+
+def device_nearest_gateway(records: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Per device and time window: the gateway that received it most strongly, and whether that changed.
+
+    Largest values and distinct gateways don't change with copies of a record, so none are
+    removed. What is ordered per device is one row for each window, however
+    many readings a window has.
+    """
+    heard = received_readings(records).where(F.col("rssi").isNotNull() & F.col("gateway").isNotNull())
+    start = floor_time(F.col("timestamp"), window_seconds * MICROS_PER_SECOND)
+    each = heard.groupBy("device", start.alias("window_start"), "gateway").agg(F.max("rssi").alias("rssi"))
+    # The smallest of these is the strongest; on a tie the first gateway by code point.
+    best = F.min(F.struct((-F.col("rssi").cast("long")).alias("weakness"), "gateway"))
+    nearest = each.groupBy("device", "window_start").agg(best.alias("best"), F.max("rssi").alias("rssi"), F.count("*").alias("gateways"))
+    before = F.lag("best.gateway").over(Window.partitionBy("device").orderBy("window_start"))
+    return nearest.select(
+        "device", "window_start", F.col("best.gateway").alias("gateway"), "rssi", "gateways",
+        F.coalesce(before != F.col("best.gateway"), F.lit(False)).alias("moved"),
+    )
+
+
+def sensor_level_shifts(records: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Each sensor's mean of a day against all its earlier values, flagged when it lies far outside.
+
+    Only a day's count, mean and squared deviation are ordered in time. They are added up
+    as distances from the sensor's first daily mean, so small changes of large values
+    aren't rounded away.
+    """
+    values = unified_readings(records, ["mac", "payload", "timestamp"]).where(F.col("mac").isNotNull())
+    values = values.select(
+        normalize_device(F.col("mac")).alias("device"), utc_date(F.col("timestamp")).alias("day"), F.posexplode("payload").alias("idx", "x")
+    ).where(F.col("x").isNotNull())
+    days = values.groupBy("device", "idx", "day").agg(
+        F.count("*").alias("n"), F.avg("x").alias("day_mean"), F.var_pop("x").alias("var"), F.max(F.abs("x")).alias("top")
+    )
+    along = Window.partitionBy("device", "idx").orderBy("day")
+    past = along.rowsBetween(Window.unboundedPreceding, -1)
+    away = days.withColumn("origin", F.first("day_mean").over(along)).withColumn("away", F.col("day_mean") - F.col("origin"))
+    known = away.select(
+        "*",
+        F.sum("n").over(past).alias("past_n"),
+        F.sum(F.col("n") * F.col("away")).over(past).alias("sum"),
+        F.sum(F.col("n") * (F.col("var") + F.col("away") * F.col("away"))).over(past).alias("squares"),
+        F.max("top").over(along).alias("largest"),
+    ).where("past_n >= 2")
+    mean = F.col("sum") / F.col("past_n")
+    spread = F.sqrt(F.greatest(F.col("squares") - F.col("sum") * mean, F.lit(0.0)) / (F.col("past_n") - 1))
+    shifted = F.abs(F.col("away") - mean) > factor * spread + F.col("largest") / 1e9
+    return known.select(
+        "device", F.col("idx").cast("int").alias("idx"), "day", "n", "day_mean", "past_n",
+        (F.col("origin") + mean).alias("past_mean"), shifted.alias("shifted"),
+    )
+
+
+def device_payload_length_changes(records: DataFrame) -> DataFrame:
+    """Devices whose sensor vectors change in length from one reading to the next, and when."""
+    parsed = parse_records(records_of(records, BLE_TOPIC))
+    readings = readings_from_parsed(parsed).where(F.col("mac").isNotNull() & F.col("payload").isNotNull())
+    lengths = readings.select(
+        normalize_device(F.col("mac")).alias("device"), *READING_KEY, "timestamp", F.size("payload").alias("length")
+    ).distinct()
+    runs = value_runs(lengths, ["device"], ["timestamp", "partition", "offset", "source", "pos"], "length")
+    length = F.col("run.length")
+    return runs.groupBy("device").agg(
+        F.sum("n").alias("readings"),
+        F.count_distinct(length).alias("lengths"),
+        (F.max("seq") - 1).cast("long").alias("changes"),
+        F.min(F.when(F.col("seq") == 2, F.col("since"))).alias("first_change"),
+        F.max_by("since", "seq").alias("last_change"),
+        F.min_by(length, "seq").alias("first_length"),
+        F.max_by(length, "seq").alias("last_length"),
+    ).where("changes > 0")
+
+
+def device_broadcasts(records: DataFrame) -> DataFrame:
+    """One row per broadcast of a device, put together from all gateways and formats that reported it."""
+    parsed = parse_records(records_of(records, BLE_TOPIC))
+    columns = [*RECORD_KEY, "timestamp", "key", "pos", "mac", "msg_id", "device_time", "rssi", "payload"]
+    packets = packets_from_parsed(parsed, ("key",)).select(*columns, F.lit("packets").alias("source"))
+    listed = datalist_from_parsed(parsed, ("key",)).select(*columns, F.lit("datalist").alias("source"))
+    known = F.col("mac").isNotNull() & F.col("msg_id").isNotNull() & F.col("device_time").isNotNull()
+    heard = packets.unionByName(listed).where(known).distinct().select(
+        "*", normalize_device(F.col("mac")).alias("device"), decode_utf8(F.col("key")).alias("gateway")
+    )
+    weakness = (-F.col("rssi").cast("long")).alias("weakness")
+    best = F.min(F.when(F.col("gateway").isNotNull() & F.col("rssi").isNotNull(), F.struct(weakness, "gateway")))
+    shortness = (-F.size("payload")).alias("shortness")
+    longest = F.min(F.when(
+        F.col("payload").isNotNull(), F.struct(shortness, "timestamp", "partition", "offset", "source", "pos", "payload")
+    ))
+    return heard.groupBy("device", "msg_id", "device_time").agg(
+        F.count("*").alias("receptions"),
+        F.count_distinct("gateway").alias("gateways"),
+        best["gateway"].alias("best_gateway"),
+        F.max("rssi").alias("rssi"),
+        F.min("timestamp").alias("first_timestamp"),
+        longest["payload"].alias("payload"),
+    )
+
+
+def gateway_outages(records: DataFrame, silence_seconds: int = 3600, lookback_seconds: int = 86_400) -> DataFrame:
+    """When each gateway sent nothing for longer than ``silence_seconds``, and which of its devices went unheard.
+
+    Records and readings are first reduced to the first and last of each time bucket of
+    that length; a silence can only lie between buckets. Everything ordered or joined
+    after that is bounded by the time span, not by the number of records.
+    """
+    silence, lookback = silence_seconds * MICROS_PER_SECOND, lookback_seconds * MICROS_PER_SECOND
+    sent = records_of(records, BLE_TOPIC).select(decode_utf8(F.col("key")).alias("gateway"), F.unix_micros("timestamp").alias("t"))
+    bucket = F.floor(F.col("t") / silence).alias("bucket")
+    ends = [F.min("t").alias("first"), F.max("t").alias("last")]
+    end_of_data = F.broadcast(sent.agg(F.max("t").alias("end")))  # one row
+    buckets = sent.where("gateway is not null").groupBy("gateway", bucket).agg(*ends).crossJoin(end_of_data)
+    following = F.lead("first").over(Window.partitionBy("gateway").orderBy("bucket"))
+    outages = buckets.select("gateway", F.col("last").alias("start"), following.alias("stop"), "end")
+    outages = outages.where(F.coalesce("stop", "end") - F.col("start") > silence).drop("end")
+
+    readings = received_readings(records).select("device", "gateway", F.unix_micros("timestamp").alias("t"))
+    readings = checkpoint_frame(readings.groupBy("device", "gateway", bucket).agg(*ends), "received")
+    # A device received up to ``lookback`` before the start has its reading in the same or the last period.
+    period = F.floor(F.col("start") / lookback)
+    near = outages.withColumn("period", F.explode(F.array(period, period - 1)))
+    received = readings.where("gateway is not null").select(
+        "gateway", "device", F.col("last").alias("heard"), F.floor(F.col("last") / lookback).alias("period")
+    )
+    lost = near.join(received, ["gateway", "period"]).where((F.col("heard") <= F.col("start")) & (F.col("heard") >= F.col("start") - lookback))
+    lost = lost.select("device", "gateway", "start", "stop").distinct()
+
+    # The device's next reading after the outage began, whoever received it.
+    none = F.lit(None).cast("long")
+    heard = readings.select("device", F.explode(F.array("first", "last")).alias("t"), F.lit(None).cast("string").alias("gateway"), none.alias("stop"), F.lit(True).alias("reading"))
+    asked = lost.select("device", F.col("start").alias("t"), "gateway", "stop", F.lit(False).alias("reading"))
+    later = Window.partitionBy("device").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)
+    next_reading = F.min(F.when(F.col("reading"), F.col("t"))).over(later)
+    answered = heard.unionByName(asked).withColumn("next", next_reading).where(~F.col("reading"))
+    silent = F.col("next").isNull() | (F.col("stop").isNotNull() & (F.col("next") >= F.col("stop")))
+    counts = answered.groupBy("gateway", F.col("t").alias("start")).agg(F.count("*").alias("devices"), F.count_if(silent).alias("unheard"))
+    return outages.join(counts, ["gateway", "start"], "left").select(
+        "gateway",
+        F.timestamp_micros("start").alias("outage_start"),
+        F.timestamp_micros("stop").alias("outage_end"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("devices", "unheard")],
+    )

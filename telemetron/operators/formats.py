@@ -103,10 +103,11 @@ def packets_ingest(records: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def datalist_from_parsed(parsed: DataFrame) -> DataFrame:
-    """One row per object element of a root ``datalist`` array."""
+def datalist_from_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per object element of a root ``datalist`` array; ``carry`` as for packets."""
     with_list = _readable(parsed).select(
         *RECORD_KEY,
+        *carry,
         "timestamp",
         F.posexplode(datalist_array(parsed)).alias("pos", "element"),
         variant_string(F.try_variant_get("doc", "$.topic", "variant")).alias("list_topic"),
@@ -115,6 +116,7 @@ def datalist_from_parsed(parsed: DataFrame) -> DataFrame:
     objects = with_list.where(F.schema_of_variant("element").startswith("OBJECT"))
     return objects.select(
         *RECORD_KEY,
+        *carry,
         "timestamp",
         F.col("pos").cast("int").alias("pos"),
         "list_topic",
@@ -187,9 +189,11 @@ def _datalist_items(parsed: DataFrame) -> Column:
     )
 
 
-def readings_from_parsed(parsed: DataFrame) -> DataFrame:
+def readings_from_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flat, packet and datalist readings of each record, with its timestamp.
 
+    ``carry`` names further columns of ``parsed`` to pass through unchanged.
+
     All three formats are read from one parse of the record: each becomes an
     array of reading structs, the arrays are concatenated and exploded once.
     """
@@ -203,7 +207,7 @@ def readings_from_parsed(parsed: DataFrame) -> DataFrame:
         F.coalesce(_datalist_items(parsed), empty),
     )
     readable = parsed.where(~F.col("status").isin(NULL_VALUE, MALFORMED))
-    return readable.select(*RECORD_KEY, "timestamp", F.inline(items))
+    return readable.select(*RECORD_KEY, *carry, "timestamp", F.inline(items))
 
 
 READING_KEY = [*RECORD_KEY, "source", "pos"]

@@ -15,6 +15,7 @@ from telemetron.operators import dumps as dmp
 from telemetron.operators import envelope as env
 from telemetron.operators import formats as fmt
 from telemetron.operators import ingest as ing
+from telemetron.operators import inventory as inv
 from telemetron.operators import monitoring as mon
 from telemetron.operators import offsets as off
 from telemetron.operators import plc
@@ -145,8 +146,32 @@ def payload_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dev.payload_position_stats(_records(spark, data_dir))
 
 
+def device_nearest_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.device_nearest_gateway(_records(spark, data_dir))
+
+
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.sensor_level_shifts(_records(spark, data_dir))
+
+
+def device_payload_length_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.device_payload_length_changes(_records(spark, data_dir))
+
+
+def device_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.device_broadcasts(_records(spark, data_dir))
+
+
+def gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.gateway_outages(_records(spark, data_dir))
+
+
 # Monitoring.
 
+def payload_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.payload_schema_inventory(_records(spark, data_dir))
+
+
 def first_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.first_per_interval(_records(spark, data_dir))
 
@@ -213,6 +238,18 @@ def plc_register_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return plc.plc_register_latest(_records(spark, data_dir))
 
 
+def _register_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plc.register_observations(read_table(spark, data_dir, "plc_store"), _records(spark, data_dir))
+
+
+def plc_register_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plc.register_periods(_register_observations(spark, data_dir))
+
+
+def plc_register_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plc.register_hourly(_register_observations(spark, data_dir))
+
+
 # Stored tables.
 
 def legacy_ble_store_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ and every rule is written out directly.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
@@ -154,3 +155,65 @@ def device(mac):
     if re.fullmatch(r"(?i)[0-9a-f]{2}(:[0-9a-f]{2}){5}|[0-9a-f]{2}(-[0-9a-f]{2}){5}", mac):
         return mac.upper().replace("-", ":")
     return mac
+
+
+def _number(v):
+    return isinstance(v, (int, float, Decimal)) and not isinstance(v, bool)
+
+
+def _integer(v, bits):
+    if not _number(v) or v != int(v) or not -(2 ** (bits - 1)) <= v < 2 ** (bits - 1):
+        return None
+    return int(v)
+
+
+def micros(text, ending):
+    """Microseconds since 1970 of an ISO time, or None; ``ending`` says what follows the seconds."""
+    m = re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)" + ending, text or "", re.ASCII)
+    if not m:
+        return None
+    try:
+        whole = dt.datetime.strptime(m.group(1), "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+    return (whole - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) + int((m.group(2) or "")[:6].ljust(6, "0"))
+
+
+LOCAL, ZULU = r"\.(\d{1,9})", r"(?:\.(\d{1,9}))?Z"
+
+
+def readings(raw):
+    """Every reading of the distinct BLE records of a pandas table, as a dict."""
+    for r in raw.itertuples():
+        status, doc = classify(r.value)
+        if r.topic != "sensor-ble" or status in (NULL_VALUE, MALFORMED):
+            continue
+        found = []
+        if status == OK:
+            found += [("flat", i, k, doc["data"][k]) for i, k in enumerate(sorted(k for k in doc["data"] if k != "ip"))]
+        body = doc.get("body")
+        packets = body.get("packets") if isinstance(body, dict) else None
+        for i, p in enumerate(packets if isinstance(packets, list) else []):
+            p = p.get("packet") if isinstance(p, dict) else None
+            if p is not None:
+                v = p.get("data") if isinstance(p, dict) else None
+                found.append(("packets", i, v.get("mac") if isinstance(v, dict) else None, v))
+        listed = doc.get("datalist")
+        for i, v in enumerate(listed if isinstance(listed, list) else []):
+            if isinstance(v, dict):
+                found.append(("datalist", i, v.get("mac"), v))
+        for source, pos, mac, v in found:
+            v = v if isinstance(v, dict) else {}
+            payload = v.get("payload")
+            sent = v.get("time") if source != "flat" and isinstance(v.get("time"), str) else None
+            yield {
+                "order": (r.timestamp.value // 1000, r.partition, r.offset, source, pos),
+                "t": r.timestamp.value // 1000,
+                "gateway": None if r.key is None else bytes(r.key).decode("utf-8", "replace"),
+                "source": source,
+                "device": device(mac) if isinstance(mac, str) else None,
+                "rssi": _integer(v.get("rssi"), 32),
+                "msg_id": _integer(v.get("msgId"), 64),
+                "payload": [float(x) if _number(x) else None for x in payload] if isinstance(payload, list) else None,
+                "device_time": micros(sent, ZULU),
+            }
