@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.functions.devices import is_address
-from telemetron.functions.json import array_items, is_number, object_map
+from telemetron.functions.json import array_items, object_map
 from telemetron.operators.records import MALFORMED, NULL_VALUE, parse_records
 from telemetron.schemas import RECORD_KEY
 from telemetron.session import checkpoint_frame
@@ -18,31 +19,44 @@ LEVELS = 6
 _ENTRY = "struct<path:string,type:string>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _unpacked(nodes: Column) -> Column:
+    """Each node's path with its ``members`` or ``elements``, and its type."""
+
+    def unpack(node: Column) -> Column:
+        value = node["value"]
+        return F.struct(
+            node["path"].alias("path"), value.alias("value"),
+            object_map(value).alias("members"), array_items(value).alias("elements"),
+        )
+
+    def typed(node: Column) -> Column:
+        kind = _bound(F.schema_of_variant(node["value"]), lambda name: (
+            F.when(name.isNull() | (name == "VOID"), "null").when(name == "BOOLEAN", "boolean")
+            .when(name.isin("STRING"), "string").otherwise("number")
+        ))
+        name = F.when(node["members"].isNotNull(), "object").when(node["elements"].isNotNull(), "array").otherwise(kind)
+        return F.struct(node["path"].alias("path"), name.alias("type"), node["members"].alias("members"), node["elements"].alias("elements"))
+
+    return F.transform(F.transform(nodes, unpack), typed)
+
+
 def _children(node: Column) -> Column:
-    """``(path, value)`` of what an object or array directly contains."""
+    """``(path, value)`` of what an unpacked object or array directly contains."""
 
     def member(entry: Column) -> Column:
         name = F.when(is_address(entry["key"]), F.lit("{mac}")).otherwise(entry["key"])
         return F.struct(F.concat(node["path"], F.lit("/"), name).alias("path"), entry["value"].alias("value"))
 
-    def element(value: Column) -> Column:
-        return F.struct(F.concat(node["path"], F.lit("[]")).alias("path"), value.alias("value"))
-
-    members = F.transform(F.map_entries(object_map(node["value"])), member)
-    elements = F.transform(array_items(node["value"]), element)
-    return F.coalesce(members, elements)
-
-
-def _type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(object_map(value).isNotNull(), "object")
-        .when(array_items(value).isNotNull(), "array")
-        .when(is_number(value), "number")
-        .when(kind == "BOOLEAN", "boolean")
-        .otherwise("string")
-    )
+    members = F.transform(F.map_entries(node["members"]), member)
+    elements = _bound(F.concat(node["path"], F.lit("[]")), lambda path: F.transform(
+        node["elements"], lambda value: F.struct(path.alias("path"), value.alias("value"))
+    ))
+    return F.coalesce(members, elements, F.array().cast("array<struct<path:string,value:variant>>"))
 
 
 def _counted(entries: Column) -> Column:
@@ -71,14 +85,16 @@ def _opened(rows: DataFrame) -> DataFrame:
     """Open ``nodes`` for ``LEVELS`` levels: the ``entries`` found, and ``left``, what is still closed, as JSON text."""
     kept = [c for c in rows.columns if c != "nodes"]
     level = rows.withColumn("entries", F.array().cast(f"array<{_ENTRY}>"))
+    below = F.col("nodes")
     for _ in range(LEVELS):
-        below = F.flatten(F.transform("nodes", lambda node: F.coalesce(_children(node), F.array().cast("array<struct<path:string,value:variant>>"))))
         # What a generator returns is computed once, not again for each of its uses.
-        level = level.select(*kept, F.col("entries").alias("above"), F.inline(F.array(F.struct(below.alias("nodes")))))
-        found = F.transform("nodes", lambda node: F.struct(node["path"].alias("path"), _type(node["value"]).alias("type")))
+        unpacked = F.struct(_unpacked(below).alias("nodes"))
+        level = level.select(*kept, F.col("entries").alias("above"), F.inline(F.array(unpacked)))
+        inside = F.filter("nodes", lambda node: node["path"] != "")  # the message itself isn't a member
+        found = F.transform(inside, lambda node: F.struct(node["path"].alias("path"), node["type"].alias("type")))
         level = level.select(*kept, "nodes", F.concat("above", found).alias("entries"))
-    full = F.filter("nodes", lambda node: F.coalesce(F.size(_children(node)), F.lit(0)) > 0)
-    left = F.transform(full, lambda node: F.struct(node["path"].alias("path"), F.to_json(node["value"]).alias("json")))
+        below = F.flatten(F.transform("nodes", _children))
+    left = F.transform(below, lambda node: F.struct(node["path"].alias("path"), F.to_json(node["value"]).alias("json")))
     return level.select(*kept, _counted(F.col("entries")).alias("entries"), left.alias("left"))
 
 

@@ -8,13 +8,28 @@ session and the data folder like the batch queries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetron.memory import OffsetMemory
+from telemetron.operators import formats as fmt
+from telemetron.operators import records as rec
 from telemetron.operators import store as sto
 from telemetron.operators.dumps import first_dump_envelopes
+from telemetron.operators.offsets import resume_offsets
 from telemetron.plans.ingest import ingest_batch, ingest_restart
 from telemetron.plans.maintenance import land_raw_archive, read_archive, replace_table
+from telemetron.plans.tables import (
+    ReadingTable,
+    append_new,
+    daily_device_figures,
+    merge_registers,
+    read_registers,
+    register_table,
+    replay_quarantine,
+)
 from telemetron.schemas import BLE_TOPIC, PLC_TOPIC, RECORD_KEY
 from telemetron.session import new_work_dir
 from telemetron.sinks import AppendTable
@@ -150,3 +165,83 @@ def plc_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated PLC store, written as a new table version in one commit."""
     root = f"{new_work_dir(spark, 'plc-dedup')}/plc_store"
     return replace_table(spark, sto.plc_store_dedup(read_table(spark, data_dir, "plc_store")), root)
+
+
+def _appended(spark: SparkSession, data_dir: str, name: str, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append ``rows_of`` all records to a table of their own and read them back."""
+    work = new_work_dir(spark, name)
+    table = AppendTable(f"{work}/table")
+    append_new(read_records(spark, data_dir), rows_of, table, OffsetMemory(f"{work}/stored"), 0)
+    return table.read_batch(spark, 0)
+
+
+def packets_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every packet reading to a packets table."""
+    return _appended(spark, data_dir, "packets", fmt.packets_ingest)
+
+
+def datalist_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every listed reading to a datalist table."""
+    return _appended(spark, data_dir, "datalist", fmt.datalist_ingest)
+
+
+def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every record that its storage job rejects to a quarantine table, with the reason."""
+    return _appended(spark, data_dir, "quarantine", rec.quarantine_sink)
+
+
+def unified_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readings of all Bluetooth formats to one table by UTC day."""
+    table = ReadingTable(new_work_dir(spark, "readings"))
+    table.load(read_records(spark, data_dir), 0)
+    return table.read(spark).select(*fmt.READING_COLUMNS)
+
+
+def reading_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a reading table up to where the stopped storage queries got, then with the rest; report its days.
+
+    ``added`` counts what came after the first load. The last load finds nothing new.
+    """
+    table = ReadingTable(new_work_dir(spark, "reading-table"))
+    records = read_records(spark, data_dir)
+    resume = resume_offsets(read_table(spark, data_dir, "stream_offsets"), BLE_TOPIC)
+    before = records.join(resume, ["topic", "partition"]).where("offset < resume_offset").select(*records.columns)
+    for number, arrived in enumerate((before, records, records)):
+        table.load(arrived, number)
+    return daily_device_figures(table.read(spark), since_load=1)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what a repaired parser accepts of the quarantine, on top of the stored tables, run twice."""
+    work = new_work_dir(spark, "quarantine-replay")
+    memory = OffsetMemory(f"{work}/stored", "replay")
+    # Ingestion has handled every record of the broker's table.
+    OffsetMemory(memory.path, "ingestion").remember(read_records(spark, data_dir), 0)
+    targets = {
+        topic: AppendTable(f"{work}/{store}", [_store_path(data_dir, store)])
+        for topic, store in ((BLE_TOPIC, "ble_store"), (PLC_TOPIC, "plc_store"))
+    }
+    quarantined = read_records(spark, data_dir, "record_quarantine")
+    for batch_id in (0, 1):
+        replay_quarantine(spark, quarantined, targets, memory, work, batch_id)
+    ble, plc = (spark.read.parquet(t.path) for t in targets.values())
+    return ble.unionByName(plc, allowMissingColumns=True).select(*BLE_ROW_COLUMNS)
+
+
+def plc_register_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest value of every register into a table by ip and register."""
+    table = register_table(f"{new_work_dir(spark, 'registers')}/registers")
+    merge_registers(spark, table, read_records(spark, data_dir).dropDuplicates(RECORD_KEY), 0)
+    return read_registers(spark, table)
+
+
+def legacy_ble_store_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored BLE rows in the current form to a table beside the old one."""
+    migrated = sto.legacy_ble_store_normalize(read_table(spark, data_dir, "ble_store"))
+    return replace_table(spark, migrated, f"{new_work_dir(spark, 'ble-migration')}/ble_store")
+
+
+def legacy_plc_store_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored PLC rows in the current form to a table beside the old one."""
+    migrated = sto.legacy_plc_store_normalize(read_table(spark, data_dir, "plc_store"))
+    return replace_table(spark, migrated, f"{new_work_dir(spark, 'plc-migration')}/plc_store")

@@ -20,10 +20,10 @@ from telemetron.functions.devices import normalize_device
 from telemetron.memory import OffsetMemory
 from telemetron.operators.formats import READING_COLUMNS, readings_from_parsed
 from telemetron.operators.offsets import pending_records, resume_offsets
-from telemetron.operators.plc import register_rows_with_time
 from telemetron.operators.records import parse_records
 from telemetron.plans.ingest import IngestReport, ingest_batch
 from telemetron.plans.maintenance import read_current, replace_table
+from telemetron.plans.tables import merge_registers, read_registers, register_table
 from telemetron.schemas import BLE_TOPIC, PLC_TOPIC
 from telemetron.session import new_work_dir
 from telemetron.sinks import AppendTable, BucketedTable, hadoop_fs, path_exists
@@ -262,31 +262,14 @@ def plc_register_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     registers it carried.
     """
     work = new_work_dir(spark, "registers-stream")
-    table = BucketedTable(f"{work}/registers", ["ip", "register"])
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ip", "register", "bucket").agg(
-            F.max("l").alias("l"), F.sum("updates").alias("updates")
-        )
+    table = register_table(f"{work}/registers")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = register_rows_with_time(batch)
-        partial = rows.groupBy("ip", "register").agg(
-            F.max(F.struct("timestamp", "partition", "offset", "raw", "num_value")).alias("l"),
-            F.count("*").alias("updates"),
-        )
-        table.upsert(spark, partial, combine, batch_id)
+        merge_registers(spark, table, batch, batch_id)
 
     once = each_record_once(OffsetMemory(f"{work}/stored"), process)
     run_until_caught_up(spark, stream_records(spark, data_dir), once, f"{work}/checkpoint")
-    return table.read(spark).select(
-        "ip",
-        "register",
-        F.col("l.raw").alias("raw"),
-        F.col("l.num_value").alias("num_value"),
-        F.col("l.timestamp").alias("timestamp"),
-        F.col("updates").cast("bigint").alias("updates"),
-    )
+    return read_registers(spark, table)
 
 
 def unified_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
