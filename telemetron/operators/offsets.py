@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +48,20 @@ def pending_records(records: DataFrame, resume: DataFrame) -> DataFrame:
     ).drop("resume_offset")
 
 
+def source_offsets(log: DataFrame, partitions: dict[str, Sequence[int]]) -> str:
+    """Where a broker source starts so that it reads only what the log's queries left.
+
+    ``partitions`` lists the broker partitions of each topic. The text is the source's
+    ``startingOffsets`` option; -2, the earliest offset, stands for partitions without a
+    committed batch.
+    """
+    starts = {}
+    for topic, numbers in partitions.items():
+        resume = {r["partition"]: r["resume_offset"] for r in resume_offsets(log, topic).collect()}
+        starts[topic] = {str(n): resume.get(n, -2) for n in numbers}
+    return json.dumps(starts)
+
+
 def resume_point(log: DataFrame, records: DataFrame) -> DataFrame:
     """Per storage query and partition: last committed batch, resume offset, redo and pending."""
     entries = offset_log_entries(log)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from telemetron.memory import OffsetMemory
 from telemetron.operators.ids import assign_row_ids
-from telemetron.operators.ingest import row_items
+from telemetron.operators.ingest import heartbeat_dropped, row_items
 from telemetron.operators.offsets import pending_records, resume_offsets
-from telemetron.operators.records import ALL_STATUSES, REJECTED, parse_records
+from telemetron.operators.records import ALL_STATUSES, HEARTBEAT, OK, REJECTED, WITH_DATA, parse_records
 from telemetron.session import checkpoint_frame
 from telemetron.schemas import BLE_TOPIC, RECORD_KEY
-from telemetron.sinks import AppendTable
+from telemetron.sinks import AppendTable, JdbcTable
 
 def row_order(topic: str) -> list[str]:
     """Order in which a batch's rows receive their ids."""
@@ -36,6 +36,8 @@ class IngestReport:
     statuses: dict[str, int] = field(default_factory=dict)
     rows_written: int = 0
     start_id: int | None = None
+    #: Records with data that the old text mode's length rule dropped.
+    dropped_by_length: int = 0
 
 
 _ITEM = (
@@ -73,11 +75,12 @@ def _outputs(parsed: DataFrame, topic: str, legacy: bool) -> DataFrame:
         F.col("status").isin(*REJECTED[topic]),
         F.array(item("reject", status=F.col("status"), key=F.col("key"), raw=F.col("value"))),
     )
-    items = F.concat(
-        F.array(item("status", status=F.col("status"))),
-        F.coalesce(rows, empty),
-        F.coalesce(reject, empty),
-    )
+    items = [F.array(item("status", status=F.col("status"))), F.coalesce(rows, empty), F.coalesce(reject, empty)]
+    if legacy:
+        judged = [OK, HEARTBEAT] if topic == BLE_TOPIC else WITH_DATA
+        dropped = F.when(F.col("status").isin(*judged) & heartbeat_dropped("length14"), F.array(item("dropped")))
+        items.append(F.coalesce(dropped, empty))
+    items = F.concat(*items)
     return parsed.select(*RECORD_KEY, "timestamp", "timestampType", F.inline(items))
 
 
@@ -104,7 +107,7 @@ def ingest_batch(
     spark: SparkSession,
     records: DataFrame,
     topic: str,
-    target: AppendTable,
+    target: AppendTable | JdbcTable,
     quarantine: AppendTable,
     batch_id: int,
     legacy: bool = False,
@@ -142,6 +145,7 @@ def ingest_batch(
                 F.count(F.when((F.col("kind") == "status") & (F.col("status") == s), 1)).alias(s)
                 for s in ALL_STATUSES
             ],
+            F.count(F.when(F.col("kind") == "dropped", 1)).alias("dropped"),
         )
         quarantine.write_batch(
             spark,
@@ -151,7 +155,9 @@ def ingest_batch(
             ),
             batch_id,
         )
-        statuses = {k: int(v) for k, v in seen.get.items() if v}
+        counts = dict(seen.get)
+        dropped = int(counts.pop("dropped"))
+        statuses = {k: int(v) for k, v in counts.items() if v}
         order = row_order(topic)
         rows = staged.where(F.col("kind") == "row").select(*order, "value", "receivedtime")
         if only_new_keys:
@@ -176,7 +182,7 @@ def ingest_batch(
         if records_unique:
             staged.unpersist()
     n = int(written.get["n"])
-    return IngestReport(batch_id, topic, statuses, n, base + 1 if n else None)
+    return IngestReport(batch_id, topic, statuses, n, base + 1 if n else None, dropped)
 
 
 def ingest_restart(

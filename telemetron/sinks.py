@@ -8,8 +8,8 @@ of a batch or none of it, and replaying a batch replaces its folder instead of
 adding rows a second time.
 
 :class:`JdbcTable` gives the same operations on a database table: a partitioned
-parallel read by row id and an append that inserts only new lineage keys in one
-transaction.
+parallel read by row id and batches that are committed in one transaction with their
+mark and ids.
 """
 
 from __future__ import annotations
@@ -137,15 +137,28 @@ class AppendTable:
 class JdbcTable:
     """A database target table reached over JDBC.
 
-    ``properties`` carries the driver class, user and password; they are job
-    arguments and are never logged.
+    It takes the place of an :class:`AppendTable` as a storage job's target. ``columns``
+    are those that the job fills. ``properties`` carries the driver class, user and
+    password; they are job arguments and are never logged.
     """
 
-    def __init__(self, url: str, table: str, properties: dict[str, str], id_column: str = "mbr_no"):
+    def __init__(
+        self,
+        url: str,
+        table: str,
+        properties: dict[str, str],
+        columns: Sequence[str] = ("mbr_no", "mac", "value", "receivedtime"),
+        id_column: str = "mbr_no",
+        job: str = "",
+        writers: int = 8,
+    ):
         self.url = url
         self.table = table
         self.properties = dict(properties)
+        self.columns = list(columns)
         self.id_column = id_column
+        self.job = job
+        self.writers = writers
 
     def read(self, spark: SparkSession, num_partitions: int = 8) -> DataFrame:
         """Read in ``num_partitions`` parallel ranges of the row id."""
@@ -180,46 +193,78 @@ class JdbcTable:
             jvm.java.lang.Class.forName(self.properties["driver"])
         return jvm.java.sql.DriverManager.getConnection(self.url, props)
 
-    def append_new(
-        self,
-        spark: SparkSession,
-        rows: DataFrame,
-        key_columns: Sequence[str],
-        batch_id: int,
-        max_connections: int = 8,
-    ) -> None:
-        """Insert rows whose lineage key is not in the table yet, in one transaction.
-
-        Rows go to a staging table in parallel first (at most ``max_connections``
-        writers, batched inserts); a single ``INSERT ... SELECT ... WHERE NOT
-        EXISTS`` then moves the new keys into the target and commits.
+    @property
+    def batches_table(self) -> str:
+        return f"{self.table}_batches"
+
+    def create_batches_sql(self) -> str:
+        """The table that notes each stored batch and its ids; create it once beside the target."""
+        return (
+            f"CREATE TABLE {self.batches_table} "
+            "(batch VARCHAR(200) PRIMARY KEY, base_id BIGINT NOT NULL, last_id BIGINT NOT NULL)"
+        )
+
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.job}@{batch_id}"
+
+    def _number(self, conn, sql: str, *values: str) -> int | None:
+        """The one number that a query returns, NULL and no row alike as None."""
+        statement = conn.prepareStatement(sql)
+        for i, value in enumerate(values):
+            statement.setString(i + 1, value)
+        found = statement.executeQuery()
+        number = found.getLong(1) if found.next() else None
+        return None if number is None or found.wasNull() else int(number)
+
+    def id_base(self, spark: SparkSession, batch_id: int) -> int:
+        """The id before the first one of batch ``batch_id``: that of its first run, or the largest so far."""
+        conn = self._connection(spark)
+        try:
+            own = self._number(conn, f"SELECT base_id FROM {self.batches_table} WHERE batch = ?", self._batch(batch_id))
+            if own is not None:
+                return own
+            last = self._number(conn, f"SELECT MAX(last_id) FROM {self.batches_table}")
+            largest = self._number(conn, f"SELECT MAX({self.id_column}) FROM {self.table}")
+            return max(last or 0, largest or 0)
+        finally:
+            conn.close()
+
+    def write_batch(
+        self, spark: SparkSession, rows: DataFrame, batch_id: int, ids: Callable[[], tuple[int, int]] | None = None
+    ) -> str:
+        """Store ``rows`` as batch ``batch_id``: rows, last id and the batch's mark in one transaction.
+
+        Rows go to a staging table in parallel first, with at most ``writers``
+        connections. A batch that has its mark already is stored; its rows aren't
+        inserted again.
         """
-        staging = f"{self.table}_stage_{batch_id}"
+        staging = f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
         (
-            rows.repartition(max_connections)
-            .write.mode("overwrite")
-            .option("batchsize", "10000")
+            rows.select(*self.columns).repartition(self.writers)
+            .write.option("batchsize", "10000")
             .jdbc(self.url, staging, properties=self.properties)
         )
-        # Quoted, for names such as offset are reserved in some databases.
-        cols = ", ".join(f'"{c}"' for c in rows.columns)
-        match = " AND ".join(f't."{c}" = s."{c}"' for c in key_columns)
-        sql = (
-            f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE {match})"
-        )
+        base, last = ids() if ids is not None else (0, 0)
         conn = self._connection(spark)
         try:
             conn.setAutoCommit(False)
-            stmt = conn.createStatement()
-            stmt.executeUpdate(sql)
-            stmt.executeUpdate(f"DROP TABLE {staging}")
+            marked = f"SELECT COUNT(*) FROM {self.batches_table} WHERE batch = ?"
+            if not self._number(conn, marked, self._batch(batch_id)):
+                # The primary key keeps a second writer of the same batch out.
+                mark = conn.prepareStatement(f"INSERT INTO {self.batches_table} VALUES (?, {base}, {last})")
+                mark.setString(1, self._batch(batch_id))
+                mark.executeUpdate()
+                # Quoted, as Spark quotes the names in the staging table.
+                columns = ", ".join(f'"{c}"' for c in self.columns)
+                conn.createStatement().executeUpdate(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}")
+            conn.createStatement().executeUpdate(f"DROP TABLE {staging}")
             conn.commit()
         except Exception:
             conn.rollback()
             raise
         finally:
             conn.close()
+        return self.table
 
 
 class BucketedTable:

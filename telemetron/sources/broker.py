@@ -24,7 +24,9 @@ def kafka_source(
 ) -> DataFrame:
     """Subscribe to ``topics`` and yield record envelopes.
 
-    Needs the Kafka connector on the cluster's class path. The rate limit keeps a
+    Needs the Kafka connector on the cluster's class path. ``starting_offsets`` only
+    counts when a query starts without a checkpoint; to go on from an offset log, pass
+    :func:`telemetron.operators.offsets.source_offsets`. The rate limit keeps a
     backlog from turning into one huge micro-batch; ``min_partitions`` splits big
     broker partitions over more tasks.
     """
@@ -40,3 +42,18 @@ def kafka_source(
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(*ENVELOPE_COLUMNS)
+
+
+def kafka_backlog(
+    spark: SparkSession, bootstrap_servers: str, topics: Sequence[str], starting_offsets: str, ending_offsets: str = "latest"
+) -> DataFrame:
+    """The records between two sets of offsets as a batch; the broker sends no others."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+        .option("endingOffsets", ending_offsets)
+        .load()
+        .select(*ENVELOPE_COLUMNS)
+    )
