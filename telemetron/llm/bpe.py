@@ -215,8 +215,10 @@ def _shared(df: DataFrame, rank_file: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, ids)``: the token ids of every whole text.
+def encode_documents(
+    docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", carry: dict | None = None
+) -> DataFrame:
+    """``(id, ids)``: the token ids of every whole text, with the columns of ``carry`` (name to expression over ``docs``).
 
     A null or empty text has no tokens. Rows are encoded one by one, so repeated
     ids or texts give repeated results; an empty table gives no rows.
@@ -226,14 +228,16 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines.value)
         for batch in batches:
-            ids = [words.encode(text.as_py()) for text in batch.column(1)]
+            ids = [words.encode(text.as_py()) for text in batch.column("text")]
             ends = np.cumsum([0, *map(len, ids)])
             flat = pa.array(np.concatenate([np.empty(0, np.int32), *ids]), pa.int32())
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    rest = [e.alias(n) for n, e in (carry or {}).items()]
+    rows = docs.select(F.col(id_col).alias("id"), *rest, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
+    return rows.mapInArrow(encoded, ", ".join([*kinds, "ids array<int>"]))
 
 
 def decode_documents(encoded: DataFrame, rank_file: str, ids_col: str = "ids", to: str = "data") -> DataFrame:

@@ -12,6 +12,8 @@ mix.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from telemetron.session import checkpoint_frame
 
 #: Blocks of each source; the smallest ones settle how closely a target is met.
 BLOCKS = 256
+#: Words of a shard that one task shuffles and writes, about.
+PIECE = 20_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -123,30 +127,38 @@ def mix_plan(
 
 
 def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17, **mix) -> DataFrame:
-    """What the mix takes of each document: ``id, size, source_size, target, taken``.
+    """What the mix takes of each document: ``id, size, source_size, target, taken, shards``.
 
     ``target`` and ``source_size`` are those of its source, ``taken`` counts words as
-    often as the mix repeats them. Rows that share an id are taken alike. An empty
+    often as the mix repeats them, and ``shards`` lists the output shard of each time. Rows that share an id are taken alike. An empty
     table gives no rows.
     """
     targets, draws = mix_plan(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **mix)
     source, block, size = _placed(docs, id_col, text_col, source_col, seed)
-    times = draws.groupBy("source", "block").agg(F.count("*").alias("times"))
-    times = times.select(F.col("source").alias("drawn_source"), F.col("block").alias("drawn_block"), "times")
+    times = draws.groupBy("source", "block").agg(F.array_sort(F.collect_list("shard")).alias("shards"))
+    times = times.select(F.col("source").alias("drawn_source"), F.col("block").alias("drawn_block"), "shards")
     goals = targets.select(F.col("source").alias("its_source"), "source_size", "target")
     rows = docs.select(F.col(id_col).alias("id"), source.alias("source"), block.alias("block"), size.alias("size"))
     drawn = F.col("source").eqNullSafe(F.col("drawn_source")) & (F.col("block") == F.col("drawn_block"))
     rows = rows.join(times, drawn, "left").join(goals, F.col("source").eqNullSafe(F.col("its_source")))
-    taken = F.col("size") * F.coalesce("times", F.lit(0))
-    return rows.select("id", "size", "source_size", "target", taken.alias("taken"))
+    shards = F.coalesce("shards", F.array().cast("array<int>"))
+    return rows.select("id", "size", "source_size", "target", (F.col("size") * F.size(shards)).alias("taken"), shards.alias("shards"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17, **mix) -> DataFrame:
-    """The mix itself: the rows of ``docs``, as often as they are drawn, shard by shard in random order."""
-    _, draws = mix_plan(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **mix)
+    """The mix itself: the rows of ``docs``, as often as they are drawn, shard by shard in random order.
+
+    Shards too large for one task are written in several pieces.
+    """
+    targets, draws = mix_plan(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **mix)
     source, block, _ = _placed(docs, id_col, text_col, source_col, seed)
+    # Shards get about equal shares; each is cut into as many pieces as its size needs.
+    shares = targets.agg(F.sum("target")).first()[0], draws.agg(F.count_distinct("shard")).first()[0]
+    pieces = math.ceil((shares[0] or 1) / (shares[1] or 1) / PIECE)
     theirs = draws.select(*[F.col(c).alias(f"drawn_{c}") for c in draws.columns])
     own = docs.select(F.struct("*").alias("row"), source.alias("source"), block.alias("block"), F.col(id_col).alias("id"))
     drawn = own.join(theirs, F.col("source").eqNullSafe(F.col("drawn_source")) & (F.col("block") == F.col("drawn_block")))
     drawn = drawn.withColumn("place", F.xxhash64("id", "drawn_copy", F.lit(seed)))
-    return drawn.repartition("drawn_shard").sortWithinPartitions("drawn_shard", "place").select("row.*")
+    piece = F.pmod(F.xxhash64("place"), F.lit(pieces)).alias("piece")
+    drawn = drawn.select("row", "drawn_shard", "place", piece)
+    return drawn.repartition("drawn_shard", "piece").sortWithinPartitions("drawn_shard", "piece", "place").select("row.*")

@@ -22,6 +22,9 @@ from telemetron.session import checkpoint_frame
 
 #: More alternatives than this end an enumerated part of a pattern.
 ALTERNATIVES = 64
+#: Matches that are gathered at a time.
+SLICE = 500
+SPANS = "array<struct<start:int,place:int,kind:string,end:int>>"
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,7 @@ def spans(text: Column, rule: Rule, place: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
         gaps.alias("gap"),
     )
-    none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
 
     def add(done: Column, match: Column) -> Column:
         start = done["at"] + F.length(match["gap"])
@@ -148,8 +151,18 @@ def spans(text: Column, rule: Rule, place: int) -> Column:
         long = F.length(match["part"]) >= rule.least
         return F.struct(end.alias("at"), F.when(long, F.concat(done["spans"], F.array(one))).otherwise(done["spans"]).alias("spans"))
 
+    def add_slice(done: Column, matches: Column) -> Column:
+        walked = F.aggregate(matches, F.struct(done["at"].alias("at"), none.alias("spans")), add)
+        return F.transform(
+            F.array(walked), lambda w: F.struct(w["at"].alias("at"), F.concat(done["slices"], F.array(w["spans"])).alias("slices"))
+        )[0]
+
     matches = F.filter(found, lambda m: m["whole"].isNotNull())  # there is one gap more than matches
-    walked = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    # Adding to an array copies it, so spans are gathered in slices.
+    starts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(SLICE))
+    slices = F.transform(F.array(matches), lambda all_: F.transform(starts, lambda at: F.slice(all_, at, SLICE)))[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("slices"))
+    walked = F.aggregate(slices, start, add_slice, lambda done: F.flatten(done["slices"]))
     return F.when(F.regexp_like(text, pattern), walked).otherwise(none)
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetron.llm.bpe import encode_documents
+from telemetron.llm.bpe import decode_documents, encode_documents
 from telemetron.llm.exact import exact_duplicates
 from telemetron.llm.mixing import mixed_documents
 from telemetron.llm.quality import score_quality
@@ -24,8 +24,8 @@ GOOD = 0.3
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id isn't in ``dropped(id)``; rows without an id stay."""
-    gone = dropped.where("id is not null").select(F.col("id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    gone = dropped.where("id is not null").select("id").distinct()
+    return docs.join(gone, docs["doc_id"] == gone["id"], "left_anti")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +45,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     repeated = found.where("kept and group_size > 1").groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
     if repeated.isEmpty():
         return rest
-    again = repeated.select(F.col("id").alias("again_id"))
-    same = F.col("doc_id").eqNullSafe(F.col("again_id"))
+    again = repeated.select("id")
+    same = rest["doc_id"].eqNullSafe(again["id"])
     once = rest.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return rest.join(again, same, "left_anti").unionByName(once)
 
@@ -63,6 +63,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, ids)``: the token ids of every document, by the rank file in ``TOKENIZER_DIR``."""
-    encoded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return encoded.withColumnRenamed("id", "doc_id")
+    """``(doc_id, ids, text_sha256, decoded_sha256)``: the token ids of every document, by the rank file in ``TOKENIZER_DIR``.
+
+    The ids are decoded again; the digests of text and decoded bytes are equal unless
+    encoding lost something.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    encoded = encode_documents(docs, ranks, carry={"text_sha256": digest})
+    decoded = decode_documents(encoded.withColumn("again", F.col("ids")), ranks, ids_col="again")
+    return decoded.select(F.col("id").alias("doc_id"), "ids", "text_sha256", F.sha2("data", 256).alias("decoded_sha256"))
