@@ -40,15 +40,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Rows that repeat both an id and its text are copies too; of those without an id
     one goes on if no other row has the text.
     """
-    found = exact_duplicates(docs)
-    rest = _without(docs, found.where("not kept"))
+    named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    found = exact_duplicates(named)
+    rest = _without(named, found.where("not kept"))
     repeated = found.where("kept and group_size > 1").groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
-    if repeated.isEmpty():
+    if not repeated.isEmpty():
+        again = repeated.select("id")
+        same = rest["doc_id"] == again["id"]
+        once = rest.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
+        rest = rest.join(again, same, "left_anti").unionByName(once)
+    if nameless.isEmpty():
         return rest
-    again = repeated.select("id")
-    same = rest["doc_id"].eqNullSafe(again["id"])
-    once = rest.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(again, same, "left_anti").unionByName(once)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    alone = nameless.select(F.struct("*").alias("document"), digest).dropDuplicates(["digest"])
+    alone = alone.join(named.select(digest), "digest", "left_anti").select("document.*")
+    return rest.unionByName(alone)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
