@@ -16,6 +16,7 @@ window with nothing but the notice can't be missed.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from telemetron.llm.notices import NOTICES
 
 SHINGLE = 5
 BANDS = 40
+TAG = "SPDX-License-Identifier"
 
 
 def shingles(text: Column) -> Column:
@@ -40,6 +42,27 @@ def shingles(text: Column) -> Column:
     return F.flatten(F.transform(F.array(words), hashed))
 
 
+def short_tags(docs: DataFrame, licenses: list[str]) -> DataFrame:
+    """Tags such as ``SPDX-License-Identifier: MIT``, whose four words are too few for a shingle.
+
+    Only names of a single word are looked for; longer ones have wordings of their own.
+    Returns the first tag of each license in a text of ``(id, text)``, like :func:`find_licenses`.
+    """
+    single = [re.escape(name) for name in licenses if re.fullmatch(r"[^\W_]+", name)]
+    tag = rf"(?i)\b{TAG}:[ \t]*({'|'.join(single) or '(?!)'})(?![\w+-]|\.\w)"
+    # Case matters to no reader of these tags; the name is given as in ``licenses``.
+    names = F.create_map(*[F.lit(x) for name in licenses for x in (name.lower(), name)]) if licenses else F.create_map()
+    rows = docs.where(F.col("text").rlike(tag))
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(tag), F.lit(1))).alias("nth", "name")
+    rows = rows.select("id", F.split("text", tag).alias("between"), found)
+    # Each earlier tag adds its four words to those between the tags.
+    before = F.array_join(F.slice("between", 1, F.col("nth") + 1), " ")
+    words = F.size(F.array_remove(F.split(before, r"[^\p{L}\p{N}]+"), "")) + 4 * F.col("nth")
+    rows = rows.select("id", F.element_at(names, F.lower("name")).alias("license"), words.alias("first_word"))
+    first = rows.groupBy("id", "license").agg(F.min("first_word").alias("first_word"))
+    return first.select("id", "license", "first_word", (F.col("first_word") + 3).alias("last_word"), F.lit(1.0).alias("contained"))
+
+
 def _explained(held: dict[int, set[int]], similarity: float) -> list[tuple[int, list[tuple[int, float]]]]:
     """For each wording the others that hold at least ``similarity`` of its shingles, with that share."""
     holders = defaultdict(list)
@@ -66,7 +89,8 @@ def find_licenses(
     ``notices`` gives each notice's wordings; the best one counts. ``contained`` is the
     share of the wording's shingles that a window holds, at least ``similarity``; the
     words are those of the window's first and last shingle of the wording, counted from
-    0, for the first best window. Wordings need five words. Null and empty texts hold
+    0, for the first best window. Wordings need five words; only tags of the form
+    ``SPDX-License-Identifier: MIT`` are found with four. Null and empty texts hold
     none. Rows that repeat an id are taken together as one text's copies, so they give
     one row per notice; so are all rows with a null id.
 
@@ -128,4 +152,8 @@ def find_licenses(
         return F.exists("all", tells)
 
     found = found.select("id", F.explode(F.filter("all", lambda one: ~told_by_other(one))).alias("one"))
-    return found.select("id", "one.license", "one.first_word", "one.last_word", (-F.col("one.missed")).alias("contained"))
+    found = found.select("id", "one.license", "one.first_word", "one.last_word", (-F.col("one.missed")).alias("contained"))
+    tagged = short_tags(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), list(notices))
+    theirs = found.select(F.col("id").alias("its_id"), F.col("license").alias("its_license"))
+    same = F.col("id").eqNullSafe(F.col("its_id")) & (F.col("license") == F.col("its_license"))
+    return found.unionByName(tagged.join(theirs, same, "left_anti"))

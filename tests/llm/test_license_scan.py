@@ -53,6 +53,10 @@ def test_common_licenses(spark):
         "The code is available under the ISC license": {"ISC"},
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
         "SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "SPDX-License-Identifier: MIT": {"MIT"},
+        "# spdx-license-identifier:isc\n": {"ISC"},
+        "SPDX-License-Identifier: MIT\nReleased under the MIT License": {"MIT"},
+        "SPDX-License-Identifier: MIT-0": set(),
         "The MIT license and the GNU General Public License version 3 differ": set(),
     }
     rows = [(text, f"Some words before. {text}. And some after it.") for text in said]
@@ -68,3 +72,9 @@ def test_common_licenses(spark):
         assert {x for x in found[name] if x.endswith(" text")} == {name}
     assert {x for x in found["both"] if x.endswith(" text")} == {"AGPL-3.0 text", "GPL-3.0 text", "MIT text"}
     assert found[None] == {"MIT"}
+
+
+def test_place_of_a_short_tag(spark):
+    text = "one two\n// SPDX-License-Identifier: MIT\nx SPDX-License-Identifier: ISC, SPDX-License-Identifier: MIT"
+    found = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "ISC", 7, 10, 1.0), (1, "MIT", 2, 5, 1.0)]
