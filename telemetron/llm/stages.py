@@ -17,6 +17,7 @@ from telemetron.llm.mixing import mixed_documents
 from telemetron.llm.quality import score_quality
 from telemetron.llm.queries import RANK_FILE
 from telemetron.llm.simhash import simhash_components
+from telemetron.session import checkpoint_frame
 
 #: Documents whose probability of good quality is lower are left out.
 GOOD = 0.3
@@ -76,6 +77,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = encode_documents(docs, ranks, carry={"text_sha256": digest})
+    # Stored in between, so a task never runs a worker for each of the two.
+    encoded = checkpoint_frame(encode_documents(docs, ranks, carry={"text_sha256": digest}), "encoded")
     decoded = decode_documents(encoded.withColumn("again", F.col("ids")), ranks, ids_col="again")
     return decoded.select(F.col("id").alias("doc_id"), "ids", "text_sha256", F.sha2("data", 256).alias("decoded_sha256"))
