@@ -3,6 +3,8 @@
 A text's terms are its words and the words' first five letters, hashed. Each term
 has a weight and a short vector; the products of two terms' vectors weigh the pair.
 So words that are harmless alone can count together, which weights alone can't do.
+Such words are found by a first round of learning over all terms; the model then keeps
+them beside the terms that tell the labels apart on their own.
 """
 
 from __future__ import annotations
@@ -21,8 +23,16 @@ from telemetron.llm.labelled import labelled_sample
 
 #: Bits of a term's hash.
 BITS = 22
-#: Terms that the model keeps: those whose documents differ most in label.
+#: Terms that the model keeps because their documents differ most in label.
 TERMS = 2048
+#: Terms with the longest vectors, learned over all terms, whose pairs are tested.
+PAIRED = 512
+#: A pair's labels must differ from each term's own by more than chance does once in ``e ** CERTAIN`` pairs.
+CERTAIN = 18
+#: Steps of learning over all terms, and how strongly small factors shrink in them.
+SWEEP, SHRINK = 300, 30
+#: Labelled texts in one step.
+BATCH = 256
 FACTORS = 6
 STEM = 5
 #: Steps of learning, however few the texts are.
@@ -56,6 +66,52 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-total)))
 
 
+def strongest_in_pairs(rows: list[np.ndarray], target: np.ndarray, start: float) -> tuple[np.ndarray, np.ndarray]:
+    """Terms whose pairs tell the labels apart, and their vectors, after some learning over all terms seen three times.
+
+    A term that says nothing alone still gets a long vector if its pairs do. Only the
+    terms of one batch are held as a table at a time, so all terms can take part. The
+    longest vectors also hold noise, so the labels of their pairs are counted.
+    """
+    known = np.flatnonzero(np.bincount(np.concatenate(rows), minlength=1 << BITS) >= 3)
+    rng, batches, seen = np.random.default_rng(2), [], np.zeros(len(known))
+    order = rng.permutation(len(rows))
+    for i in range(0, len(order), BATCH):
+        at = order[i : i + BATCH]
+        found = np.concatenate([rows[j] for j in at])
+        row = np.repeat(np.arange(len(at)), [len(rows[j]) for j in at])
+        often = np.isin(found, known)
+        used, place = np.unique(np.searchsorted(known, found[often]), return_inverse=True)
+        seen[used] += 1
+        batches.append((target[at], used, row[often], place))
+    # Columns: a term's weight, then its vector. Rare terms shrink as much in a pass as others.
+    values = np.column_stack((np.zeros(len(known)), rng.normal(0, 0.01, (len(known), FACTORS)))).astype(np.float32)
+    squares = np.full_like(values, 1e-6)
+    shrink = (SHRINK / len(rows) * len(batches) / np.maximum(seen, 1)).astype(np.float32)
+    for step in range(SWEEP):
+        wanted, used, row, place = batches[step % len(batches)]
+        held = np.zeros((len(wanted), len(used)), np.float32)
+        held[row, place] = 1
+        own = values[used]
+        sums = held @ own[:, 1:]
+        total = start + held @ (own[:, 0] - 0.5 * (own[:, 1:] ** 2).sum(1)) + 0.5 * (sums**2).sum(1)
+        error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - wanted) / len(wanted)
+        slopes = held.T @ np.column_stack((error, error[:, None] * sums)).astype(np.float32)
+        slopes[:, 1:] -= slopes[:, :1] * own[:, 1:]
+        slopes += shrink[used, None] * own
+        squares[used] += slopes**2
+        values[used] = own - 0.05 * slopes / np.sqrt(squares[used])
+    best = np.sort(np.argsort(-(values[:, 1:] ** 2).sum(1), kind="stable")[:PAIRED])
+    held = np.array([np.isin(known[best], found, assume_unique=True) for found in rows], np.float32)
+    together, ones = held.T @ held, held.T @ (held * target[:, None])
+    share = (ones.diagonal() / together.diagonal())[:, None]
+    apart = np.abs(ones - share * together)
+    certain = apart**2 > 2 * CERTAIN * (share * (1 - share) * together + apart / 3)  # Bernstein's bound
+    certain &= certain.T
+    best = best[certain.any(axis=1)]
+    return known[best], values[best, 1:]
+
+
 def fit(rows: list[np.ndarray], target: np.ndarray, epochs: int = 20, rate: float = 0.02) -> FactorizationMachine:
     """Learn from the terms of labelled texts. Without both labels every score is the share of ones, or a half."""
     share = (target.sum() + 0.5) / (len(target) + 1)
@@ -69,7 +125,9 @@ def fit(rows: list[np.ndarray], target: np.ndarray, epochs: int = 20, rate: floa
     gap = np.abs(ones / n1 - zeros / n0) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0) + 1e-12)
     gap[ones + zeros < 3] = 0
     best = np.argsort(-gap, kind="stable")[:TERMS]
-    model = FactorizationMachine(start, np.sort(best[gap[best] > 0]))
+    paired, factors = strongest_in_pairs(rows, target, start)
+    model = FactorizationMachine(start, np.union1d(best[gap[best] > 0], paired))
+    model.factors[np.searchsorted(model.chosen, paired)] = factors
     held = np.zeros((len(rows), len(model.chosen)), bool)
     for row, found in zip(held, rows, strict=True):
         row[model.places(found)] = True
@@ -77,10 +135,10 @@ def fit(rows: list[np.ndarray], target: np.ndarray, epochs: int = 20, rate: floa
     rng, decay = np.random.default_rng(1), 1 / len(rows)  # fewer texts say less against small weights
     state = [np.zeros_like(x) for x in (model.weights, model.weights, model.factors, model.factors)]
     start_state, step = np.zeros(2), 0
-    for _ in range(max(epochs, STEPS // math.ceil(len(rows) / 256))):
+    for _ in range(max(epochs, STEPS // math.ceil(len(rows) / BATCH))):
         order = rng.permutation(len(rows))
-        for i in range(0, len(order), 256):
-            at = order[i : i + 256]
+        for i in range(0, len(order), BATCH):
+            at = order[i : i + BATCH]
             x, step = held[at].astype(float), step + 1
             sums = x @ model.factors
             total = model.start + x @ model.weights + 0.5 * (sums**2 - x @ model.factors**2).sum(1)

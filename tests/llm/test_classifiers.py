@@ -32,6 +32,31 @@ def test_factors_learn_pairs_of_terms():
     assert np.mean(right) > 0.95
 
 
+def test_a_pair_that_is_harmless_alone_is_learned_among_many_terms():
+    rng = np.random.default_rng(0)
+    rows, target = [], []
+    for _ in range(4000):
+        a, b = rng.integers(2, size=2)
+        others = 100 + rng.integers(10_000, size=30)
+        rows.append(np.unique(np.concatenate((others, [5] * a, [9] * b)).astype(np.int64)))
+        target.append(float(a == b))
+    target = np.array(target)
+    model = toxicity.fit(rows[:3000], target[:3000])
+    right = [(model.score(r) > 0.5) == t for r, t in zip(rows[3000:], target[3000:], strict=True)]
+    assert np.mean(right) > 0.9
+
+
+def test_score_equals_the_sum_over_all_pairs():
+    rng = np.random.default_rng(4)
+    model = toxicity.FactorizationMachine(-0.5, np.arange(0, 40, 2))
+    model.weights, model.factors = rng.normal(size=20), rng.normal(size=(20, 3)) / 3
+    for found in (np.arange(5, 17), np.array([1, 3]), np.empty(0, np.int64)):
+        at = [t // 2 for t in found if t % 2 == 0]
+        total = -0.5 + sum(model.weights[i] for i in at)
+        total += sum(model.factors[i] @ model.factors[j] for i in at for j in at if i < j)
+        assert np.isclose(model.score(found), 1 / (1 + np.exp(-total)))
+
+
 def documents(spark, bad):
     rng = random.Random(1)
     rows, labels = [], []
