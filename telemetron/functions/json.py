@@ -141,3 +141,15 @@ def comparable_json_text(js: Column) -> Column:
 
     same = F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), number(t)).otherwise(t))
     return F.when(js.isNotNull(), F.array_join(same, ""))
+
+
+def json_text_by_doubles(js: Column) -> Column:
+    """Compact JSON text in which numbers that are equal as doubles are written alike."""
+    tokens = F.regexp_extract_all(js, F.lit(_JSON_TOKEN), 1)
+
+    def number(t: Column) -> Column:
+        d = t.try_cast("double")
+        return F.when(d == 0, "0").otherwise(d.cast("string"))  # also for -0
+
+    same = F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), number(t)).otherwise(t))
+    return F.when(js.isNotNull(), F.array_join(same, ""))

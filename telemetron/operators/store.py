@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from telemetron.functions.devices import normalize_device
-from telemetron.functions.json import json_kind_of_text, parse_document
+from telemetron.functions.json import json_kind_of_text, json_text_by_doubles, parse_document
 from telemetron.functions.text import strip_enclosing_quotes
 from telemetron.functions.time import parse_local_iso_utc, utc_date
 from telemetron.operators.monitoring import sequence_gaps
@@ -154,6 +154,36 @@ def device_daily_history(history: DataFrame) -> DataFrame:
     )
 
 
+def rows_without_record(stored: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The migrated ``stored`` rows that neither a record's row nor an earlier stored row repeats.
+
+    ``stored`` has ``mbr_no, mac, value, value_ok, receivedtime``, ``recorded`` has ``mac,
+    value, receivedtime``. Rows repeat each other if device, time and value are equal.
+    Values compare as parsed JSON with numbers as doubles, since the old text form kept
+    no more of them; text that isn't JSON compares as it is. A row without a time can't
+    be told from another and stays.
+    """
+    timed = F.col("receivedtime").isNotNull()
+    content = F.when(F.col("value_ok"), json_text_by_doubles(F.col("value"))).otherwise(F.col("value"))
+    # Both sides are reduced to one row for each content, so a frequent one fills no task.
+    first = stored.where(timed).groupBy("mac", content.alias("content"), "receivedtime").agg(
+        F.min(F.struct("mbr_no", "value")).alias("first")
+    )
+    known = recorded.where(timed).select(
+        F.col("mac").alias("its_mac"),
+        json_text_by_doubles(F.col("value")).alias("its_content"),
+        F.col("receivedtime").alias("its_time"),
+    ).distinct()
+    same = (
+        F.col("mac").eqNullSafe(F.col("its_mac"))
+        & F.col("content").eqNullSafe(F.col("its_content"))
+        & (F.col("receivedtime") == F.col("its_time"))
+    )
+    columns = ["mbr_no", "mac", "value", "receivedtime"]
+    left = first.join(known, same, "left_anti").select("mac", "receivedtime", "first.*")
+    return left.select(*columns).unionByName(stored.where(~timed).select(*columns))
+
+
 def columns_ok(schema: StructType, required: dict[str, str]) -> bool:
     """Whether ``schema`` has every required column (case-insensitive) of the right kind."""
     fields = {f.name.lower(): f.dataType for f in schema.fields}

@@ -21,6 +21,7 @@ from telemetron.operators.dumps import first_dump_envelopes
 from telemetron.operators.offsets import resume_offsets
 from telemetron.plans.ingest import ingest_batch, ingest_restart
 from telemetron.plans.maintenance import land_raw_archive, read_archive, replace_table
+from telemetron.plans.rebuild import rebuild_targets
 from telemetron.plans.tables import (
     ReadingTable,
     append_new,
@@ -228,6 +229,28 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return ble.unionByName(plc, allowMissingColumns=True).select(*BLE_ROW_COLUMNS)
 
 
+def target_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both target tables, rebuilt from broker records, dumps, quarantine and what is left of the old tables.
+
+    Rows from records come without an id here, since theirs are new; the tables hold them.
+    """
+    targets = rebuild_targets(
+        spark,
+        read_records(spark, data_dir),
+        read_table(spark, data_dir, "record_dumps"),
+        read_records(spark, data_dir, "record_quarantine"),
+        {topic: _store_path(data_dir, store) for topic, store in ((BLE_TOPIC, "ble_store"), (PLC_TOPIC, "plc_store"))},
+        new_work_dir(spark, "target-rebuild"),
+    )
+    ble, plc = (
+        spark.read.parquet(path).withColumn("target", F.lit(name))
+        for path, name in ((targets[BLE_TOPIC], "ble_store"), (targets[PLC_TOPIC], "plc_store"))
+    )
+    rows = ble.unionByName(plc, allowMissingColumns=True).withColumn("origin", F.split("batch", "@")[0])
+    mbr_no = F.when(F.col("origin") == "store", F.col("mbr_no")).alias("mbr_no")
+    return rows.select("target", "origin", mbr_no, *BLE_ROW_COLUMNS)
+
+
 def plc_register_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest value of every register into a table by ip and register."""
     table = register_table(f"{new_work_dir(spark, 'registers')}/registers")
