@@ -33,6 +33,8 @@ GRAM = 32
 INDEXED = 1 << 20
 #: Different segments of one anchor in one index; of more, parts are compared in pairs.
 CROWD = 4096
+#: Bytes compared word by word; longer matches are measured by distance.
+NEAR = 4096
 #: Ends each text in an index; UTF-8 has no such byte.
 END = 255
 
@@ -122,6 +124,9 @@ def repeated_bytes(texts: list[bytes], length: int) -> list[tuple[int, int, int]
         match[done] += _equal_bytes(differs[~same])
         open_ones = open_ones[same]
         open_ones = open_ones[match[open_ones] < room[open_ones]]
+        if len(open_ones) and match[open_ones[0]] >= NEAR:
+            match[open_ones] = _far_matches(data, left[open_ones], right[open_ones])
+            break
     match = np.minimum(match, room)
     long = match >= length
     base = np.concatenate(([0], ends[:-1] + 1))
@@ -132,6 +137,23 @@ def repeated_bytes(texts: list[bytes], length: int) -> list[tuple[int, int, int]
     return found
 
 
+def _far_matches(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How far the bytes at ``left`` and ``right`` are equal, at least up to the end of a text.
+
+    Long matches lie in few distances from each other: those between copies, and the
+    periods of repetitive texts. One look over the bytes settles all pairs of a distance.
+    """
+    low, apart = np.minimum(left, right), np.abs(left - right)
+    order = np.argsort(apart, kind="stable")
+    match = np.empty(len(left), np.int64)
+    for at in np.split(order, np.flatnonzero(np.diff(apart[order])) + 1):
+        distance, start = apart[at[0]], low[at].min()
+        differs = np.flatnonzero(data[start : len(data) - distance] != data[start + distance :]) + start
+        differs = np.append(differs, len(data) - distance)
+        match[at] = differs[np.searchsorted(differs, low[at])] - low[at]
+    return match
+
+
 def _equal_bytes(differs: np.ndarray) -> np.ndarray:
     """How many leading bytes of eight are equal, from the words' exclusive or."""
     return (differs.astype(">u8").view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1)

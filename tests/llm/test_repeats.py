@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from telemetron.llm.repeats import remove_repeats
+from telemetron.llm.repeats import remove_repeats, repeated_bytes
 
 
 def plain(texts, length):
@@ -54,3 +54,17 @@ def test_same_as_counting_all_windows(spark, length, sizes):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_matches_in_periodic_texts_and_copies():
+    """Matches of many thousand bytes, measured by distance, cover what all repeated windows cover."""
+    rng, length = random.Random(7), 40
+    passage = bytes(rng.choices(b"abcdefgh", k=9000))
+    texts = [b"0123456789" * 1200 + b"end", passage + b"-" + passage[:6000] + b"+" + passage[6001:], b"789" + b"0123456789" * 900]
+    places = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - length + 1):
+            places.setdefault(text[at : at + length], []).append((i, at))
+    want = {(i, at + k) for found in places.values() if len(found) > 1 for i, at in found for k in range(length)}
+    got = {(i, k) for i, start, stop in repeated_bytes(texts, length) for k in range(start, stop)}
+    assert got == want
