@@ -322,7 +322,7 @@ def readings_per_minute_stream(
     return spark.read.parquet(out)
 
 
-def backlog_drain(spark: SparkSession, data_dir: str, bytes_per_trigger: str = "1g") -> DataFrame:
+def backlog_drain(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Catch up what the stopped storage queries left, in rate-limited micro-batches.
 
     Pending records start at each partition's resume offset in the offset log. They
