@@ -23,7 +23,7 @@ def read_records(spark: SparkSession, data_dir: str, name: str = "telemetry_reco
 
 
 def stream_records(
-    spark: SparkSession, data_dir: str, name: str = "telemetry_records", bytes_per_trigger: str | None = "1g"
+    spark: SparkSession, data_dir: str, name: str = "telemetry_records", bytes_per_trigger: int | None = 1 << 30
 ) -> DataFrame:
     """The files of a table of broker records as a stream with the envelope schema.
 
