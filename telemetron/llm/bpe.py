@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import base64
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -29,8 +30,14 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Whole words with the punctuation around them. Every end of a word ends a piece.
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: The characters of ``SPACE``.
+BLANKS = set(re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001)))))
 #: Entries of each of a worker's caches; a full cache starts afresh.
-CACHED = 250_000
+CACHED = 500_000
+#: Characters of texts whose new words are encoded together.
+TOGETHER = 1_000_000
+#: Bytes of the longest pieces that are encoded together with others.
+SHORT = 64
 
 
 class Vocabulary:
@@ -43,8 +50,7 @@ class Vocabulary:
         #: What ``fits`` has answered.
         self.known: dict[tuple, bool] = {}
         self._halves: dict[int, list[int]] = {}
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._words, self._pieces = Known(), Known()
 
     @cached_property
     def places(self) -> ahocorasick.Automaton:
@@ -103,24 +109,65 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, split into pieces first."""
-        words, found = self._words, []
-        for word in WORDS.findall(text):
-            ids = words.get(word)
-            if ids is None:
-                if len(words) >= CACHED:
-                    words.clear()
-                ids = words[word] = b"".join(map(self._written, _pieces().findall(word)))
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.intc)
-
-    def _written(self, piece: str) -> bytes:
-        """The ids of a piece; new words often differ from known ones in punctuation alone."""
-        ids = self._pieces.get(piece)
-        if ids is None:
-            if len(self._pieces) >= CACHED:
-                self._pieces.clear()
-            ids = self._pieces[piece] = array("i", self.piece(piece.encode())).tobytes()
-        return ids
+        return next(self.encode_all([text]))[0]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of texts, some texts at a time: all their ids in a row, and how many each has.
+
+        The new words of these texts are encoded together.
+        """
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(self._words.numbers(WORDS.findall(text)))
+            size += len(text)
+            if size >= TOGETHER:
+                yield self._joined(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield self._joined(waiting)
+
+    def _joined(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts given as numbers of words, and how many each text has."""
+        self._learn_words(*self._words.take_new())
+        ids, counts = self._words.ids(np.concatenate(texts))
+        before = np.cumsum([0, *counts])
+        ends = np.cumsum([0, *map(len, texts)])
+        self._words.tidy()
+        return ids, np.diff(before[ends])
+
+    def _learn_words(self, words: list[str], numbers: np.ndarray) -> None:
+        """Encodes new words piece by piece; they often differ from known ones in punctuation alone."""
+        known, pieces = self._words, self._pieces
+        is_blank = np.array([word[-1] in BLANKS for word in words], bool)
+        blank = [words[i] for i in np.flatnonzero(is_blank)]
+        words = [word for word in words if word[-1] not in BLANKS]
+        # White space is one piece. Other words have no line breaks, so these can stand between them.
+        found = pieces.numbers([*blank, "\n", *_pieces().findall("\n".join(words))])
+        self._learn_pieces(*pieces.take_new())
+        if blank:
+            known.add(numbers[is_blank], *pieces.ids(found[: len(blank)]))
+        if words:
+            breaks = np.flatnonzero(found[len(blank) :] == found[len(blank)])
+            ids, counts = pieces.ids(np.delete(found[len(blank) :], breaks))
+            known.add(numbers[~is_blank], ids, np.add.reduceat(counts, breaks - np.arange(len(breaks))))
+        pieces.tidy()
+
+    def _learn_pieces(self, pieces: list[str], numbers: np.ndarray) -> None:
+        short, data = [], []
+        for number, piece in zip(numbers, pieces, strict=True):
+            string = piece.encode()
+            if len(string) > SHORT:
+                ids = self.piece(string)
+                self._pieces.add(np.array([number]), np.array(ids, np.int32), np.array([len(ids)]))
+            else:
+                short.append(number)
+                data.append(string)
+        for i in range(0, len(short), 20_000):
+            self._pieces.add(np.array(short[i : i + 20_000]), *self.side_by_side.encode(data[i : i + 20_000]))
+
+    @cached_property
+    def side_by_side(self) -> SideBySide:
+        return SideBySide(self)
 
     def piece(self, data: bytes) -> list[int]:
         """The ids of one piece; a piece that is a token as it stands is that token."""
@@ -198,6 +245,143 @@ class Prefixes:
             raise ValueError(f"no token ends at byte {end}; the vocabulary lacks single bytes")
 
 
+class Known(dict):
+    """Numbers strings as they come and keeps the token ids of each."""
+
+    def __init__(self):
+        super().__init__()
+        self._new: list[str] = []
+        self._ids, self._starts, self._counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def __missing__(self, string: str) -> int:
+        number = self[string] = len(self)
+        self._new.append(string)
+        return number
+
+    def numbers(self, strings: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, strings), np.int64, len(strings))
+
+    def take_new(self) -> tuple[list[str], np.ndarray]:
+        """The strings that came since the last call, with their numbers; their ids are to be added."""
+        new, self._new = self._new, []
+        more = np.zeros(len(new), np.int64)
+        self._starts, self._counts = np.append(self._starts, more), np.append(self._counts, more)
+        return new, np.arange(len(self) - len(new), len(self))
+
+    def add(self, numbers: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        self._starts[numbers] = len(self._ids) + np.cumsum(counts) - counts
+        self._counts[numbers] = counts
+        self._ids = np.append(self._ids, ids)
+
+    def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of strings in a row, and how many each has."""
+        counts = self._counts[numbers]
+        before = np.cumsum(counts) - counts
+        places = np.repeat(self._starts[numbers] - before, counts)
+        return self._ids[places + np.arange(len(places))], counts
+
+    def tidy(self) -> None:
+        """Starts afresh when full; numbers given before are no longer valid."""
+        if len(self) > CACHED:
+            self.clear()
+            self.__init__()
+
+
+class SideBySide:
+    """Finds the last token of each prefix as :class:`Prefixes` does, for many short strings at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.ranks = ranks = vocabulary.ranks
+        self.until = len(ranks)
+        self.count = max(ranks.values()) + 1
+        self.size = np.zeros(self.count, np.int64)
+        #: The two tokens that the last merge of each token joins.
+        self.first, self.second = np.zeros((2, self.count), np.int64)
+        #: Beginnings of tokens are numbered; each is known by the number of what stands before its last byte, and that byte.
+        numbers, steps, whole, joined = {b"": 0}, [-1], {}, {}
+        for token, rank in ranks.items():
+            halves = vocabulary.halves(rank)
+            self.size[rank], self.first[rank], self.second[rank] = len(token), halves[0], halves[-1]
+            number = 0
+            for end in range(1, len(token) + 1):
+                before, number = number, numbers.setdefault(token[:end], len(steps))
+                if number == len(steps):
+                    steps.append(before << 8 | token[end - 1])
+                left, right = ranks.get(token[:end]), ranks.get(token[end:])
+                if left is not None and right is not None:
+                    joined[left * self.count + right] = rank
+            if len(halves) < 3:
+                whole[number] = rank
+        self.steps = pd.Index(steps)
+        self.whole = np.full(len(steps), -1)
+        self.whole[list(whole)] = list(whole.values())
+        self.pairs = pd.Index(list(joined), dtype=np.int64)
+        #: The last entry is for pairs that no token joins.
+        self.joined = np.array([*joined.values(), self.until])
+
+    def encode(self, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each string has; a string that is a token as it stands is that token."""
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        # One place before each string stands for its empty prefix.
+        data = np.frombuffer(b"\0" + b"\0".join(strings), np.uint8)
+        stops = np.cumsum(sizes + 1) - 1
+        length = (np.arange(len(data)) - np.repeat(stops - sizes, sizes + 1)).astype(np.int16)
+        last, longest = np.full((2, len(data)), -1)
+        ends, tokens = self._places(data, length)
+        order = np.argsort(length[ends], kind="stable")
+        ends, tokens = ends[order], tokens[order]
+        bounds = np.searchsorted(length[ends], np.arange(1, sizes.max() + 2))
+        for begin, end in zip(bounds, bounds[1:], strict=False):
+            at, token = ends[begin:end], tokens[begin:end]
+            # Only one token fits, mostly the longest; of those that end at one place it stands last.
+            longest[at] = place = np.arange(len(at))
+            first = longest[at] == place
+            for now in (first, ~first):
+                now = np.flatnonzero(now & (last[at] < 0))
+                now = now[self._apart(last[at[now] - self.size[token[now]]], token[now])]
+                last[at[now]] = token[now]
+        whole = np.fromiter((self.ranks.get(string, -1) for string in strings), np.int64, len(strings))
+        last[stops] = np.where(whole < 0, last[stops], whole)
+        used, at = np.zeros(len(data), bool), stops
+        while len(at):
+            used[at] = True
+            at = at - self.size[last[at]]
+            at = at[length[at] > 0]
+        return last[used].astype(np.int32), np.diff(np.cumsum(used)[stops], prepend=0)
+
+    def _places(self, data: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where tokens end, and which."""
+        at = np.flatnonzero(length)
+        number, ends, tokens = np.zeros(len(at), np.int64), [], []
+        while len(at):
+            number = self.steps.get_indexer(number << 8 | data[at])
+            at, number = at[number >= 0], number[number >= 0]
+            token = self.whole[number]
+            ends.append(at[token >= 0])
+            tokens.append(token[token >= 0])
+            # Past a string's end lies the place before the next one.
+            inside = np.append(length, 0)[at + 1] > 0
+            at, number = at[inside] + 1, number[inside]
+        return np.concatenate(ends), np.concatenate(tokens)
+
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair what ``Vocabulary.fits`` says of it; -1 on the left is the start of a string."""
+        apart = left < 0
+        pair = np.flatnonzero(~apart)
+        left, right, until = left[pair], right[pair], np.full(len(pair), self.until)
+        while len(pair):
+            free = self.joined[self.pairs.get_indexer(left * self.count + right)] >= until
+            back = (self.size[right] == 1) | ((left > right) & (self.size[left] > 1))
+            done = back & (self.size[left] == 1)
+            apart[pair[free & done]] = True
+            on = free & ~done
+            pair, left, right, back = pair[on], left[on], right[on], back[on]
+            # Of equal merges the leftmost comes first.
+            until = np.where(back, left, right + 1)
+            left, right = np.where(back, self.second[left], left), np.where(back, right, self.first[right])
+        return apart
+
+
 @lru_cache(1)
 def _pieces() -> regex.Pattern:
     return regex.compile(PIECES)
@@ -228,9 +412,9 @@ def encode_documents(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines.value)
         for batch in batches:
-            ids = [words.encode(text.as_py()) for text in batch.column("text")]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = pa.array(np.concatenate([np.empty(0, np.int32), *ids]), pa.int32())
+            found = list(words.encode_all(text.as_py() for text in batch.column("text")))
+            ends = np.cumsum([0, *chain.from_iterable(counts for _, counts in found)])
+            flat = pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in found)]), pa.int32())
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
 

@@ -4,12 +4,14 @@ import base64
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from telemetron.llm import bpe
 from telemetron.llm.bpe import Prefixes, Vocabulary, decode_documents, encode_documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +42,21 @@ def test_equals_the_library(both, parts):
     assert both[0].decode(lists.slice(2)).to_pylist() == [b"", text.encode()]
 
 
+@pytest.mark.parametrize("together", [1, 500, 1_000_000])
+def test_new_words_of_many_texts_are_encoded_together(both, monkeypatch, together):
+    """Texts keep their own ids, whether they share a pass or not and when the caches overflow."""
+    monkeypatch.setattr(bpe, "TOGETHER", together)
+    monkeypatch.setattr(bpe, "CACHED", 200)
+    rng = random.Random(5)
+    made = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 80))) for _ in range(400)]
+    texts = ["", *("".join(rng.choices([*made, *WORDS, " ", " ", "\n"], k=rng.randint(0, 40))) for _ in range(200)), ""]
+    vocabulary = Vocabulary(both[0].ranks)
+    found = list(vocabulary.encode_all(texts))
+    ids, counts = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [both[1].encode_ordinary(t) for t in texts]
+    assert (len(found) == 1) == (together == 1_000_000)
+
+
 def test_appends_and_edits(both):
     vocabulary, _ = both
     rng = random.Random(3)
