@@ -13,7 +13,7 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -33,8 +33,8 @@ WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The characters of ``SPACE``.
 BLANKS = set(re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001)))))
 #: Entries of each of a worker's caches; a full cache starts afresh.
-CACHED = 500_000
-#: Characters of texts whose new words are encoded together.
+CACHED = 250_000
+#: Characters of texts that are encoded together, and ids that are decoded together.
 TOGETHER = 1_000_000
 #: Bytes of the longest pieces that are encoded together with others.
 SHORT = 64
@@ -126,6 +126,15 @@ class Vocabulary:
         if waiting:
             yield self._joined(waiting)
 
+    def encode_rows(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The rows with ``ids`` in place of the texts of the last column, as many at a time as are encoded together."""
+        done = 0
+        for ids, counts in self.encode_all(text.as_py() for text in batch.columns[-1]):
+            rows = batch.slice(done, len(counts))
+            done += len(counts)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
+
     def _joined(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as numbers of words, and how many each text has."""
         self._learn_words(*self._words.take_new())
@@ -194,6 +203,14 @@ class Vocabulary:
         whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
         return pc.if_else(ids.is_valid(), whole, None).cast(pa.binary())
 
+    def decode_rows(self, batch: pa.RecordBatch, to: str) -> Iterator[pa.RecordBatch]:
+        """The rows with bytes, named ``to``, in place of the ids of the last column, about ``TOGETHER`` ids at a time."""
+        sizes = np.array(pc.fill_null(pc.list_value_length(batch.columns[-1]), 0), np.int64)
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // TOGETHER)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+            rows = batch.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], self.decode(rows.columns[-1])], names=[*batch.schema.names[:-1], to])
+
 
 class Prefixes:
     """A byte string with the last token of each of its prefixes."""
@@ -412,11 +429,7 @@ def encode_documents(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines.value)
         for batch in batches:
-            found = list(words.encode_all(text.as_py() for text in batch.column("text")))
-            ends = np.cumsum([0, *chain.from_iterable(counts for _, counts in found)])
-            flat = pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in found)]), pa.int32())
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
+            yield from words.encode_rows(batch)
 
     rest = [e.alias(n) for n, e in (carry or {}).items()]
     rows = docs.select(F.col(id_col).alias("id"), *rest, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -429,12 +442,11 @@ def decode_documents(encoded: DataFrame, rank_file: str, ids_col: str = "ids", t
     lines = _shared(encoded, rank_file)
     rest = [F.col(f"`{c}`") for c in encoded.columns if c != ids_col]
     rows = encoded.select(*rest, F.col(ids_col))
-    names = [*rows.columns[:-1], to]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], words.decode(batch.column(len(names) - 1))], names=names)
+            yield from words.decode_rows(batch, to)
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
     return rows.mapInArrow(decoded, ", ".join([*kinds, f"`{to}` binary"]))

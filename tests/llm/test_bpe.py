@@ -57,6 +57,19 @@ def test_new_words_of_many_texts_are_encoded_together(both, monkeypatch, togethe
     assert (len(found) == 1) == (together == 1_000_000)
 
 
+def test_rows_leave_in_small_parts(both, monkeypatch):
+    """A worker never holds the ids or the decoded bytes of a whole batch of long texts."""
+    monkeypatch.setattr(bpe, "TOGETHER", 500)
+    texts = ["", "some words " * 20, "x", "long " * 300, "", "more words " * 30] * 5
+    batch = pa.record_batch({"id": range(len(texts)), "text": texts})
+    encoded = list(both[0].encode_rows(batch))
+    table = pa.Table.from_batches(encoded)
+    assert table.to_pydict() == {"id": [*range(len(texts))], "ids": [both[1].encode_ordinary(t) for t in texts]}
+    decoded = list(both[0].decode_rows(table.combine_chunks().to_batches()[0], "data"))
+    assert pa.Table.from_batches(decoded).to_pydict() == {"id": [*range(len(texts))], "data": [t.encode() for t in texts]}
+    assert len(encoded) >= 10 and len(decoded) >= 4
+
+
 def test_appends_and_edits(both):
     vocabulary, _ = both
     rng = random.Random(3)
